@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import finance, marketing, operations, staging
+from shoplake.operators import finance, marketing, operations, reports, staging
 from shoplake.sources.tables import read_source
 
 
@@ -109,3 +109,136 @@ def product_sales_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return operations.product_sales_metrics(
         _staged(spark, tables_dir, "stg_order_items"), _staged(spark, tables_dir, "stg_orders")
     )
+
+
+# Reports over raw tables and marts.
+
+def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    from shoplake.sources.tables import read_raw_tables
+
+    return read_raw_tables(spark, tables_dir)
+
+
+def customer_tier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows per value tier."""
+    return reports.customer_tier_counts(dim_customers_job(spark, tables_dir))
+
+
+def margin_tier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog rows per margin tier."""
+    return reports.margin_tier_counts(dim_products_job(spark, tables_dir))
+
+
+def unsold_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog products with no line on an existing order."""
+    return reports.unsold_products(
+        _staged(spark, tables_dir, "stg_products"),
+        _staged(spark, tables_dir, "stg_order_items"),
+        _staged(spark, tables_dir, "stg_orders"),
+    )
+
+
+def duplicate_keys_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated primary-key values of the raw tables."""
+    return reports.duplicate_keys_report(_raw(spark, tables_dir))
+
+
+def null_values_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULL counts of every raw column."""
+    return reports.null_values_report(_raw(spark, tables_dir))
+
+
+def unexpected_values_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned coded values outside their known lists."""
+    return reports.unexpected_values_report(_raw(spark, tables_dir))
+
+
+def conflicting_duplicates_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary keys repeated with differing contents."""
+    return reports.conflicting_duplicates_report(_raw(spark, tables_dir))
+
+
+def orphan_references_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """References to missing orders, products and customers."""
+    return reports.orphan_references_report(_raw(spark, tables_dir))
+
+
+def repeated_rows_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct rows and distinct keys per raw table."""
+    return reports.repeated_rows_summary(_raw(spark, tables_dir))
+
+
+def orders_before_signup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders placed before their customer's earliest signup."""
+    return reports.orders_before_signup(
+        read_source(spark, tables_dir, "raw_orders"), read_source(spark, tables_dir, "raw_customers")
+    )
+
+
+def late_arrivals_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late rows per source and arrival day."""
+    return reports.late_arrivals_report(
+        read_source(spark, tables_dir, "raw_orders"), read_source(spark, tables_dir, "raw_payments")
+    )
+
+
+def payment_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose payments do not match their gross."""
+    return reports.payment_reconciliation(fct_orders_job(spark, tables_dir))
+
+
+def revenue_consistency_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue totals reconciled across the marts."""
+    facts = fct_orders_job(spark, tables_dir)
+    customers = marketing.dim_customers(_staged(spark, tables_dir, "stg_customers"), facts)
+    return reports.revenue_consistency_report(
+        finance.fct_daily_revenue(facts), facts, customers,
+        marketing.fct_customer_lifetime_value(customers),
+        fct_product_performance_job(spark, tables_dir),
+    )
+
+
+def monthly_revenue_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per order month and buyer country."""
+    return reports.monthly_revenue_by_country(
+        fct_orders_job(spark, tables_dir), _staged(spark, tables_dir, "stg_customers")
+    )
+
+
+def category_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product performance per category."""
+    return reports.category_performance(fct_product_performance_job(spark, tables_dir))
+
+
+def daily_payments_by_method_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments per day and method."""
+    return reports.daily_payments_by_method(_staged(spark, tables_dir, "stg_payments"))
+
+
+def monthly_order_status_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows per month and status."""
+    return reports.monthly_order_status_mix(_staged(spark, tables_dir, "stg_orders"))
+
+
+def top_products_by_net_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products with the highest fulfilled net sales."""
+    return reports.top_products_by_net_sales(product_sales_metrics_job(spark, tables_dir))
+
+
+def top_customers_by_net_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hundred customers with the highest lifetime net spend."""
+    return reports.top_customers_by_net_spend(customer_order_history_job(spark, tables_dir))
+
+
+def customer_tier_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and spend per country and tier."""
+    return reports.customer_tier_by_country(dim_customers_job(spark, tables_dir))
+
+
+def refunds_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds attributed to product categories."""
+    return reports.refunds_by_category(
+        fct_orders_job(spark, tables_dir),
+        _staged(spark, tables_dir, "stg_order_items"),
+        _staged(spark, tables_dir, "stg_products"),
+    )
