@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import finance, marketing, operations, reports, staging
+from shoplake.operators import finance, lineage, marketing, operations, reports, staging
 from shoplake.sources.tables import read_source
 
 
@@ -242,3 +242,41 @@ def refunds_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _staged(spark, tables_dir, "stg_order_items"),
         _staged(spark, tables_dir, "stg_products"),
     )
+
+
+# Lineage graph jobs.
+
+def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from shoplake.sources.tables import read_table
+
+    return read_table(spark, tables_dir, "lineage_edges")
+
+
+def lineage_downstream_closure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model depending on each node, with the shortest distance."""
+    return lineage.downstream_closure(_edges(spark, tables_dir))
+
+
+def lineage_upstream_closure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table or model each node depends on, with the shortest distance."""
+    return lineage.upstream_closure(_edges(spark, tables_dir))
+
+
+def models_skipped_after_failure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Models to skip when the raw orders source fails its checks."""
+    return lineage.models_skipped_after_failure(_edges(spark, tables_dir))
+
+
+def lineage_cycles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nodes on a dependency cycle with the shortest cycle length."""
+    return lineage.lineage_cycles(_edges(spark, tables_dir))
+
+
+def lineage_build_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build level of each node; NULL on or after a cycle."""
+    return lineage.lineage_build_levels(_edges(spark, tables_dir))
+
+
+def lineage_node_degrees_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct inputs and readers per node."""
+    return lineage.lineage_node_degrees(_edges(spark, tables_dir))
