@@ -202,8 +202,9 @@ def orders_before_signup(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _seconds_between(later: str, earlier: str) -> F.Column:
-    return (F.unix_micros(F.col(later).cast("timestamp")) -
-            F.unix_micros(F.col(earlier).cast("timestamp"))).cast("double") / 1e6
+    # timestamp_diff on timestamp_ntz ignores the session time zone, so a DST
+    # change in that zone cannot add or remove an hour.
+    return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)).cast("double") / 1e6
 
 
 def late_arrivals_report(orders: DataFrame, payments: DataFrame, late_after_hours: int = 24) -> DataFrame:

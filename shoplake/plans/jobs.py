@@ -280,3 +280,61 @@ def lineage_build_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lineage_node_degrees_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct inputs and readers per node."""
     return lineage.lineage_node_degrees(_edges(spark, tables_dir))
+
+
+# Pipeline stages that write into the layered store.
+
+def load_raw_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate and load the five extracts into the raw layer."""
+    from shoplake.plans import pipeline
+
+    return pipeline.load_raw_tables(pipeline.default_store(spark), tables_dir)
+
+
+def build_staging_views_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the staging views over the raw layer."""
+    from shoplake.plans import pipeline
+
+    return pipeline.staging_views_from_extracts(spark, tables_dir)
+
+
+def refresh_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every model with its checks, skipping dependents of failures."""
+    from shoplake.plans import pipeline
+
+    return pipeline.refresh_from_extracts(spark, tables_dir, resume=False)
+
+
+def resume_refresh_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish a stopped refresh, reusing marts it already committed for the same inputs."""
+    from shoplake.plans import pipeline
+
+    return pipeline.refresh_from_extracts(spark, tables_dir, resume=True)
+
+
+def source_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staleness of each declared source at the default time."""
+    from shoplake.plans import pipeline
+
+    return pipeline.freshness(spark, tables_dir)
+
+
+def run_quality_checks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 35 checks, stored as their own result table."""
+    from shoplake.plans import pipeline
+
+    return pipeline.run_quality_checks(spark, tables_dir, pipeline.default_store(spark))
+
+
+def profile_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column profile of the raw tables, stored as its own table."""
+    from shoplake.plans import pipeline
+
+    return pipeline.profile(spark, tables_dir, pipeline.default_store(spark))
+
+
+def nightly_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freshness, refresh, profile and catalog export, stopping at the first failure."""
+    from shoplake.plans import pipeline
+
+    return pipeline.nightly_run(spark, tables_dir)
