@@ -338,3 +338,27 @@ def nightly_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shoplake.plans import pipeline
 
     return pipeline.nightly_run(spark, tables_dir)
+
+
+# Approximate dashboards.
+
+def approx_daily_distinct_buyers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buyers per order date."""
+    from shoplake.operators import approx
+
+    return approx.approx_daily_distinct_buyers(_staged(spark, tables_dir, "stg_orders"))
+
+
+def approx_order_value_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated quantiles of fulfilled order gross per month."""
+    from shoplake.operators import approx
+
+    return approx.approx_order_value_quantiles(fct_orders_job(spark, tables_dir))
+
+
+def approx_top_products_by_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heavy-hitter products by units sold."""
+    from shoplake.operators import approx
+
+    return approx.approx_top_products_by_units(
+        _staged(spark, tables_dir, "stg_order_items"), _staged(spark, tables_dir, "stg_orders"))
