@@ -46,7 +46,7 @@ SELECT customer_id,
        lower({trim_ws('email')}) AS email,
        upper({trim_ws('country')}) AS country,
        signup_date
-FROM raw_customers
+FROM @raw_customers@
 """
 
 STG_PRODUCTS_CTE = f"""
@@ -57,7 +57,7 @@ SELECT product_id,
        CAST(price - cost AS DECIMAL(38,2)) AS gross_margin_per_unit,
        {margin_pct('price', 'cost')} AS margin_percentage,
        created_at
-FROM raw_products
+FROM @raw_products@
 """
 
 STG_ORDERS_CTE = f"""
@@ -65,13 +65,13 @@ SELECT order_id, customer_id,
        lower({trim_ws('order_status')}) AS order_status,
        order_timestamp,
        CAST(order_timestamp AS DATE) AS order_date
-FROM raw_orders
+FROM @raw_orders@
 """
 
 STG_ORDER_ITEMS_CTE = """
 SELECT order_item_id, order_id, product_id, quantity, unit_price,
        CAST(quantity * unit_price AS DECIMAL(38,2)) AS line_total
-FROM raw_order_items
+FROM @raw_order_items@
 """
 
 STG_PAYMENTS_CTE = f"""
@@ -81,19 +81,36 @@ SELECT payment_id, order_id,
        lower({trim_ws('payment_status')}) AS payment_status,
        payment_timestamp,
        CAST(payment_timestamp AS DATE) AS payment_date
-FROM raw_payments
+FROM @raw_payments@
 """
 
-STAGING_CTES = f"""
-stg_customers AS ({STG_CUSTOMERS_CTE}),
-stg_products AS ({STG_PRODUCTS_CTE}),
-stg_orders AS ({STG_ORDERS_CTE}),
-stg_order_items AS ({STG_ORDER_ITEMS_CTE}),
-stg_payments AS ({STG_PAYMENTS_CTE})
+def _over(cte: str, names: dict[str, str]) -> str:
+    """The CTE text with each ``@raw_table@`` placeholder replaced by a relation name."""
+    for table, relation in names.items():
+        cte = cte.replace(f"@{table}@", relation)
+    return cte
+
+
+RAW_RELATIONS = {t: t for t in ("raw_customers", "raw_products", "raw_orders",
+                                "raw_order_items", "raw_payments")}
+
+
+def staging_ctes(**relations: str) -> str:
+    """The five staging CTEs, reading the raw relations named in ``relations`` (default the views)."""
+    names = {**RAW_RELATIONS, **relations}
+    return f"""
+stg_customers AS ({_over(STG_CUSTOMERS_CTE, names)}),
+stg_products AS ({_over(STG_PRODUCTS_CTE, names)}),
+stg_orders AS ({_over(STG_ORDERS_CTE, names)}),
+stg_order_items AS ({_over(STG_ORDER_ITEMS_CTE, names)}),
+stg_payments AS ({_over(STG_PAYMENTS_CTE, names)})
 """
 
-STG_CUSTOMERS = STG_CUSTOMERS_CTE
-STG_PRODUCTS = STG_PRODUCTS_CTE
-STG_ORDERS = STG_ORDERS_CTE
-STG_ORDER_ITEMS = STG_ORDER_ITEMS_CTE
-STG_PAYMENTS = STG_PAYMENTS_CTE
+
+STAGING_CTES = staging_ctes()
+
+STG_CUSTOMERS = _over(STG_CUSTOMERS_CTE, RAW_RELATIONS)
+STG_PRODUCTS = _over(STG_PRODUCTS_CTE, RAW_RELATIONS)
+STG_ORDERS = _over(STG_ORDERS_CTE, RAW_RELATIONS)
+STG_ORDER_ITEMS = _over(STG_ORDER_ITEMS_CTE, RAW_RELATIONS)
+STG_PAYMENTS = _over(STG_PAYMENTS_CTE, RAW_RELATIONS)

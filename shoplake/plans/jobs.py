@@ -362,3 +362,70 @@ def approx_top_products_by_units_job(spark: SparkSession, tables_dir: str) -> Da
 
     return approx.approx_top_products_by_units(
         _staged(spark, tables_dir, "stg_order_items"), _staged(spark, tables_dir, "stg_orders"))
+
+
+# Streaming jobs: each processes what has arrived and returns the stored result.
+
+def _stream_store(spark: SparkSession):
+    from shoplake.plans.pipeline import default_store
+
+    return default_store(spark)
+
+
+def stream_ingest_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order rows appended to the raw layer, incomplete rows quarantined."""
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming.ingest import ingest_stream
+
+    return ingest_stream(spark, table_path(tables_dir, "raw_orders"), "raw_orders", _stream_store(spark))
+
+
+def stream_ingest_payments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment rows appended to the raw layer, incomplete rows quarantined."""
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming.ingest import ingest_stream
+
+    return ingest_stream(spark, table_path(tables_dir, "raw_payments"), "raw_payments", _stream_store(spark))
+
+
+def _order_facts_stream(spark: SparkSession, tables_dir: str):
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming.order_facts import OrderFactsStream
+
+    stream = OrderFactsStream(spark, _stream_store(spark), table_path(tables_dir, "raw_orders"),
+                              table_path(tables_dir, "raw_order_items"),
+                              table_path(tables_dir, "raw_payments"))
+    stream.run()
+    return stream
+
+
+def stream_order_facts_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order facts upserted to each order's latest version as rows arrive."""
+    return _order_facts_stream(spark, tables_dir).table("order_facts")
+
+
+def stream_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue revised as orders, lines and payments arrive."""
+    return _order_facts_stream(spark, tables_dir).table("daily_revenue")
+
+
+def stream_customer_spend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyer order counts, net spend and tier kept current."""
+    return _order_facts_stream(spark, tables_dir).table("customer_spend")
+
+
+def stream_hourly_order_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per hour of order time, late rows included."""
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming.hourly import hourly_order_counts_stream
+
+    return hourly_order_counts_stream(spark, table_path(tables_dir, "raw_orders"), _stream_store(spark))
+
+
+def stream_source_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest event time and staleness of the order and payment streams."""
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming.freshness import stream_source_freshness
+
+    paths = {t: table_path(tables_dir, t) for t in ("raw_orders", "raw_payments")}
+    return stream_source_freshness(spark, paths, _stream_store(spark))
