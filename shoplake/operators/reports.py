@@ -18,7 +18,6 @@ from shoplake.functions import (
     MONEY_SUM,
     clean_lower,
     clean_upper,
-    is_fulfilled,
     month_label,
     zero_fill,
 )

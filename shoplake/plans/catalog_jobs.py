@@ -11,7 +11,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.operators import catalog
 from shoplake.operators.quality import DEFAULT_AS_OF, profile_tables, run_checks, source_freshness

@@ -429,3 +429,24 @@ def stream_source_freshness_job(spark: SparkSession, tables_dir: str) -> DataFra
 
     paths = {t: table_path(tables_dir, t) for t in ("raw_orders", "raw_payments")}
     return stream_source_freshness(spark, paths, _stream_store(spark))
+
+
+# Predictive marts.
+
+def return_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the return-risk model on settled orders and score every open order."""
+    from shoplake.operators import models
+
+    features = models.order_features(_raw(spark, tables_dir))
+    result = models.train_return_risk(features, holdout=0)
+    return models.score_open_orders(result.model, features)
+
+
+def customer_spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the spend forecast on order history and forecast each buyer's next three months."""
+    from shoplake.operators import models
+
+    facts = models.current_order_facts(_raw(spark, tables_dir))
+    features = models.panel_features(models.monthly_panel(facts))
+    result = models.train_spend_forecast(features, holdout=0)
+    return models.forecast_customers(result.model, features, facts)

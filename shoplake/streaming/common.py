@@ -7,7 +7,6 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoplake.sources.store import LayerStore
@@ -71,15 +70,3 @@ def read_or_empty(store: LayerStore, name: str, layer: str, schema: StructType |
         return store.read(name, layer)
     except (LookupError, AnalysisException):
         return store.spark.createDataFrame([], schema)
-
-
-def latest_per_key(df: DataFrame, key: str, order_cols: list, keep: list[str]) -> DataFrame:
-    """One row per ``key``: the greatest by ``order_cols`` (NULL least), then by the kept columns.
-
-    ``max`` over a struct is a partial aggregate, so a key with very many
-    rows is reduced map-side instead of being gathered in one task.
-    """
-    packed = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-                      *[F.col(c) for c in keep if c != key])
-    best = df.groupBy(key).agg(F.max(packed).alias("_best"))
-    return best.select(key, *[F.col(f"_best.{c}").alias(c) for c in keep if c != key]).select(*keep)

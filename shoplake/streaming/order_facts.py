@@ -14,24 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions import MONEY_SUM, clean_lower
+from shoplake.functions import MONEY_SUM
 from shoplake.functions.rules import customer_tier
 from shoplake.operators import finance, staging
+from shoplake.operators.current import (
+    ITEM_COLS,
+    ORDER_COLS,
+    PAYMENT_COLS,
+    distinct_items,
+    latest_orders,
+    latest_payments,
+)
 from shoplake.sources.declarations import RAW_SCHEMAS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming.common import (
     file_stream,
-    latest_per_key,
     read_or_empty,
     run_until_caught_up,
     stream_home,
     stream_layer,
 )
 
-ORDER_COLS = RAW_SCHEMAS["raw_orders"].fieldNames()
-ITEM_COLS = RAW_SCHEMAS["raw_order_items"].fieldNames()
-PAYMENT_COLS = RAW_SCHEMAS["raw_payments"].fieldNames()
-
 CUSTOMER_SPEND_SCHEMA = (
     "customer_id string, lifetime_orders_count bigint, lifetime_net_spend decimal(38,2), "
     "most_recent_order_date date, customer_tier string"
@@ -52,24 +55,6 @@ def _part(batch: DataFrame, source: str, cols: list[str]) -> DataFrame:
     return batch.where(F.col("src") == source).select(*[F.col(f"{source}_{c}").alias(c) for c in cols])
 
 
-def latest_orders(df: DataFrame) -> DataFrame:
-    """Per order id the row with the latest ``ingested_at``; ties to the greatest cleaned status, then customer."""
-    return latest_per_key(df, "order_id",
-                          [F.col("ingested_at"), clean_lower("order_status"), F.col("customer_id")],
-                          ORDER_COLS)
-
-
-def distinct_items(df: DataFrame) -> DataFrame:
-    """Each order line id once."""
-    return latest_per_key(df, "order_item_id", [], ITEM_COLS)
-
-
-def latest_payments(df: DataFrame) -> DataFrame:
-    """Per payment id the row with the latest ``ingested_at``; ties to the greatest cleaned status."""
-    return latest_per_key(df, "payment_id", [F.col("ingested_at"), clean_lower("payment_status")],
-                          PAYMENT_COLS)
-
-
 def customer_spend(order_facts: DataFrame) -> DataFrame:
     """Per non-null customer id: orders, lifetime net spend, latest order date and tier."""
     agg = order_facts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
