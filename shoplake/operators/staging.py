@@ -10,27 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Strip leading and trailing Unicode White_Space (Java regex, raw SQL literal).
-_TRIM = "regexp_replace({c}, r'^\\p{{IsWhite_Space}}+|\\p{{IsWhite_Space}}+$', '')"
-
-
-def _trim(c: str) -> str:
-    return _TRIM.format(c=c)
+from shoplake.functions.text import trim_sql
 
 
 STAGING_SELECTS: dict[str, list[str]] = {
     "stg_customers": [
         "customer_id",
-        f"{_trim('first_name')} AS first_name",
-        f"{_trim('last_name')} AS last_name",
-        f"lower({_trim('email')}) AS email",
-        f"upper({_trim('country')}) AS country",
+        f"{trim_sql('first_name')} AS first_name",
+        f"{trim_sql('last_name')} AS last_name",
+        f"lower({trim_sql('email')}) AS email",
+        f"upper({trim_sql('country')}) AS country",
         "signup_date",
     ],
     "stg_products": [
         "product_id",
-        f"{_trim('product_name')} AS product_name",
-        f"{_trim('category')} AS category",
+        f"{trim_sql('product_name')} AS product_name",
+        f"{trim_sql('category')} AS category",
         "CAST(price AS DECIMAL(18,2)) AS price",
         "CAST(cost AS DECIMAL(18,2)) AS cost",
         "CAST(price - cost AS DECIMAL(38,2)) AS gross_margin_per_unit",
@@ -43,7 +38,7 @@ STAGING_SELECTS: dict[str, list[str]] = {
     "stg_orders": [
         "order_id",
         "customer_id",
-        f"lower({_trim('order_status')}) AS order_status",
+        f"lower({trim_sql('order_status')}) AS order_status",
         "order_timestamp",
         "to_date(order_timestamp) AS order_date",
     ],
@@ -58,9 +53,9 @@ STAGING_SELECTS: dict[str, list[str]] = {
     "stg_payments": [
         "payment_id",
         "order_id",
-        f"lower({_trim('payment_method')}) AS payment_method",
+        f"lower({trim_sql('payment_method')}) AS payment_method",
         "CAST(amount AS DECIMAL(18,2)) AS payment_amount",
-        f"lower({_trim('payment_status')}) AS payment_status",
+        f"lower({trim_sql('payment_status')}) AS payment_status",
         "payment_timestamp",
         "to_date(payment_timestamp) AS payment_date",
     ],
