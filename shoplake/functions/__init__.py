@@ -3,10 +3,12 @@
 from shoplake.functions.money import (
     MONEY,
     MONEY_SUM,
+    line_total,
     ratio_half_away,
     round_cents,
     safe_ratio,
     to_money,
+    unit_margin,
     zero_fill,
 )
 from shoplake.functions.rules import (
@@ -18,7 +20,7 @@ from shoplake.functions.rules import (
     net_order_revenue,
 )
 from shoplake.functions.text import clean_lower, clean_upper, trim_text
-from shoplake.functions.time import month_label, utc_date
+from shoplake.functions.time import month_label, seconds_between, utc_date
 
 __all__ = [
     "FULFILLED_STATUSES",
@@ -29,14 +31,17 @@ __all__ = [
     "customer_tier",
     "is_fulfilled",
     "is_paid",
+    "line_total",
     "margin_tier",
     "month_label",
     "net_order_revenue",
     "ratio_half_away",
     "round_cents",
     "safe_ratio",
+    "seconds_between",
     "to_money",
     "trim_text",
+    "unit_margin",
     "utc_date",
     "zero_fill",
 ]

@@ -53,3 +53,13 @@ def ratio_half_away(num: Column | str, den: Column | str) -> Column:
     q = F.floor(F.try_divide(mag, n * F.lit(2)))
     q = F.when(n > 0, F.when(cents < 0, -q).otherwise(q))
     return (q.cast("decimal(38,0)") / F.lit(100)).cast(MONEY_SUM)
+
+
+def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
+    """Exact ``quantity x unit_price``; NULL when either is NULL."""
+    return (_col(quantity) * _col(unit_price)).cast(MONEY_SUM)
+
+
+def unit_margin(price: Column | str, cost: Column | str) -> Column:
+    """Exact ``price - cost``; may be negative for loss leaders."""
+    return (_col(price) - _col(cost)).cast(MONEY_SUM)

@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from shoplake.functions import (
     MONEY_SUM,
@@ -294,27 +293,36 @@ def monthly_order_status_mix(orders: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(top: DataFrame, order_cols) -> DataFrame:
-    # The window runs over the k rows the distributed top-k kept.
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order_cols)).cast("int"))
+def top_k(df: DataFrame, k: int, sort_key: list, columns: list[str]) -> DataFrame:
+    """The first ``k`` rows by ``sort_key`` with their 1-based ``rank``.
+
+    Spark's distributed top-k keeps at most ``k`` rows per partition; the
+    survivors are ranked by sorting one array of at most ``k`` structs, so no
+    window or join runs over the data.
+    """
+    keys = [F.col(c).alias(f"_k{i}") if isinstance(c, str) else c.alias(f"_k{i}")
+            for i, c in enumerate(sort_key)]
+    top = df.select(*keys, *columns).orderBy(*[f"_k{i}" for i in range(len(keys))]).limit(k)
+    packed = F.struct(*[F.col(f"_k{i}") for i in range(len(keys))], *[F.col(c) for c in columns])
+    ranked = top.agg(F.sort_array(F.collect_list(packed)).alias("rows")).select(
+        F.posexplode("rows").alias("pos", "row"))
+    return ranked.select((F.col("pos") + 1).cast("int").alias("rank"),
+                         *[F.col(f"row.{c}").alias(c) for c in columns])
 
 
 def top_products_by_net_sales(sales_metrics: DataFrame, k: int = 10) -> DataFrame:
-    """The k products with the highest fulfilled net sales, ties by product id."""
-    order = [F.col("net_sales_amount").desc_nulls_last(), F.col("product_id").asc()]
-    top = sales_metrics.select("product_id", "net_sales_amount", "total_units_ordered") \
-        .orderBy(*order).limit(k)
-    return _ranked(top, order).select("rank", "product_id", "net_sales_amount", "total_units_ordered")
+    """The k products with the highest fulfilled net sales (NULL last), ties by product id."""
+    net = F.col("net_sales_amount")
+    return top_k(sales_metrics, k, [net.isNull(), -net, F.col("product_id")],
+                 ["product_id", "net_sales_amount", "total_units_ordered"])
 
 
 def top_customers_by_net_spend(history: DataFrame, k: int = 100) -> DataFrame:
     """The k customer ids with the highest lifetime net spend, ties by id."""
-    order = [F.col("lifetime_net_spend").desc_nulls_last(), F.col("customer_id").asc()]
-    top = history.where(F.col("customer_id").isNotNull()) \
-        .select("customer_id", "lifetime_net_spend", "lifetime_orders_count") \
-        .orderBy(*order).limit(k)
-    return _ranked(top, order).select("rank", "customer_id", "lifetime_net_spend",
-                                      "lifetime_orders_count")
+    net = F.col("lifetime_net_spend")
+    return top_k(history.where(F.col("customer_id").isNotNull()), k,
+                 [net.isNull(), -net, F.col("customer_id")],
+                 ["customer_id", "lifetime_net_spend", "lifetime_orders_count"])
 
 
 def customer_tier_by_country(customer_dim: DataFrame) -> DataFrame:

@@ -1,0 +1,48 @@
+"""The distributed generator: unique keys, resolving references, partition independence."""
+
+from pyspark.sql import functions as F
+
+from shoplake.sources.generate import generate_shop
+from shoplake.sources.store import LayerStore
+from shoplake.plans.refresh import refresh_models, register_raw_tables
+
+
+def test_keys_unique_and_references_resolve(spark):
+    t = generate_shop(spark, scale=0.5)
+    for name, key in (("raw_products", "product_id"), ("raw_customers", "customer_id"),
+                      ("raw_orders", "order_id"), ("raw_order_items", "order_item_id"),
+                      ("raw_payments", "payment_id")):
+        df = t[name]
+        assert df.count() == df.select(key).distinct().count() > 0
+    items, orders = t["raw_order_items"], t["raw_orders"]
+    assert items.join(orders, "order_id", "left_anti").count() == 0
+    assert items.join(t["raw_products"], "product_id", "left_anti").count() == 0
+    assert orders.join(t["raw_customers"], "customer_id", "left_anti").count() == 0
+    per_order = items.groupBy("order_id").agg(F.count("*").alias("n"), F.count_distinct("product_id").alias("d"))
+    assert per_order.where("n <> d OR n > 4").count() == 0
+    assert t["raw_payments"].join(orders.where("order_status = 'cancelled'"), "order_id", "left_semi").count() == 0
+
+
+def test_same_rows_at_any_partition_count(spark):
+    a = generate_shop(spark, scale=0.2, partitions=1)
+    b = generate_shop(spark, scale=0.2, partitions=7)
+    for name in a:
+        assert sorted(map(tuple, a[name].collect())) == sorted(map(tuple, b[name].collect()))
+
+
+def test_status_and_country_mix(spark):
+    t = generate_shop(spark, scale=2)
+    shares = {r.order_status: r.n / 8000 for r in t["raw_orders"].groupBy("order_status")
+              .agg(F.count("*").alias("n")).collect()}
+    assert abs(shares["completed"] - 0.5) < 0.03 and abs(shares["returned"] - 1 / 6) < 0.03
+    us = t["raw_customers"].where("country = 'US'").count() / 2000
+    assert abs(us - 0.5) < 0.04
+
+
+def test_generated_shop_refreshes_cleanly(spark, scratch, tmp_path):
+    for name, df in generate_shop(spark, scale=0.1).items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    store = LayerStore(spark, scratch)
+    register_raw_tables(store, str(tmp_path))
+    res = refresh_models(store).collect()
+    assert all(r.status in ("success", "pass") for r in res), [tuple(r) for r in res if r.status not in ("success", "pass")]
