@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from shoplake.operators import finance, marketing, operations, staging
 from shoplake.operators.quality import (
@@ -40,6 +40,29 @@ def default_store(spark: SparkSession) -> LayerStore:
     return LayerStore(spark, warehouse_dir(spark))
 
 
+CORRUPT = "_corrupt_record"
+
+
+def read_extract(spark: SparkSession, tables_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One raw extract as delivered: Parquet with its stored schema, or JSON Lines.
+
+    JSON is read under the declared names with money widened to 18 decimals,
+    so a value with more than 2 decimals is seen rather than rounded, and in
+    PERMISSIVE mode, so malformed lines land in ``_corrupt_record`` and count
+    as violations instead of failing the read.
+    """
+    if fmt == "parquet":
+        return read_table(spark, tables_dir, name)
+    if fmt != "json":
+        raise ValueError(f"unsupported extract format {fmt!r}")
+    wide = StructType([
+        StructField(f.name, DecimalType(38, 18) if isinstance(f.dataType, DecimalType) else f.dataType)
+        for f in RAW_SCHEMAS[name].fields
+    ] + [StructField(CORRUPT, StringType())])
+    return (spark.read.schema(wide).option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT).json(f"{tables_dir}/{name}.json"))
+
+
 def validate_raw(name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(typed rows, one-row verdict)`` for a raw extract against its declared schema.
 
@@ -66,6 +89,8 @@ def validate_raw(name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     any_null = F.lit(False)
     for c in required:
         any_null = any_null | F.col(c).isNull()
+    if CORRUPT in present:
+        misfit.append(F.col(CORRUPT).isNotNull())
     any_misfit = F.lit(False)
     for m in misfit:
         any_misfit = any_misfit | m
@@ -81,19 +106,26 @@ def validate_raw(name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored.select(*typed_cols), verdict
 
 
-def load_raw_tables(store: LayerStore, tables_dir: str) -> DataFrame:
+def load_raw_tables(store: LayerStore, tables_dir: str, fmt: str = "parquet") -> DataFrame:
     """Load the five extracts into the raw layer, replacing a table only when every row passes.
 
     A rejected table keeps its previous copy: the new rows are never written.
+    ``fmt`` is ``parquet`` (``<name>.parquet``) or ``json`` (``<name>.json``, JSON Lines).
     """
     spark = store.spark
     verdicts = []
     for name in RAW_TABLES:
-        stored = read_table(spark, tables_dir, name)
+        stored = read_extract(spark, tables_dir, name, fmt)
         typed, verdict = validate_raw(name, stored)
+        if CORRUPT in stored.columns:
+            # Spark requires the corrupt-record column to be cached before it is queried alone.
+            stored = stored.persist()
+            typed, verdict = validate_raw(name, stored)
         row = verdict.first()
         if row.status == "loaded":
             store.publish_table(typed, name, "raw")
+        if stored.is_cached:
+            stored.unpersist()
         verdicts.append(tuple(row))
     out = spark.createDataFrame(verdicts, LOAD_RESULT_SCHEMA)
     store.publish_table(out, "load_results", "audit")

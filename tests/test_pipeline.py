@@ -182,3 +182,35 @@ def test_profile_counts_and_types(spark):
     assert rows[("raw_orders", "order_timestamp")].data_type == "timestamp_ntz"
     assert rows[("raw_order_items", "quantity")].row_count == 6
     assert rows[("raw_order_items", "quantity")].size_bytes > 0
+
+
+def test_json_extracts_load_and_fine_money_is_rejected(spark, scratch, tmp_path):
+    import os
+
+    from tests.shop import shop_frames
+
+    folder = str(tmp_path / "json")
+    os.makedirs(folder)
+    for name, df in shop_frames(spark).items():
+        df.write.json(os.path.join(folder, f"{name}.json"))
+    store = LayerStore(spark, scratch)
+    first = {r.table_name: r.status for r in pipeline.load_raw_tables(store, folder, "json").collect()}
+    assert set(first.values()) == {"loaded"}
+    assert store.read("raw_payments", "raw").schema["amount"].dataType.simpleString() == "decimal(18,2)"
+
+    bad = str(tmp_path / "bad")
+    os.makedirs(bad)
+    for name, df in shop_frames(spark).items():
+        if name == "raw_products":
+            # Made-up delivery: one price has three decimals and one line is not JSON.
+            rows = [r.replace('"price":10.00', '"price":1.005').replace('"price":10.0,', '"price":1.005,')
+                    for r in df.toJSON().collect()] + ["{not json"]
+            assert any('"price":1.005' in r for r in rows)
+            with open(os.path.join(bad, "raw_products.json"), "w") as f:
+                f.write("\n".join(rows) + "\n")
+        else:
+            df.write.json(os.path.join(bad, f"{name}.json"))
+    second = {r.table_name: r for r in pipeline.load_raw_tables(store, bad, "json").collect()}
+    assert second["raw_products"].status == "rejected"
+    assert second["raw_products"].rows_read == 6
+    assert store.read("raw_products", "raw").count() == 5
