@@ -58,28 +58,53 @@ def run_checks(tables: dict[str, DataFrame], checks: Iterable[CheckSpec]) -> Dat
 
     ``failures`` is the number of rows the check returns: duplicated values,
     NULL rows or distinct unexpected values.  Every check runs regardless of
-    the others.
+    the others.  All UNIQUE checks share one shuffle: the checked columns of
+    every table are unioned as ``(table, column, value)`` and counted by one
+    ``groupBy``, which also yields those columns' NULL counts.  Per table, one
+    aggregate pass answers the remaining NOT NULL and accepted-values checks.
     """
     checks = list(checks)
     frames = []
+    unique = list(dict.fromkeys((c.table, c.column) for c in checks if c.check == "unique"))
+    if unique:
+        values = union_all([
+            tables[t].select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                             F.col(c).cast("string").alias("v"))
+            for t, c in unique
+        ])
+        per_value = values.groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+        found = per_value.groupBy("table_name", "column_name").agg(
+            F.count_if(F.col("v").isNotNull() & (F.col("n") > 1)).alias("dups"),
+            F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        )
+        keyed = set(unique)
+        null_on_key = {(c.table, c.column) for c in checks if c.check == "not_null"} & keyed
+        frames.append(found.select(
+            "table_name", "column_name", F.lit("unique").alias("check_name"),
+            F.col("dups").cast("bigint").alias("failures")))
+        frames.append(found.where(F.struct("table_name", "column_name").isin(
+            *[F.struct(F.lit(t), F.lit(c)) for t, c in null_on_key]) if null_on_key else F.lit(False))
+            .select("table_name", "column_name", F.lit("not_null").alias("check_name"),
+                    F.col("nulls").cast("bigint").alias("failures")))
+    else:
+        keyed = set()
     for table in dict.fromkeys(c.table for c in checks):
         df = tables[table]
-        mine = [c for c in checks if c.table == table]
-        not_null = [c for c in mine if c.check == "not_null"]
-        if not_null:
-            counts = df.agg(*[F.count_if(F.col(c.column).isNull()).alias(f"n{i}")
-                              for i, c in enumerate(not_null)])
-            for i, c in enumerate(not_null):
-                frames.append(counts.select(*_result(table, c.column, "not_null", F.col(f"n{i}"))))
-        for c in mine:
-            if c.check == "unique":
-                found = check_unique(df, c.column)
-            elif c.check == "accepted_values":
-                found = check_accepted_values(df, c.column, c.values)
+        rest = [c for c in checks if c.table == table and (
+            c.check == "accepted_values" or (c.check == "not_null" and (table, c.column) not in keyed))]
+        if not rest:
+            continue
+        aggs = []
+        for i, c in enumerate(rest):
+            col = F.col(c.column)
+            if c.check == "not_null":
+                aggs.append(F.count_if(col.isNull()).alias(f"n{i}"))
             else:
-                continue
-            frames.append(found.agg(F.count(F.lit(1)).alias("n"))
-                          .select(*_result(table, c.column, c.check, F.col("n"))))
+                outside = col.isNotNull() & ~col.isin(*c.values)
+                aggs.append(F.count_distinct(F.when(outside, col)).alias(f"n{i}"))
+        counts = df.agg(*aggs)
+        for i, c in enumerate(rest):
+            frames.append(counts.select(*_result(table, c.column, c.check, F.col(f"n{i}"))))
     out = union_all(frames)
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 

@@ -51,8 +51,8 @@ def sync_into_store(store: LayerStore, observed: DataFrame, aspects_only: bool =
     """Merge observed entries into the stored catalog and publish the result as a new snapshot."""
     existing = stored_catalog(store)
     merged = catalog.sync_catalog(existing, observed, aspects_only)
-    store.publish_table(merged, "catalog_entries", "catalog")
-    return store.read("catalog_entries", "catalog")
+    version = store.publish_table(merged, "catalog_entries", "catalog")
+    return store.read_version("catalog_entries", "catalog", version)
 
 
 def publish_catalog(

@@ -128,8 +128,8 @@ def load_raw_tables(store: LayerStore, tables_dir: str, fmt: str = "parquet") ->
             stored.unpersist()
         verdicts.append(tuple(row))
     out = spark.createDataFrame(verdicts, LOAD_RESULT_SCHEMA)
-    store.publish_table(out, "load_results", "audit")
-    return store.read("load_results", "audit")
+    version = store.publish_table(out, "load_results", "audit")
+    return store.read_version("load_results", "audit", version)
 
 
 def build_staging_views(store: LayerStore) -> DataFrame:
@@ -146,13 +146,20 @@ def build_staging_views(store: LayerStore) -> DataFrame:
     return union_all(counts)
 
 
-def all_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Raw tables, staging models and marts as lazy DataFrames, keyed by name."""
+def all_models(spark: SparkSession, tables_dir: str,
+               given: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Raw tables, staging models and marts as lazy DataFrames, keyed by name.
+
+    Models in ``given`` (for example persisted ones) are used instead of
+    being derived again, and the marts downstream of them build on them.
+    """
+    given = given or {}
     raw = {t: read_source(spark, tables_dir, t) for t in RAW_TABLES}
-    stg = staging.stage_all(raw)
-    facts = finance.fct_orders(stg["stg_orders"], stg["stg_order_items"], stg["stg_payments"])
-    customers = marketing.dim_customers(stg["stg_customers"], facts)
-    products = operations.dim_products(stg["stg_products"])
+    stg = {**staging.stage_all(raw), **{k: v for k, v in given.items() if k.startswith("stg_")}}
+    facts = given.get("fct_orders") or finance.fct_orders(
+        stg["stg_orders"], stg["stg_order_items"], stg["stg_payments"])
+    customers = given.get("dim_customers") or marketing.dim_customers(stg["stg_customers"], facts)
+    products = given.get("dim_products") or operations.dim_products(stg["stg_products"])
     return {
         **raw, **stg,
         "fct_orders": facts,
@@ -165,13 +172,29 @@ def all_models(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
+# Models read by several checks and marts whose recomputation costs shuffles.
+SHARED_MODELS = ("fct_orders", "dim_customers")
+
+
 def run_quality_checks(spark: SparkSession, tables_dir: str, store: LayerStore | None = None) -> DataFrame:
-    """All 35 declared checks over raw tables, staging models and marts; stored as ``check_results``."""
-    results = run_checks(all_models(spark, tables_dir), MODEL_CHECKS)
+    """All 35 declared checks over raw tables, staging models and marts; stored as ``check_results``.
+
+    With a store, the order facts and customer dimension, which several checks
+    and marts read, are persisted for the run (memory, spilling to disk) so
+    each is computed once, and released after the results are written.
+    Without one, the lazy result is returned.
+    """
+    models = all_models(spark, tables_dir)
     if store is None:
-        return results
-    store.publish_table(results, "check_results", "audit")
-    return store.read("check_results", "audit")
+        return run_checks(models, MODEL_CHECKS)
+    shared = {m: models[m].persist() for m in SHARED_MODELS}
+    try:
+        rebuilt = all_models(spark, tables_dir, shared)
+        version = store.publish_table(run_checks(rebuilt, MODEL_CHECKS), "check_results", "audit")
+    finally:
+        for df in shared.values():
+            df.unpersist()
+    return store.read_version("check_results", "audit", version)
 
 
 def freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF,
@@ -181,8 +204,8 @@ def freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = D
     result = source_freshness(tables, as_of=as_of)
     if store is None:
         return result
-    store.publish_table(result, "source_freshness", "audit")
-    return store.read("source_freshness", "audit")
+    version = store.publish_table(result, "source_freshness", "audit")
+    return store.read_version("source_freshness", "audit", version)
 
 
 def profile(spark: SparkSession, tables_dir: str, store: LayerStore | None = None) -> DataFrame:
@@ -191,8 +214,8 @@ def profile(spark: SparkSession, tables_dir: str, store: LayerStore | None = Non
     result = profile_tables(spark, tables)
     if store is None:
         return result
-    store.publish_table(result, "table_profile", "audit")
-    return store.read("table_profile", "audit")
+    version = store.publish_table(result, "table_profile", "audit")
+    return store.read_version("table_profile", "audit", version)
 
 
 NIGHTLY_SCHEMA = "stage_name string, stage_order int, status string"
@@ -236,8 +259,8 @@ def nightly_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
         status[stage] = "ok" if ok else "failed"
         failed = not ok
     out = spark.createDataFrame([(s, i + 1, status[s]) for i, s in enumerate(stages)], NIGHTLY_SCHEMA)
-    store.publish_table(out, "nightly_run", "audit")
-    return store.read("nightly_run", "audit")
+    version = store.publish_table(out, "nightly_run", "audit")
+    return store.read_version("nightly_run", "audit", version)
 
 
 def refresh_from_extracts(spark: SparkSession, tables_dir: str, resume: bool,

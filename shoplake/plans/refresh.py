@@ -149,17 +149,19 @@ def refresh_models(
         else:
             current = store.current("marts", model) if resume else None
             if current is None or current[1] != run_key:
-                store.publish_table(_build_mart(model, store), model, "marts",
-                                    run_key=run_key, tags=MODEL_TAGS.get(model, ()))
-            relation = store.read(model, "marts")
+                version = store.publish_table(_build_mart(model, store), model, "marts",
+                                              run_key=run_key, tags=MODEL_TAGS.get(model, ()))
+                relation = store.read_version(model, "marts", version)
+            else:
+                relation = store.read(model, "marts")
         results.append((model, "model", "success", None))
         record_checks(model, relation)
         if on_node_done is not None:
             on_node_done(model)
 
     out = spark.createDataFrame(results, RESULT_SCHEMA)
-    store.publish_table(out, "refresh_results", "audit", run_key=run_key)
-    return store.read("refresh_results", "audit")
+    version = store.publish_table(out, "refresh_results", "audit", run_key=run_key)
+    return store.read_version("refresh_results", "audit", version)
 
 
 def register_raw_tables(store: LayerStore, tables_dir: str) -> None:

@@ -117,6 +117,10 @@ class LayerStore:
             )
         return version
 
+    def read_version(self, name: str, layer: str | None, version: str) -> DataFrame:
+        """A known committed version, e.g. the one just published; skips reading the commit log."""
+        return self.spark.read.parquet(self.version_path(layer, name, version))
+
     def read(self, name: str, layer: str | None = "marts") -> DataFrame:
         """The current version of a stored table, registering it in the catalog if needed."""
         cur = self.current(layer, name)
