@@ -450,3 +450,10 @@ def customer_spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFra
     features = models.panel_features(models.monthly_panel(facts))
     result = models.train_spend_forecast(features, holdout=0)
     return models.forecast_customers(result.model, features, facts)
+
+
+def cohort_repeat_purchase_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers of each first-order month who order again in later months."""
+    from shoplake.operators import retention
+
+    return retention.cohort_repeat_purchase(fct_orders_job(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+import shoplake
 from shoplake.sources.store import LayerStore
 
 
@@ -32,16 +33,21 @@ def file_stream(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(as_glob(path))
 
 
+def _digest(sources: list[str]) -> str:
+    # The library version is part of the key, so an upgrade that changes a
+    # stream's state layout starts a fresh checkpoint instead of replaying old state.
+    text = "|".join(sorted(sources)) + "|" + shoplake.__version__
+    return hashlib.sha1(text.encode()).hexdigest()[:10]
+
+
 def stream_home(store: LayerStore, name: str, sources: list[str]) -> str:
     """Folder for one stream's checkpoint and outputs, keyed by its name and source paths."""
-    digest = hashlib.sha1("|".join(sorted(sources)).encode()).hexdigest()[:10]
-    return f"{store.root}/_streams/{name}-{digest}"
+    return f"{store.root}/_streams/{name}-{_digest(sources)}"
 
 
 def stream_layer(name: str, sources: list[str]) -> str:
     """Store layer holding a stream's state tables."""
-    digest = hashlib.sha1("|".join(sorted(sources)).encode()).hexdigest()[:10]
-    return f"stream_{name}_{digest}"
+    return f"stream_{name}_{_digest(sources)}"
 
 
 def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
