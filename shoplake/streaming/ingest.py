@@ -2,45 +2,61 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.sources.declarations import RAW_SCHEMAS, REQUIRED_COLUMNS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming.common import file_stream, run_until_caught_up, stream_home
 
+BATCH_LOG_SCHEMA = "batch_id bigint, attempt string"
+
 
 def ingest_stream(spark: SparkSession, source_path: str, table: str, store: LayerStore,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Append arriving rows of ``table`` unchanged; rows missing a required value go to quarantine.
 
-    Each micro-batch writes to its own ``batch=<id>`` folder with overwrite,
-    so a batch replayed after a stop replaces its own output and no row is
-    lost or stored twice.  Returns the stored accepted rows.
+    Each attempt at a micro-batch writes new ``attempt=<id>`` folders and then
+    appends ``(batch_id, attempt)`` to a batch log.  Readers keep one logged
+    attempt per batch, so a batch replayed after a stop is stored once, an
+    attempt cut short is never read, and nothing is deleted.  Returns the
+    stored accepted rows.
     """
     schema = RAW_SCHEMAS[table]
     home = stream_home(store, f"ingest_{table}", [source_path])
-    accepted, quarantine = f"{home}/accepted", f"{home}/quarantine"
+    accepted, quarantine, log = f"{home}/accepted", f"{home}/quarantine", f"{home}/_batches"
     complete = F.lit(True)
     for c in REQUIRED_COLUMNS[table]:
         complete = complete & F.col(c).isNotNull()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        attempt = f"{batch_id:012d}-{stamp}-{uuid.uuid4().hex[:8]}"
         batch.persist()
-        batch.where(complete).write.mode("overwrite").parquet(f"{accepted}/batch={batch_id}")
-        batch.where(~complete).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        batch.where(complete).write.parquet(f"{accepted}/attempt={attempt}")
+        batch.where(~complete).write.parquet(f"{quarantine}/attempt={attempt}")
         batch.unpersist()
+        spark.createDataFrame([(batch_id, attempt)], BATCH_LOG_SCHEMA).coalesce(1) \
+            .write.mode("append").json(log)
 
     run_until_caught_up(file_stream(spark, source_path, schema, max_files_per_trigger),
                         handle, f"{home}/checkpoint")
-    return read_batches(spark, accepted, table)
+    return read_batches(spark, accepted, log, table)
 
 
-def read_batches(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """All rows written by the batches of an ingestion stream, under the table's schema."""
+def read_batches(spark: SparkSession, folder: str, log: str, table: str) -> DataFrame:
+    """Rows of one logged attempt per batch, under the table's schema."""
     schema = RAW_SCHEMAS[table]
     try:
-        return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())
+        attempts = spark.read.schema(BATCH_LOG_SCHEMA).json(log).groupBy("batch_id").agg(
+            F.max("attempt").alias("attempt"))
+        with_attempt = StructType(schema.fields + [StructField("attempt", StringType())])
+        rows = spark.read.schema(with_attempt).parquet(folder)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], RAW_SCHEMAS[table])
+    return rows.join(attempts.select("attempt"), "attempt", "left_semi").select(*RAW_SCHEMAS[table].fieldNames())

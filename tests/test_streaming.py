@@ -119,3 +119,25 @@ def test_hourly_counts_take_earliest_arrival(spark, scratch):
 
 def test_stream_schema_is_fixed(spark):
     assert copy.copy(RAW_SCHEMAS["raw_orders"]).fieldNames()[-1] == "ingested_at"
+
+
+def test_replayed_batch_is_stored_once(spark, scratch):
+    from shoplake.streaming.common import stream_home
+    from shoplake.streaming.ingest import read_batches
+
+    base = tempfile.mkdtemp(prefix="replay-")
+    t = ts("2024-03-01 10:00:00")
+    write_batch(spark, base, "raw_orders", [("O1", "U1", "completed", t, t)], 1)
+    store = LayerStore(spark, scratch)
+    ingest_stream(spark, base, "raw_orders", store)
+    home = stream_home(store, "ingest_raw_orders", [base])
+    # Simulate the replay of batch 0 after a stop: a second attempt is written and logged.
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(base)
+    rows.write.parquet(f"{home}/accepted/attempt=000000000000-99999999T000000000000-replay00")
+    spark.createDataFrame([(0, "000000000000-99999999T000000000000-replay00")],
+                          "batch_id bigint, attempt string").write.mode("append").json(f"{home}/_batches")
+    # An attempt cut short before it was logged is never read.
+    rows.write.parquet(f"{home}/accepted/attempt=000000000001-99999999T000000000000-partial0")
+    got = read_batches(spark, f"{home}/accepted", f"{home}/_batches", "raw_orders")
+    assert [r.order_id for r in got.collect()] == ["O1"]
+    assert RAW_SCHEMAS["raw_orders"].fieldNames()[-1] == "ingested_at"
