@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import is_fulfilled, month_label
 from shoplake.operators.operations import order_status_counts
+from shoplake.plans.session import ensure_checkpoint_dir
 
 
 def approx_daily_distinct_buyers(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -45,8 +46,8 @@ def approx_top_products_by_units(
     Lines count once per order row of their order id (as in
     ``items_with_order_status``).  Per-product sums combine map-side, so each
     task holds one counter per product it has seen; the estimate carries no
-    error.  The total U comes from the same per-product sums through a scalar
-    subquery, so the lines are not read twice.  With the default share every
+    error.  The per-product sums are checkpointed, and the total U is a scalar
+    subquery over them, so the lines are read once.  With the default share every
     product at 2 % of U or more is reported and none below 1 %.
     """
     weighted = items.select("order_id", "product_id", "quantity").join(
@@ -55,5 +56,9 @@ def approx_top_products_by_units(
     per_product = weighted.groupBy("product_id").agg(
         F.sum(F.col("quantity") * F.col("n_rows")).cast("double").alias("est_units")
     )
+    # One row per product, written once to the shared checkpoint folder so the
+    # total and the filter both read it instead of scanning the lines again.
+    ensure_checkpoint_dir(per_product.sparkSession)
+    per_product = per_product.checkpoint(eager=True)
     total = per_product.agg(F.sum("est_units")).scalar()
     return per_product.where(F.col("est_units") >= total * F.lit(report_share))

@@ -31,29 +31,51 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+# Rounds kept as separate checkpoints before they are compacted into one, which
+# bounds the plan size on very deep graphs.
+COMPACT_EVERY = 16
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _keep(rounds: list[DataFrame], new: DataFrame) -> list[DataFrame]:
+    rounds = rounds + [new]
+    return [_cut(_union(rounds))] if len(rounds) >= COMPACT_EVERY else rounds
+
+
 def _closure(edges: DataFrame) -> DataFrame:
-    """``(node, related, depth)``: shortest path of one or more edges from node to related."""
+    """``(node, related, depth)``: shortest path of one or more edges from node to related.
+
+    Each round's new pairs are checkpointed once; the known set is the union
+    of those checkpoints, so no pair is rewritten in later rounds.
+    """
     step = _cut(distinct_edges(edges).withColumnRenamed("upstream", "src")
                 .withColumnRenamed("downstream", "dst"))
     frontier = step.select(F.col("src").alias("node"), F.col("dst").alias("related"),
                            F.lit(1).alias("depth"))
-    known = frontier
+    rounds = [frontier]
     depth = 1
     while True:
         depth += 1
+        known = _union(rounds).select("node", "related")
         nxt = (
             frontier.join(step, frontier["related"] == step["src"])
             .select("node", F.col("dst").alias("related"))
             .distinct()
-            .join(known.select("node", "related"), ["node", "related"], "left_anti")
+            .join(known, ["node", "related"], "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         nxt = _cut(nxt)
         if nxt.isEmpty():
             break
-        known = _cut(known.unionByName(nxt))
+        rounds = _keep(rounds, nxt)
         frontier = nxt
-    return known.select("node", "related", F.col("depth").cast("int").alias("depth"))
+    return _union(rounds).select("node", "related", F.col("depth").cast("int").alias("depth"))
 
 
 def downstream_closure(edges: DataFrame) -> DataFrame:
@@ -79,22 +101,23 @@ def reachable_from(edges: DataFrame, start_nodes: DataFrame) -> DataFrame:
         step, F.col("node") == F.col("upstream")
     ).select(F.col("downstream").alias("node")).distinct()
     frontier = _cut(frontier.withColumn("depth", F.lit(1)))
-    known = frontier
+    rounds = [frontier]
     depth = 1
     while True:
         depth += 1
+        known = _union(rounds).select("node")
         nxt = (
             frontier.join(step, frontier["node"] == step["upstream"])
             .select(F.col("downstream").alias("node")).distinct()
-            .join(known.select("node"), "node", "left_anti")
+            .join(known, "node", "left_anti")
             .withColumn("depth", F.lit(depth))
         )
         nxt = _cut(nxt)
         if nxt.isEmpty():
             break
-        known = _cut(known.unionByName(nxt))
+        rounds = _keep(rounds, nxt)
         frontier = nxt
-    return known.select("node", F.col("depth").cast("int").alias("depth"))
+    return _union(rounds).select("node", F.col("depth").cast("int").alias("depth"))
 
 
 def models_skipped_after_failure(edges: DataFrame, failed_nodes: Iterable[str] = ("shop_raw.orders",)) -> DataFrame:

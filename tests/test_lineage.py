@@ -59,3 +59,14 @@ def test_cycles_levels_degrees_and_skips(graph):
     assert degrees["b"] == (1, 2) and degrees["d"] == (2, 0) and degrees["s"] == (1, 1)
     skipped = dict(as_set(lineage.models_skipped_after_failure(graph, ["b", "x"])))
     assert skipped == {"c": 1, "d": 1, "y": 1, "z": 2, "x": 3, "q": 3}
+
+
+def test_long_chain_has_exact_depths(spark):
+    # A chain of 40 nodes forces more rounds than the compaction interval.
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(40)],
+                                  "upstream string, downstream string")
+    got = as_set(lineage.downstream_closure(edges))
+    assert len(got) == 40 * 41 // 2
+    assert ("n0", "n40", 40) in got and ("n5", "n6", 1) in got
+    levels = dict(as_set(lineage.lineage_build_levels(edges)))
+    assert levels["n40"] == 40
