@@ -4,9 +4,10 @@ Reachability is computed breadth-first for all start nodes at once
 (semi-naive evaluation): each round joins only the pairs found in the
 previous round with the edge table and anti-joins everything already known,
 so a pair's first discovery is its shortest distance.  Rounds run until no
-new pair appears, with no cap on depth or rows.  The growing results are
-checkpointed each round to the session's shared checkpoint folder, which
-keeps plans small and survives lost executors.
+new pair appears, with no cap on depth or rows.  Each round is written as
+Parquet under the session's shared checkpoint folder and read back, which
+keeps plans small, survives lost executors and stops optimizer constraints
+from compounding across rounds.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.plans.session import ensure_checkpoint_dir
+from shoplake.plans.session import write_and_reread
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
@@ -27,11 +28,10 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_and_reread(df, "lineage")
 
 
-# Rounds kept as separate checkpoints before they are compacted into one, which
+# Rounds kept as separate written parts before they are compacted into one, which
 # bounds the plan size on very deep graphs.
 COMPACT_EVERY = 16
 
@@ -51,8 +51,8 @@ def _keep(rounds: list[DataFrame], new: DataFrame) -> list[DataFrame]:
 def _closure(edges: DataFrame) -> DataFrame:
     """``(node, related, depth)``: shortest path of one or more edges from node to related.
 
-    Each round's new pairs are checkpointed once; the known set is the union
-    of those checkpoints, so no pair is rewritten in later rounds.
+    Each round's new pairs are written once; the known set is the union of
+    those writes (compacted every few rounds), so pairs are rarely rewritten.
     """
     step = _cut(distinct_edges(edges).withColumnRenamed("upstream", "src")
                 .withColumnRenamed("downstream", "dst"))
@@ -181,8 +181,8 @@ def lineage_build_levels(edges: DataFrame) -> DataFrame:
     state = _cut(state)
     level = 0
     while True:
+        # A filter over the state just written; it needs no write of its own.
         ready = state.where((F.col("pending") == 0) & F.col("level").isNull()).select("node")
-        ready = _cut(ready)
         if ready.isEmpty():
             break
         released = e.join(ready, e["upstream"] == ready["node"], "left_semi").groupBy(

@@ -8,7 +8,9 @@ a machine-local temporary directory.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for the marts at scale.  AQE re-plans joins from
 # runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -63,3 +65,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def write_and_reread(df: DataFrame, label: str = "cut") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, survives lost executors, and
+    unlike ``checkpoint()`` carries none of the old plan's constraints, which
+    otherwise compound over many iterations.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/shoplake-rounds/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
