@@ -21,7 +21,7 @@ from shoplake.sources.declarations import FRESHNESS_RULES, CheckSpec, FreshnessR
 
 CHECK_RESULT_SCHEMA = "table_name string, column_name string, check_name string, failures bigint, status string"
 
-# Default time freshness is judged at (UTC).
+# Default time at which freshness is checked (UTC).
 DEFAULT_AS_OF = "2026-07-01 00:00:00"
 
 

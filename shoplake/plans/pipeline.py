@@ -64,9 +64,9 @@ def read_extract(spark: SparkSession, tables_dir: str, name: str, fmt: str = "pa
 
 
 def validate_raw(name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(typed rows, one-row verdict)`` for a raw extract against its declared schema.
+    """``(typed rows, one-row outcome)`` for a raw extract against its declared schema.
 
-    The verdict counts every row, rows with a NULL in a required column and
+    The outcome counts every row, rows with a NULL in a required column and
     values that do not fit their declared type (including money with more
     than two decimals).  A missing column rejects the table outright.
     """
@@ -94,7 +94,7 @@ def validate_raw(name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     any_misfit = F.lit(False)
     for m in misfit:
         any_misfit = any_misfit | m
-    verdict = stored.agg(
+    outcome = stored.agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(any_null).alias("rows_with_nulls"),
         F.count_if(any_misfit).alias("misfits"),
@@ -103,7 +103,7 @@ def validate_raw(name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when((F.col("rows_with_nulls") == 0) & (F.col("misfits") == 0) & F.lit(not missing),
                "loaded").otherwise("rejected").alias("status"),
     )
-    return stored.select(*typed_cols), verdict
+    return stored.select(*typed_cols), outcome
 
 
 def load_raw_tables(store: LayerStore, tables_dir: str, fmt: str = "parquet") -> DataFrame:
@@ -113,21 +113,21 @@ def load_raw_tables(store: LayerStore, tables_dir: str, fmt: str = "parquet") ->
     ``fmt`` is ``parquet`` (``<name>.parquet``) or ``json`` (``<name>.json``, JSON Lines).
     """
     spark = store.spark
-    verdicts = []
+    outcomes = []
     for name in RAW_TABLES:
         stored = read_extract(spark, tables_dir, name, fmt)
-        typed, verdict = validate_raw(name, stored)
+        typed, outcome = validate_raw(name, stored)
         if CORRUPT in stored.columns:
             # Spark requires the corrupt-record column to be cached before it is queried alone.
             stored = stored.persist()
-            typed, verdict = validate_raw(name, stored)
-        row = verdict.first()
+            typed, outcome = validate_raw(name, stored)
+        row = outcome.first()
         if row.status == "loaded":
             store.publish_table(typed, name, "raw")
         if stored.is_cached:
             stored.unpersist()
-        verdicts.append(tuple(row))
-    out = spark.createDataFrame(verdicts, LOAD_RESULT_SCHEMA)
+        outcomes.append(tuple(row))
+    out = spark.createDataFrame(outcomes, LOAD_RESULT_SCHEMA)
     version = store.publish_table(out, "load_results", "audit")
     return store.read_version("load_results", "audit", version)
 

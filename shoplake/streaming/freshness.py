@@ -1,4 +1,4 @@
-"""Newest event time and rows read per streamed source, judged against the freshness limits.
+"""Newest event time and rows read per streamed source, checked against the freshness limits.
 
 A native streaming aggregation keeps one running (max, count) per source in
 the state store; each micro-batch stores the complete two-row result.
