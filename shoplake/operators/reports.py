@@ -224,11 +224,15 @@ def late_arrivals_report(orders: DataFrame, payments: DataFrame, late_after_hour
 
 
 def payment_reconciliation(order_facts: DataFrame) -> DataFrame:
-    """Orders whose successful payments differ from their gross, or paid though cancelled."""
+    """Orders whose successful payments differ from their gross, or paid though cancelled.
+
+    Each distinct order-fact row counts once, so an exact repeat of an order
+    row is reported once while copies that differ in any column each appear.
+    """
     return (
-        order_facts.select("order_id", "order_status", "gross_order_amount", "total_paid_amount",
-                           "total_refunded_amount")
-        .distinct()
+        order_facts.distinct()
+        .select("order_id", "order_status", "gross_order_amount", "total_paid_amount",
+                "total_refunded_amount")
         .where((F.col("total_paid_amount") != F.col("gross_order_amount")) |
                ((F.col("order_status") == "cancelled") & (F.col("total_paid_amount") > 0)))
         .withColumn("difference",

@@ -121,8 +121,7 @@ LATE_ARRIVALS_REPORT = _union([
 PAYMENT_RECONCILIATION = select_from_models("""
 SELECT order_id, order_status, gross_order_amount, total_paid_amount, total_refunded_amount,
        CAST(total_paid_amount - gross_order_amount AS DECIMAL(38,2)) AS difference
-FROM (SELECT DISTINCT order_id, order_status, gross_order_amount, total_paid_amount,
-             total_refunded_amount FROM fct_orders)
+FROM (SELECT DISTINCT * FROM fct_orders)
 WHERE total_paid_amount <> gross_order_amount
    OR (order_status = 'cancelled' AND total_paid_amount > 0)
 """)

@@ -137,3 +137,18 @@ def test_repeated_order_rows_count_each_pairing(spark, shop):
     # O4 (returned, one unit of P5) now appears twice, so its line pairs twice.
     assert (m["P5"].total_order_lines, m["P5"].total_units_ordered,
             m["P5"].total_units_returned) == (3, 4, 2)
+
+
+def test_payment_reconciliation_counts_distinct_fact_rows(spark):
+    from shoplake.operators import reports
+    from tests.shop import ROWS, shop_frames
+
+    rows = {k: list(v) for k, v in ROWS.items()}
+    o3 = rows["raw_orders"][2]
+    rows["raw_orders"] += [o3, ("O3", "U9") + o3[2:]]
+    raw = shop_frames(spark, rows)
+    stg = staging.stage_all(raw)
+    facts = finance.fct_orders(stg["stg_orders"], stg["stg_order_items"], stg["stg_payments"])
+    got = [r.order_id for r in reports.payment_reconciliation(facts).collect()]
+    # O3 (cancelled, unpaid gross 20.00) twice: the exact repeat folds, the other buyer does not.
+    assert sorted(got) == ["O3", "O3", "O4"]
