@@ -70,9 +70,11 @@ def unsold_products(products: DataFrame, items: DataFrame, orders: DataFrame) ->
     ``products``, ``items`` and ``orders`` are staged.  When a product's rows
     disagree on category the least by code point is shown.
     """
+    # One row per sold product (combined map-side): the anti join's right side
+    # cannot be split by AQE, so a best-seller's lines must not reach it row by row.
     sold = items.select("order_id", "product_id").join(
-        orders.select("order_id"), "order_id", "left_semi"
-    ).select("product_id")
+        orders.select("order_id").distinct(), "order_id", "left_semi"
+    ).select("product_id").distinct()
     catalog = products.groupBy("product_id").agg(F.min("category").alias("category"))
     return catalog.join(sold, "product_id", "left_anti")
 
