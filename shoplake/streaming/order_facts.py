@@ -103,7 +103,8 @@ class OrderFactsStream:
         payments = self._state("payments_latest", RAW_SCHEMAS["raw_payments"])
 
         # Orders touched by this batch, including the previous order of a moved payment.
-        moved = payments.join(new_payments.select("payment_id"), "payment_id", "left_semi").select("order_id")
+        moved = payments.join(new_payments.select("payment_id").distinct(), "payment_id",
+                              "left_semi").select("order_id")
         touched = (new_orders.select("order_id").union(new_items.select("order_id"))
                    .union(new_payments.select("order_id")).union(moved)
                    .where(F.col("order_id").isNotNull()).distinct())
