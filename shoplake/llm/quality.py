@@ -21,6 +21,7 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
 MOST_HOST_FAILURES = 0.5
+BROADCAST_HOSTS = 200_000
 SYMBOLS = r"[#*$%&|<>]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -111,5 +112,8 @@ def judge(measured_documents: DataFrame, host: str = "source", most_failures: fl
     rows = durable(measured_documents.drop("failure_rate", "kept"), "measured-documents")
     verdicts = host_verdicts(rows, host, most_failures).select(
         F.col(host).alias("_host"), "failure_rate", "host_failed")
+    verdicts = durable(verdicts, "host-verdicts")
+    if verdicts.count() <= BROADCAST_HOSTS:  # the documents then stay where they are
+        verdicts = F.broadcast(verdicts)
     return rows.join(verdicts, F.col(host).eqNullSafe(F.col("_host"))).withColumn(
         "kept", ~F.col("base_failed") & ~F.col("host_failed")).drop("_host", "host_failed")
