@@ -34,6 +34,32 @@ WORDS_AT_ONCE = 1_000_000
 BYTES_PER_SLICE = 32 << 20
 
 SENT = "slice int, hashes binary, asked binary, keys binary, places binary, known_keys binary, known_places binary"
+ANSWERED = "part int, keys binary, places binary"
+
+
+def cuts(ordered: np.ndarray, slices: int) -> list[int]:
+    """Where each of ``slices`` equal ranges of 64-bit hashes starts in ``ordered``, and where the last ends."""
+    edges = np.array([-(-(i << 64) // slices) for i in range(1, slices)], np.uint64)
+    return [0, *np.searchsorted(ordered, edges).tolist(), len(ordered)]
+
+
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    """Rows with the same first column together, without that column; they come sorted by it."""
+    number, waiting = None, []
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns)):
+            if row[0] != number and waiting:
+                yield waiting
+                waiting = []
+            number = row[0]
+            waiting.append(row[1:])
+    if waiting:
+        yield waiting
+
+
+def joined(rows: list[tuple], *dtypes) -> list[np.ndarray]:
+    """The arrays in each column of ``rows``, one after the other."""
+    return [np.frombuffer(b"".join(part), dtype) for part, dtype in zip(zip(*rows), dtypes)]
 
 
 def slices_for(documents: DataFrame) -> int:
@@ -111,14 +137,12 @@ def repeated_places(rows: DataFrame, width: int, slices: int, passage: int | Non
             order = np.flatnonzero(~known)
             order = order[np.argsort(asked[order])]
             asked = asked[order]
-            edges = [-(-(i << 64) // slices) for i in range(1, slices)]
-            edges = np.array(edges, np.uint64)
-            cuts = [[0, *np.searchsorted(hashes, edges).tolist(), len(hashes)] for hashes in (every, asked)]
+            at, asked_at = cuts(every, slices), cuts(asked, slices)
             turn += 1
             known_rows = {turn % slices: (owners[known].tobytes(), places[known].tobytes())}
             columns = [[] for _ in range(7)]
             for i in range(slices):
-                a, b, c, d = cuts[0][i], cuts[0][i + 1], cuts[1][i], cuts[1][i + 1]
+                a, b, c, d = *at[i : i + 2], *asked_at[i : i + 2]
                 mine = order[c:d]
                 for column, value in zip(columns, (
                         i, every[a:b].astype(kind).tobytes(), asked[c:d].astype(kind).tobytes(),
@@ -129,34 +153,32 @@ def repeated_places(rows: DataFrame, width: int, slices: int, passage: int | Non
                 [field.split()[0] for field in SENT.split(", ")])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, waiting = None, []
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if row[0] != number and waiting:
-                    yield answered(waiting)
-                    waiting = []
-                number = row[0]
-                waiting.append(row[1:])
-        if waiting:
-            yield answered(waiting)
-
-    def answered(rows: list[tuple]) -> pa.RecordBatch:
-        hashes, asked, keys, places, known_keys, known_places = (
-            np.frombuffer(b"".join(part), dtype)
-            for part, dtype in zip(zip(*rows), (kind, kind, "<i8", "<i4", "<i8", "<i4")))
-        every = np.concatenate([hashes, asked])
-        every.sort()
-        again = np.searchsorted(every, asked, "right") - np.searchsorted(every, asked) > 1
-        keys, places = np.concatenate([keys[again], known_keys]), np.concatenate([places[again], known_places])
-        order = np.argsort(keys, kind="stable")
-        keys, places = keys[order], places[order]
-        new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-        lists = pa.ListArray.from_arrays(np.append(new, len(keys)).astype(np.int32), places)
-        return pa.RecordBatch.from_arrays([pa.array(keys[new]), lists], ["key", "places"])
+        for rows in runs(batches):
+            hashes, asked, keys, places, known_keys, known_places = joined(rows, kind, kind, "<u8", "<i4", "<u8", "<i4")
+            every = np.concatenate([hashes, asked])
+            every.sort()
+            again = np.searchsorted(every, asked, "right") - np.searchsorted(every, asked) > 1
+            keys, places = np.concatenate([keys[again], known_keys]), np.concatenate([places[again], known_places])
+            order = np.argsort(keys)
+            keys, places = keys[order], places[order]
+            at = cuts(keys, slices)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(slices), pa.int32()),
+                 *(pa.array([column[a:b].tobytes() for a, b in zip(at, at[1:])], pa.binary()) for column in (keys, places))],
+                ["part", "keys", "places"])
+
+    def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in runs(batches):
+            keys, places = joined(rows, "<i8", "<i4")
+            order = np.argsort(keys)
+            keys, places = keys[order], places[order]
+            new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+            lists = pa.ListArray.from_arrays(np.append(new, len(keys)).astype(np.int32), places)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[new]), lists], ["key", "places"])
 
     return (rows.mapInArrow(send, SENT).repartition(slices, "slice").sortWithinPartitions("slice")
-            .mapInArrow(answer, "key long, places array<int>")
-            .groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places")))
+            .mapInArrow(answer, ANSWERED).repartition(slices, "part").sortWithinPartitions("part")
+            .mapInArrow(by_key, "key long, places array<int>"))
 
 
 KEPT = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
