@@ -37,6 +37,16 @@ def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
 
+def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame | None:
+    """JSON lines of a log, or None if it was never written; any other trouble is raised."""
+    try:
+        return spark.read.schema(schema).json(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class LayerStore:
     """Publishes and reads versioned tables and views under one root folder."""
 
@@ -62,7 +72,11 @@ class LayerStore:
 
     def _register(self, db: str, name: str, location: str) -> None:
         qualified = f"`{db}`.`{name}`"
-        if self.spark.catalog.tableExists(f"{db}.{name}"):
+        exists = self.spark.catalog.tableExists(f"{db}.{name}")
+        if exists and self.spark.table(qualified).dtypes != self.spark.read.parquet(location).dtypes:
+            self.spark.sql(f"DROP TABLE {qualified}")  # drops the entry; the files stay
+            exists = False
+        if exists:
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_quote(location)}'")
             self.spark.sql(f"REFRESH TABLE {qualified}")
         else:
@@ -75,10 +89,7 @@ class LayerStore:
         return f"{db}.{name}"
 
     def commits(self, layer: str | None, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.table_dir(layer, name)}/_commits")
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, COMMIT_SCHEMA, f"{self.table_dir(layer, name)}/_commits")
 
     def current(self, layer: str | None, name: str) -> tuple[str, str | None] | None:
         """``(version, run_key)`` of the newest committed version, or None."""

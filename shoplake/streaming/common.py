@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import shoplake
-from shoplake.sources.store import LayerStore
+from shoplake.sources.store import LayerStore, read_if_written
 
 
 def as_glob(path: str) -> str:
@@ -26,18 +27,17 @@ def as_glob(path: str) -> str:
 def file_stream(spark: SparkSession, path: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A file or folder of Parquet extracts read as a stream under a fixed schema."""
-    # Deliveries often land in their own subfolders; pick up files at any depth.
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # Deliveries often land in their own subfolders; pick up files at any depth,
+    # and of any age: by default Spark passes over files a week older than the newest.
+    reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(as_glob(path))
 
 
 def _digest(sources: list[str]) -> str:
-    # The library version is part of the key, so an upgrade that changes a
-    # stream's state layout starts a fresh checkpoint instead of replaying old state.
-    text = "|".join(sorted(sources)) + "|" + shoplake.__version__
-    return hashlib.sha1(text.encode()).hexdigest()[:10]
+    return hashlib.sha1("|".join(sorted(sources)).encode()).hexdigest()[:10]
 
 
 def stream_home(store: LayerStore, name: str, sources: list[str]) -> str:
@@ -71,8 +71,53 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
 
 
 def read_or_empty(store: LayerStore, name: str, layer: str, schema: StructType | str) -> DataFrame:
-    """Current version of a state table, or an empty one with ``schema``."""
-    try:
-        return store.read(name, layer)
-    except (LookupError, AnalysisException):
+    """Current version of a state table, or an empty one with ``schema`` if none was ever committed."""
+    if store.current(layer, name) is None:
         return store.spark.createDataFrame([], schema)
+    return store.read(name, layer)
+
+
+BATCH_LOG_SCHEMA = "batch_id bigint, attempt string"
+
+
+def new_attempt(batch_id: int) -> str:
+    """A name for one try at a micro-batch; later tries sort after earlier ones."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{batch_id:012d}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+class BatchState:
+    """Tables that a stream keeps current and changes together.
+
+    Every try at a micro-batch writes all its tables into a folder of its own;
+    one appended log line then makes them current at once.  A batch always
+    starts from what the batches before it committed, so a replay after a stop,
+    wherever it came, repeats the same work on the same state.
+    """
+
+    def __init__(self, spark: SparkSession, home: str):
+        self.spark, self.home, self.log = spark, home, f"{home}/_batches"
+
+    def committed(self, before: int | None = None) -> str | None:
+        """The latest committed try, or the latest of the batches before ``before``."""
+        log = read_if_written(self.spark, BATCH_LOG_SCHEMA, self.log)
+        if log is None:
+            return None
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
+        last = log.agg(F.max(F.struct("batch_id", "attempt")).alias("last")).first()["last"]
+        return last and last["attempt"]
+
+    def read(self, attempt: str | None, name: str, schema: StructType | str) -> DataFrame:
+        if attempt is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(f"{self.home}/state/{attempt}/{name}")
+
+    def write(self, attempt: str, name: str, df: DataFrame) -> DataFrame:
+        """Store a table for this try and return it as stored."""
+        path = f"{self.home}/state/{attempt}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        self.spark.createDataFrame([(batch_id, attempt)], BATCH_LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from shoplake.sources.declarations import RAW_SCHEMAS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming.common import (
+    BatchState,
     file_stream,
-    read_or_empty,
+    new_attempt,
     run_until_caught_up,
     stream_home,
-    stream_layer,
 )
 
 FIRST_SEEN_SCHEMA = "order_id string, ingested_at timestamp_ntz, order_timestamp timestamp_ntz"
@@ -34,7 +34,8 @@ def first_seen(rows: DataFrame) -> DataFrame:
 
 
 def hour_start(c: str) -> F.Column:
-    return F.date_trunc("hour", F.col(c)).cast("timestamp_ntz")
+    """The whole hour of a timestamp without zone, taken from its text: no time zone can shift it."""
+    return F.concat(F.substring(F.col(c).cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
 
 
 def hourly_counts(seen: DataFrame) -> DataFrame:
@@ -45,27 +46,26 @@ def hourly_counts(seen: DataFrame) -> DataFrame:
 def hourly_order_counts_stream(spark: SparkSession, orders_path: str, store: LayerStore,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the stream until caught up and return the hourly counts."""
-    layer = stream_layer("hourly_orders", [orders_path])
     home = stream_home(store, "hourly_orders", [orders_path])
+    state = BatchState(spark, home)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = first_seen(batch)
-        seen_old = read_or_empty(store, "first_seen", layer, FIRST_SEEN_SCHEMA)
+        last, attempt = state.committed(before=batch_id), new_attempt(batch_id)
+        seen_old = state.read(last, "first_seen", FIRST_SEEN_SCHEMA)
         ids = new.select("order_id")
         merged = first_seen(seen_old.join(ids, "order_id", "left_semi").unionByName(new))
-        store.publish_table(seen_old.join(ids, "order_id", "left_anti").unionByName(merged),
-                            "first_seen", layer)
-        seen = store.read("first_seen", layer)
+        seen = state.write(attempt, "first_seen", seen_old.join(ids, "order_id", "left_anti").unionByName(merged))
         hours = (seen_old.join(ids, "order_id", "left_semi").select(hour_start("order_timestamp").alias("h"))
                  .union(merged.select(hour_start("order_timestamp").alias("h")))
                  .where(F.col("h").isNotNull()).distinct().withColumnRenamed("h", "window_start"))
-        counts_old = read_or_empty(store, "hourly_counts", layer, HOURLY_SCHEMA)
+        counts_old = state.read(last, "hourly_counts", HOURLY_SCHEMA)
         fresh = hourly_counts(seen.join(
             hours, hour_start("order_timestamp") == hours["window_start"], "left_semi"))
-        store.publish_table(counts_old.join(hours, "window_start", "left_anti").unionByName(fresh),
-                            "hourly_counts", layer)
+        state.write(attempt, "hourly_counts", counts_old.join(hours, "window_start", "left_anti").unionByName(fresh))
+        state.commit(batch_id, attempt)
 
     stream = file_stream(spark, orders_path, RAW_SCHEMAS["raw_orders"], max_files_per_trigger)
     run_until_caught_up(stream.select("order_id", "ingested_at", "order_timestamp"), handle,
                         f"{home}/checkpoint")
-    return read_or_empty(store, "hourly_counts", layer, HOURLY_SCHEMA)
+    return state.read(state.committed(), "hourly_counts", HOURLY_SCHEMA)

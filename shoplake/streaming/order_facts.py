@@ -4,9 +4,9 @@ The three sources are unioned into one stream.  Each micro-batch merges its
 rows into three state tables (latest order row per order id, one row per
 line id, latest payment per payment id), recomputes the order facts of just
 the orders the batch touched, and rewrites only the affected days and
-customers of the daily-revenue and customer-spend tables.  Every step is a
-deterministic function of the state and the batch, so a batch replayed
-after a stop yields the same tables: nothing is counted twice.
+customers of the daily-revenue and customer-spend tables.  All tables of a
+batch become current together, and a batch replayed after a stop starts from
+the state before its first try, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -28,11 +28,11 @@ from shoplake.operators.current import (
 from shoplake.sources.declarations import RAW_SCHEMAS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming.common import (
+    BatchState,
     file_stream,
-    read_or_empty,
+    new_attempt,
     run_until_caught_up,
     stream_home,
-    stream_layer,
 )
 
 CUSTOMER_SPEND_SCHEMA = (
@@ -75,18 +75,12 @@ class OrderFactsStream:
 
     def __init__(self, spark: SparkSession, store: LayerStore, orders_path: str, items_path: str,
                  payments_path: str, max_files_per_trigger: int | None = None):
-        self.spark, self.store = spark, store
+        self.spark = spark
         self.paths = [orders_path, items_path, payments_path]
-        self.layer = stream_layer("order_facts", self.paths)
         self.home = stream_home(store, "order_facts", self.paths)
+        self.state = BatchState(spark, self.home)
         self.max_files = max_files_per_trigger
 
-    def _state(self, name: str, schema) -> DataFrame:
-        return read_or_empty(self.store, name, self.layer, schema)
-
-    def _publish(self, df: DataFrame, name: str) -> None:
-        self.store.publish_table(df, name, self.layer)
-
     def facts_schema(self) -> str:
         return ("order_id string, customer_id string, order_status string, order_date date, "
                 "order_timestamp timestamp_ntz, total_items_count bigint, total_units_count bigint, "
@@ -98,9 +92,10 @@ class OrderFactsStream:
         new_orders = _part(batch, "o", ORDER_COLS)
         new_items = _part(batch, "i", ITEM_COLS)
         new_payments = _part(batch, "p", PAYMENT_COLS)
-        orders = self._state("orders_latest", RAW_SCHEMAS["raw_orders"])
-        items = self._state("items_latest", RAW_SCHEMAS["raw_order_items"])
-        payments = self._state("payments_latest", RAW_SCHEMAS["raw_payments"])
+        last, attempt = self.state.committed(before=batch_id), new_attempt(batch_id)
+        orders = self.state.read(last, "orders_latest", RAW_SCHEMAS["raw_orders"])
+        items = self.state.read(last, "items_latest", RAW_SCHEMAS["raw_order_items"])
+        payments = self.state.read(last, "payments_latest", RAW_SCHEMAS["raw_payments"])
 
         # Orders touched by this batch, including the previous order of a moved payment.
         moved = payments.join(new_payments.select("payment_id").distinct(), "payment_id",
@@ -118,35 +113,32 @@ class OrderFactsStream:
         payments = _merge(payments, latest_payments(
             payments.join(new_payments.select("payment_id").distinct(), "payment_id", "left_semi")
             .unionByName(new_payments)), "payment_id", new_payments.select("payment_id").distinct())
-        self._publish(orders, "orders_latest")
-        self._publish(items, "items_latest")
-        self._publish(payments, "payments_latest")
-        orders = self.store.read("orders_latest", self.layer)
-        items = self.store.read("items_latest", self.layer)
-        payments = self.store.read("payments_latest", self.layer)
-
-        facts_old = self._state("order_facts", self.facts_schema())
+        orders = self.state.write(attempt, "orders_latest", orders)
+        items = self.state.write(attempt, "items_latest", items)
+        payments = self.state.write(attempt, "payments_latest", payments)
+
+        facts_old = self.state.read(last, "order_facts", self.facts_schema())
         fresh = finance.fct_orders(
             staging.stg_orders(orders.join(touched, "order_id", "left_semi")),
             staging.stg_order_items(items.join(touched, "order_id", "left_semi")),
             staging.stg_payments(payments.join(touched, "order_id", "left_semi")),
         )
-        self._publish(_merge(facts_old, fresh, "order_id", touched), "order_facts")
-        facts = self.store.read("order_facts", self.layer)
+        facts = self.state.write(attempt, "order_facts", _merge(facts_old, fresh, "order_id", touched))
 
         # Days and customers whose totals may have changed: before and after this batch.
         before = facts_old.join(touched, "order_id", "left_semi")
         after = facts.join(touched, "order_id", "left_semi")
         days = before.select("order_date").union(after.select("order_date")).distinct()
-        daily_old = self._state("daily_revenue", _daily_schema())
+        daily_old = self.state.read(last, "daily_revenue", _daily_schema())
         daily_new = finance.fct_daily_revenue(facts.join(days, "order_date", "left_semi"))
-        self._publish(_merge(daily_old, daily_new, "order_date", days), "daily_revenue")
+        self.state.write(attempt, "daily_revenue", _merge(daily_old, daily_new, "order_date", days))
 
         buyers = before.select("customer_id").union(after.select("customer_id")) \
             .where(F.col("customer_id").isNotNull()).distinct()
-        spend_old = self._state("customer_spend", CUSTOMER_SPEND_SCHEMA)
+        spend_old = self.state.read(last, "customer_spend", CUSTOMER_SPEND_SCHEMA)
         spend_new = customer_spend(facts.join(buyers, "customer_id", "left_semi"))
-        self._publish(_merge(spend_old, spend_new, "customer_id", buyers), "customer_spend")
+        self.state.write(attempt, "customer_spend", _merge(spend_old, spend_new, "customer_id", buyers))
+        self.state.commit(batch_id, attempt)
         batch.unpersist()
 
     def run(self) -> None:
@@ -162,7 +154,7 @@ class OrderFactsStream:
     def table(self, name: str) -> DataFrame:
         schemas = {"order_facts": self.facts_schema(), "daily_revenue": _daily_schema(),
                    "customer_spend": CUSTOMER_SPEND_SCHEMA}
-        return read_or_empty(self.store, name, self.layer, schemas[name])
+        return self.state.read(self.state.committed(), name, schemas[name])
 
 
 def _daily_schema() -> str:

@@ -1,6 +1,5 @@
 """Streams: final results against DuckDB SQL, and arrival in several batches with a restart."""
 
-import copy
 import datetime as dt
 import os
 import tempfile
@@ -12,7 +11,8 @@ from shoplake.plans import jobs
 from shoplake.sources.declarations import RAW_SCHEMAS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming import streaming_sql
-from shoplake.streaming.hourly import hourly_order_counts_stream
+from shoplake.streaming.common import BatchState
+from shoplake.streaming.hourly import hour_start, hourly_order_counts_stream
 from shoplake.streaming.ingest import ingest_stream
 from shoplake.streaming.order_facts import OrderFactsStream
 from tests.oracle import assert_matches_sql
@@ -117,10 +117,6 @@ def test_hourly_counts_take_earliest_arrival(spark, scratch):
     assert got == {ts("2024-03-01 10:00:00"): 2, ts("2024-03-01 09:00:00"): 1}
 
 
-def test_stream_schema_is_fixed(spark):
-    assert copy.copy(RAW_SCHEMAS["raw_orders"]).fieldNames()[-1] == "ingested_at"
-
-
 def test_replayed_batch_is_stored_once(spark, scratch):
     from shoplake.streaming.common import stream_home
     from shoplake.streaming.ingest import read_batches
@@ -141,3 +137,62 @@ def test_replayed_batch_is_stored_once(spark, scratch):
     got = read_batches(spark, f"{home}/accepted", f"{home}/_batches", "raw_orders")
     assert [r.order_id for r in got.collect()] == ["O1"]
     assert RAW_SCHEMAS["raw_orders"].fieldNames()[-1] == "ingested_at"
+
+
+@pytest.mark.parametrize("stop_at", range(7))
+def test_restart_after_a_stop_at_any_write(spark, scratch, monkeypatch, stop_at):
+    """An order moves to another buyer and day; the run stops before one of the state writes or the commit."""
+    base = tempfile.mkdtemp(prefix="stopped-")
+    paths = {t: os.path.join(base, t) for t in ("raw_orders", "raw_order_items", "raw_payments")}
+    t1, t2 = ts("2024-03-01 10:00:00"), ts("2024-03-02 09:00:00")
+    write_batch(spark, paths["raw_orders"], "raw_orders", [("O1", "U1", "completed", t1, t1)], 1)
+    write_batch(spark, paths["raw_order_items"], "raw_order_items", [("I1", "O1", "P1", 1, D("100.00"))], 1)
+    write_batch(spark, paths["raw_payments"], "raw_payments", [("Y1", "O1", "paypal", D("100.00"), "success", t1, t1)], 1)
+    store = LayerStore(spark, scratch)
+    stream = lambda: OrderFactsStream(spark, store, *paths.values())
+    stream().run()
+    write_batch(spark, paths["raw_orders"], "raw_orders", [("O1", "U2", "completed", t2, t2)], 2)
+
+    calls = []
+
+    def stopping(method):
+        def call(*args):
+            calls.append(method)
+            if len(calls) == stop_at + 1:
+                raise RuntimeError("stopped for the test")
+            return method(*args)
+        return call
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchState, "write", stopping(BatchState.write))
+        patch.setattr(BatchState, "commit", stopping(BatchState.commit))
+        with pytest.raises(Exception):
+            stream().run()
+    again = stream()
+    again.run()
+    assert [(r.customer_id, r.lifetime_net_spend) for r in again.table("customer_spend").collect()] == [("U2", D("100.00"))]
+    assert [(str(r.order_date), r.total_orders) for r in again.table("daily_revenue").collect()] == [("2024-03-02", 1)]
+
+
+def test_old_files_and_a_new_library_version_lose_nothing(spark, scratch, monkeypatch):
+    base = tempfile.mkdtemp(prefix="old-files-")
+    t = ts("2024-03-01 10:00:00")
+    store = LayerStore(spark, scratch)
+    write_batch(spark, base, "raw_orders", [("O1", "U1", "completed", t, t)], 1)
+    ingest_stream(spark, base, "raw_orders", store)
+    write_batch(spark, base, "raw_orders", [("O2", "U1", "completed", t, t)], 2)
+    for folder, _, names in os.walk(os.path.join(base, "part-002")):
+        for name in names:
+            os.utime(os.path.join(folder, name), (1_600_000_000, 1_600_000_000))
+    monkeypatch.setattr("shoplake.__version__", "99.0")
+    assert ingest_stream(spark, base, "raw_orders", store).count() == 2
+    assert spark.table("ecommerce_raw.raw_orders_arrivals").count() == 2
+
+
+def test_hours_ignore_the_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("SELECT timestamp_ntz '2026-03-08 02:30:00' AS t").select(hour_start("t").cast("string").alias("h"))
+        assert row.first().h == "2026-03-08 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
