@@ -3,12 +3,7 @@
 from shoplake.functions.money import (
     MONEY,
     MONEY_SUM,
-    line_total,
     ratio_half_away,
-    round_cents,
-    safe_ratio,
-    to_money,
-    unit_margin,
     zero_fill,
 )
 from shoplake.functions.rules import (
@@ -20,7 +15,7 @@ from shoplake.functions.rules import (
     net_order_revenue,
 )
 from shoplake.functions.text import clean_lower, clean_upper, trim_text
-from shoplake.functions.time import month_label, seconds_between, utc_date
+from shoplake.functions.time import month_label, seconds_between
 
 __all__ = [
     "FULFILLED_STATUSES",
@@ -31,17 +26,11 @@ __all__ = [
     "customer_tier",
     "is_fulfilled",
     "is_paid",
-    "line_total",
     "margin_tier",
     "month_label",
     "net_order_revenue",
     "ratio_half_away",
-    "round_cents",
-    "safe_ratio",
     "seconds_between",
-    "to_money",
     "trim_text",
-    "unit_margin",
-    "utc_date",
     "zero_fill",
 ]

@@ -20,46 +20,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_money(c: Column | str, wide: bool = False) -> Column:
-    """Cast to the exact money type (``decimal(38,2)`` when ``wide``)."""
-    return _col(c).cast(MONEY_SUM if wide else MONEY)
-
-
 def zero_fill(c: Column | str) -> Column:
     """Turn the NULL of an unmatched outer-join row into 0."""
     return F.coalesce(_col(c), F.lit(0))
 
 
-def safe_ratio(num: Column | str, den: Column | str) -> Column:
-    """``num / den``, NULL when the divisor is 0 or NULL (never raises under ANSI mode)."""
-    return F.try_divide(_col(num), _col(den))
-
-
-def round_cents(c: Column | str) -> Column:
-    """Round half away from zero to 2 places (Spark ``round`` is HALF_UP on magnitude)."""
-    return F.round(_col(c), 2)
-
-
 def ratio_half_away(num: Column | str, den: Column | str) -> Column:
     """Exact ``num / den`` rounded half away from zero to cents, as ``decimal(38,2)``.
 
     ``num`` is a money amount and ``den`` a positive count.  NULL when ``den``
     is 0 or NULL.  With cents ``c`` and count ``n`` the result is
-    ``sign(c) * ((2|c| + n) div 2n) / 100``, which needs no decimal division.
+    ``sign(c) * ((2|c| + n) div 2n) / 100``.
     """
-    n = _col(den).cast("decimal(38,0)")
+    n = _col(den).cast("decimal(20,0)")
     cents = (_col(num) * F.lit(100)).cast("decimal(38,0)")
+    twice = F.when(n > 0, n * F.lit(2))
     mag = F.abs(cents) * F.lit(2) + n
-    q = F.floor(F.try_divide(mag, n * F.lit(2)))
-    q = F.when(n > 0, F.when(cents < 0, -q).otherwise(q))
-    return (q.cast("decimal(38,0)") / F.lit(100)).cast(MONEY_SUM)
-
-
-def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
-    """Exact ``quantity x unit_price``; NULL when either is NULL."""
-    return (_col(quantity) * _col(unit_price)).cast(MONEY_SUM)
-
-
-def unit_margin(price: Column | str, cost: Column | str) -> Column:
-    """Exact ``price - cost``; may be negative for loss leaders."""
-    return (_col(price) - _col(cost)).cast(MONEY_SUM)
+    # Without its remainder the division leaves no fraction to round.
+    q = ((mag - mag % twice) / twice).cast("decimal(38,0)")
+    return (F.when(cents < 0, -q).otherwise(q) / F.lit(100)).cast(MONEY_SUM)

@@ -16,11 +16,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def utc_date(c: Column | str) -> Column:
-    """Calendar date of a UTC ``timestamp_ntz``."""
-    return F.to_date(_col(c))
-
-
 def month_label(c: Column | str) -> Column:
     """``yyyy-MM`` label of a UTC timestamp or date."""
     return F.date_format(_col(c), "yyyy-MM")

@@ -45,3 +45,11 @@ def test_seconds_between_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got[0] == 10800.0 and got[1] == dt.date(2026, 3, 8)
+
+
+def test_averages_are_exact_at_large_counts(spark):
+    rows = [("5000.00", 1_000_001, "0.00"), ("5000.00", 1_000_000, "0.01"), ("-5000.00", 1_000_000, "-0.01"),
+            ("-5000.00", 1_000_001, "0.00"), ("99999999999999.99", 3, "33333333333333.33")]
+    df = spark.createDataFrame(rows, "num string, den bigint, expected string")
+    for row in df.select(ratio_half_away(df.num.cast("decimal(38,2)"), "den").alias("got"), "expected").collect():
+        assert row.got == D(row.expected)
