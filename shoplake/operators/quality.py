@@ -105,7 +105,13 @@ def run_checks(tables: dict[str, DataFrame], checks: Iterable[CheckSpec]) -> Dat
         counts = df.agg(*aggs)
         for i, c in enumerate(rest):
             frames.append(counts.select(*_result(table, c.column, c.check, F.col(f"n{i}"))))
-    out = union_all(frames)
+    counted = union_all(frames)
+    # An empty table yields no counts: its checks find no failure and still get their row.
+    listed = counted.sparkSession.createDataFrame(
+        list(dict.fromkeys((c.table, c.column, c.check) for c in checks)),
+        "table_name string, column_name string, check_name string")
+    out = listed.join(counted, ["table_name", "column_name", "check_name"], "left").withColumn(
+        "failures", F.coalesce("failures", F.lit(0)).cast("bigint"))
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
@@ -150,7 +156,7 @@ def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
         column_rows, "table_name string, column_name string, ordinal int, data_type string")
     stats = []
     for name, df in tables.items():
-        try:
+        if df.inputFiles():
             files = df.select(F.col("_metadata.file_path").alias("p"),
                               F.col("_metadata.file_size").alias("s"))
             per_file = files.groupBy("p", "s").agg(F.count(F.lit(1)).alias("n"))
@@ -158,7 +164,7 @@ def profile_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFra
                 F.sum("n").cast("bigint").alias("row_count"),
                 F.sum("s").cast("bigint").alias("size_bytes"),
             ).select(F.lit(name).alias("table_name"), "row_count", "size_bytes"))
-        except Exception:
+        else:
             stats.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
                 F.lit(name).alias("table_name"), "row_count", F.lit(None).cast("bigint").alias("size_bytes")))
     return columns.join(union_all(stats), "table_name", "left").select(

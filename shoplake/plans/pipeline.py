@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, NumericType, StringType, StructField, StructType
 
 from shoplake.operators import finance, marketing, operations, staging
 from shoplake.operators.quality import (
@@ -20,7 +20,7 @@ from shoplake.operators.quality import (
     source_freshness,
 )
 from shoplake.operators.reports import union_all
-from shoplake.plans.refresh import refresh_models, register_raw_tables
+from shoplake.plans.refresh import EXTRACTS, refresh_models, register_raw_tables
 from shoplake.plans.session import warehouse_dir
 from shoplake.sources.declarations import (
     MODEL_CHECKS,
@@ -82,6 +82,8 @@ def validate_raw(name: str, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         typed = src.try_cast(f.dataType)
         typed_cols.append(typed.alias(f.name))
         misfit.append(src.isNotNull() & typed.isNull())
+        if isinstance(f.dataType, LongType) and isinstance(stored.schema[f.name].dataType, NumericType):
+            misfit.append(src != typed)  # a fraction would be cut off
         if isinstance(f.dataType, DecimalType):
             exact = src.try_cast("decimal(38,18)")
             misfit.append(exact.isNotNull() & (exact != F.round(exact, f.dataType.scale)))
@@ -132,10 +134,10 @@ def load_raw_tables(store: LayerStore, tables_dir: str, fmt: str = "parquet") ->
     return store.read_version("load_results", "audit", version)
 
 
-def build_staging_views(store: LayerStore) -> DataFrame:
-    """Publish the five staging models as views over the raw layer; rows per view."""
+def build_staging_views(store: LayerStore, source_layer: str = "raw") -> DataFrame:
+    """Publish the five staging models as views over the raw tables of a layer; rows per view."""
     spark = store.spark
-    raw_db = store.database("raw")
+    raw_db = store.database(source_layer)
     counts = []
     for model in STAGING_MODELS:
         source = f"`{raw_db}`.`{staging.STAGING_SOURCES[model]}`"
@@ -236,7 +238,7 @@ def nightly_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
 
     def run_refresh() -> bool:
         register_raw_tables(store, tables_dir)
-        results = refresh_models(store, resume=False)
+        results = refresh_models(store, resume=False, source_layer=EXTRACTS)
         bad = results.where(F.col("status").isin("fail", "skipped"))
         return bad.isEmpty()
 
@@ -265,16 +267,16 @@ def nightly_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
 
 def refresh_from_extracts(spark: SparkSession, tables_dir: str, resume: bool,
                           store: LayerStore | None = None) -> DataFrame:
-    """Register ``tables_dir`` as the raw layer and refresh all models."""
+    """Refresh all models from the extracts in ``tables_dir``; loaded raw tables stay as they are."""
     store = store or default_store(spark)
     register_raw_tables(store, tables_dir)
-    return refresh_models(store, resume=resume)
+    return refresh_models(store, resume=resume, source_layer=EXTRACTS)
 
 
 def staging_views_from_extracts(spark: SparkSession, tables_dir: str,
                                 store: LayerStore | None = None) -> DataFrame:
-    """Register ``tables_dir`` as the raw layer and publish the staging views."""
+    """Publish the staging views over the extracts in ``tables_dir``."""
     store = store or default_store(spark)
     register_raw_tables(store, tables_dir)
-    return build_staging_views(store)
+    return build_staging_views(store, EXTRACTS)
 

@@ -15,6 +15,7 @@ tables and results as one uninterrupted run.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,9 @@ from shoplake.sources.store import LayerStore
 
 RESULT_SCHEMA = "node_name string, node_type string, status string, failures bigint"
 
+# Layer of extracts that are read where they lie; the raw layer holds only validated loads.
+EXTRACTS = "extracts"
+
 # Build order: staging views, then marts with parents first.
 BUILD_ORDER = STAGING_MODELS + MART_MODELS
 
@@ -44,27 +48,16 @@ BUILD_ORDER = STAGING_MODELS + MART_MODELS
 def input_fingerprint(spark: SparkSession, tables: dict[str, DataFrame]) -> str:
     """A key that changes whenever a file of any input table changes.
 
-    Files are listed with the ``binaryFile`` source without reading their
-    contents; per-file hashes are summed in Spark so only one value per
-    table reaches the driver.
+    Reads only what Spark knows of each row's file, and sums a hash per file,
+    so one value per table reaches the driver.
     """
     parts = []
     for name in sorted(tables):
-        files = tables[name].inputFiles()
-        if not files:
-            parts.append(f"{name}:empty")
-            continue
-        listing = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
-        digest = listing.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.conv(F.substring(F.sha2(F.concat_ws(
-                "|", "path", F.col("length").cast("string"),
-                F.col("modificationTime").cast("string")), 256), 1, 12), 16, 10)
-                .cast("decimal(38,0)")).alias("h"),
-        ).first()
+        files = tables[name].select("_metadata.file_path", "_metadata.file_size",
+                                    "_metadata.file_modification_time").distinct()
+        digest = files.agg(F.count(F.lit(1)).alias("n"),
+                           F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)")).alias("h")).first()
         parts.append(f"{name}:{digest.n}:{digest.h}")
-    import hashlib
-
     return hashlib.sha256(("|".join(parts) + f"|{shoplake.__version__}").encode()).hexdigest()[:16]
 
 
@@ -104,15 +97,16 @@ def refresh_models(
     checks: tuple[CheckSpec, ...] = MODEL_CHECKS,
     resume: bool = False,
     on_node_done: Callable[[str], None] | None = None,
+    source_layer: str = "raw",
 ) -> DataFrame:
-    """Rebuild the staging views and marts over the raw layer and record every model and check.
+    """Rebuild the staging views and marts over raw tables and record every model and check.
 
-    The raw tables must be registered in the raw layer.  Returns one row per
+    The raw tables must be in ``source_layer``.  Returns one row per
     model (``success``/``skipped``) and check (``pass``/``fail``/``skipped``),
     also stored as ``refresh_results`` in the audit layer.
     """
     spark = store.spark
-    raw_db = store.database("raw")
+    raw_db = store.database(source_layer)
     raw = {t: spark.table(f"{raw_db}.{t}") for t in RAW_TABLES}
     run_key = input_fingerprint(spark, raw)
     results: list[tuple[str, str, str, int | None]] = []
@@ -164,9 +158,9 @@ def refresh_models(
     return store.read_version("refresh_results", "audit", version)
 
 
-def register_raw_tables(store: LayerStore, tables_dir: str) -> None:
-    """Expose the raw extracts in ``tables_dir`` as the raw layer (no copy)."""
+def register_raw_tables(store: LayerStore, tables_dir: str, layer: str = EXTRACTS) -> None:
+    """Expose the raw extracts in ``tables_dir`` as a layer (no copy), apart from the loaded raw tables."""
     from shoplake.sources.tables import table_path
 
     for t in RAW_TABLES:
-        store.register_external("raw", t, table_path(tables_dir, t))
+        store.register_external(layer, t, table_path(tables_dir, t))

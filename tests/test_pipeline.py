@@ -2,13 +2,14 @@
 
 import copy
 import datetime as dt
+import shutil
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import pipeline
-from shoplake.plans.refresh import refresh_models, register_raw_tables
+from shoplake.plans.refresh import EXTRACTS, refresh_models, register_raw_tables
 from shoplake.sources.store import LayerStore
 from tests.shop import ROWS, write_shop
 
@@ -21,7 +22,7 @@ def test_refresh_builds_everything_on_clean_data(spark, scratch):
     extracts = write_shop(spark)
     store = LayerStore(spark, scratch)
     register_raw_tables(store, extracts)
-    res = results(refresh_models(store))
+    res = results(refresh_models(store, source_layer=EXTRACTS))
     assert len(res) == 11 + 35
     assert all(s in ("success", "pass") for _, s, _ in res.values())
     daily = store.read("fct_daily_revenue").orderBy("order_date").collect()
@@ -36,7 +37,7 @@ def test_duplicate_order_skips_everything_downstream(spark, scratch):
     extracts = write_shop(spark, rows)
     store = LayerStore(spark, scratch)
     register_raw_tables(store, extracts)
-    res = results(refresh_models(store))
+    res = results(refresh_models(store, source_layer=EXTRACTS))
     assert res["check__raw_orders__order_id__unique"] == ("check", "fail", 1)
     built = {n for n, (t, s, _) in res.items() if t == "model" and s == "success"}
     assert built == {"stg_customers", "stg_products", "stg_order_items", "stg_payments", "dim_products"}
@@ -54,7 +55,7 @@ def test_resume_after_stop_matches_uninterrupted_run(spark, scratch, tmp_path):
     extracts = write_shop(spark)
     clean = LayerStore(spark, str(tmp_path / "clean"))
     register_raw_tables(clean, extracts)
-    expected = results(refresh_models(clean))
+    expected = results(refresh_models(clean, source_layer=EXTRACTS))
     expected_marts = {m: sorted(map(tuple, clean.read(m).collect()))
                       for m in ("fct_orders", "dim_customers", "fct_product_performance")}
 
@@ -66,11 +67,11 @@ def test_resume_after_stop_matches_uninterrupted_run(spark, scratch, tmp_path):
             raise Stop()
 
     with pytest.raises(Stop):
-        refresh_models(store, on_node_done=stop_after_dim_customers)
+        refresh_models(store, source_layer=EXTRACTS, on_node_done=stop_after_dim_customers)
     assert store.current("marts", "fct_customer_lifetime_value") is None
     first_orders_version = store.current("marts", "fct_orders")[0]
 
-    got = results(refresh_models(store, resume=True))
+    got = results(refresh_models(store, resume=True, source_layer=EXTRACTS))
     assert got == expected
     # fct_orders was committed before the stop and is reused, not rewritten.
     assert store.current("marts", "fct_orders")[0] == first_orders_version
@@ -214,3 +215,39 @@ def test_json_extracts_load_and_fine_money_is_rejected(spark, scratch, tmp_path)
     assert second["raw_products"].status == "rejected"
     assert second["raw_products"].rows_read == 6
     assert store.read("raw_products", "raw").count() == 5
+
+
+def test_every_check_has_a_row_on_empty_tables(spark, scratch):
+    extracts = write_shop(spark, {name: [] for name in ROWS})
+    store = LayerStore(spark, scratch)
+    checks = pipeline.run_quality_checks(spark, extracts, store).collect()
+    assert len(checks) == 35 and all(r.failures == 0 for r in checks)
+    register_raw_tables(store, extracts)
+    assert refresh_models(store, source_layer=EXTRACTS).count() == 46
+
+
+def test_fractional_units_are_rejected_and_a_refresh_keeps_the_loaded_copy(spark, scratch):
+    store = LayerStore(spark, scratch)
+    pipeline.load_raw_tables(store, write_shop(spark))
+    extracts = write_shop(spark)
+    spark.table("ecommerce_raw.raw_order_items").selectExpr(
+        "order_item_id", "order_id", "product_id", "quantity + 0.5 AS quantity", "unit_price"
+    ).write.mode("overwrite").parquet(f"{extracts}/raw_order_items.parquet")
+    status = {r.table_name: r.status for r in pipeline.load_raw_tables(store, extracts).collect()}
+    assert status.pop("raw_order_items") == "rejected" and set(status.values()) == {"loaded"}
+    pipeline.refresh_from_extracts(spark, extracts, resume=False, store=store)
+    assert spark.table("ecommerce_raw.raw_order_items").agg({"quantity": "sum"}).first()[0] == 13
+
+
+def test_refresh_of_a_folder_with_a_space(spark, scratch, tmp_path):
+    folder = tmp_path / "a shop"
+    shutil.copytree(write_shop(spark), folder)
+    results = pipeline.refresh_from_extracts(spark, str(folder), resume=True, store=LayerStore(spark, scratch))
+    assert results.where("status IN ('success', 'pass')").count() == 46
+
+
+def test_a_new_column_reaches_the_catalog(spark, scratch):
+    store = LayerStore(spark, scratch)
+    store.publish_table(spark.range(3), "numbers", "audit")
+    store.publish_table(spark.range(3).selectExpr("id", "id * 2 AS twice"), "numbers", "audit")
+    assert spark.table("ecommerce_audit.numbers").columns == ["id", "twice"]
