@@ -49,7 +49,6 @@ def test_return_risk_job_on_odd_tables(spark, odd):
 
 def test_spend_forecast_beats_naive_on_steady_buyers(spark):
     # Made-up buyers who each spend the same amount every month.
-    t0 = dt.date(2025, 1, 1)
     facts = []
     for c in range(40):
         monthly = 20.0 * (c % 8 + 1)
@@ -64,7 +63,6 @@ def test_spend_forecast_beats_naive_on_steady_buyers(spark):
     assert abs(out["C0"].forecast_net_spend - 60.0) < 15.0
     assert abs(out["C7"].forecast_net_spend - 480.0) < 60.0
     assert out["C7"].current_tier == "VIP"
-    assert t0.year == 2025
 
 
 def test_spend_forecast_job_covers_every_buyer(spark, odd):
@@ -72,3 +70,9 @@ def test_spend_forecast_job_covers_every_buyer(spark, odd):
     facts = models.current_order_facts(jobs._raw(spark, odd))
     buyers = facts.where("customer_id IS NOT NULL").select("customer_id").distinct().count()
     assert out.count() == buyers == out.select("customer_id").distinct().count()
+
+
+def test_return_risk_knows_nothing_of_payments(spark):
+    raw = shop_with_signal(spark, 60)
+    unpaid = {**raw, "raw_payments": raw["raw_payments"].limit(0)}
+    assert sorted(map(str, models.order_features(raw).collect())) == sorted(map(str, models.order_features(unpaid).collect()))
