@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import (
@@ -191,14 +192,12 @@ def orders_before_signup(orders: DataFrame, customers: DataFrame) -> DataFrame:
     first_signup = customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.min("signup_date").alias("signup_date")
     )
-    return (
-        orders.select("order_id", "customer_id", "order_timestamp")
-        .join(first_signup, "customer_id", "inner")
-        .where(F.col("order_timestamp") < F.col("signup_date"))
-        .groupBy("order_id", "customer_id", "signup_date")
-        .agg(F.min("order_timestamp").alias("order_timestamp"))
-        .select("order_id", "customer_id", "order_timestamp", "signup_date")
-    )
+    # Repeated order rows collapse before the join, which can then split a hot customer.
+    earliest = orders.where(F.col("customer_id").isNotNull()).groupBy("order_id", "customer_id").agg(
+        F.min("order_timestamp").alias("order_timestamp"))
+    return earliest.join(first_signup, "customer_id").where(
+        F.col("order_timestamp") < F.col("signup_date")
+    ).select("order_id", "customer_id", "order_timestamp", "signup_date")
 
 
 def _seconds_between(later: str, earlier: str) -> F.Column:
@@ -339,6 +338,12 @@ def customer_tier_by_country(customer_dim: DataFrame) -> DataFrame:
     )
 
 
+def _share(gross: F.Column | str) -> F.Column:
+    """The refund's part for this much of the order's gross, to the cent."""
+    gross = F.col(gross) if isinstance(gross, str) else gross
+    return F.round(F.col("refund").cast("decimal(18,2)") * gross.cast("decimal(18,2)") / F.col("order_gross"), 2)
+
+
 def refunds_by_category(order_facts: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Refunded amounts attributed to product categories through the orders containing them.
 
@@ -358,13 +363,15 @@ def refunds_by_category(order_facts: DataFrame, items: DataFrame, products: Data
         .groupBy("order_id", "category").agg(F.sum("line_total").alias("cat_gross"))
     )
     order_gross = per_cat.groupBy("order_id").agg(F.sum("cat_gross").alias("order_gross"))
-    shares = per_cat.join(order_gross, "order_id").where(F.col("order_gross") > 0)
+    in_order = Window.partitionBy("order_id").orderBy(F.col("category").asc_nulls_first())
+    upto = per_cat.withColumn("gross_upto", F.sum("cat_gross").over(in_order))
+    shares = upto.join(order_gross, "order_id").where(F.col("order_gross") > 0)
     attributed = refunds.join(shares, "order_id", "left").select(
         "order_id",
         F.when(F.col("order_gross").isNull(), F.lit(None).cast("string")).otherwise(F.col("category"))
         .alias("category"),
         F.when(F.col("order_gross").isNull(), F.col("refund"))
-        .otherwise(F.round(F.col("refund") * F.col("cat_gross") / F.col("order_gross"), 2))
+        .otherwise(_share("gross_upto") - _share(F.col("gross_upto") - F.col("cat_gross")))
         .alias("attributed"),
     )
     return attributed.groupBy("category").agg(

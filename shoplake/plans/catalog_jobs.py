@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import catalog
@@ -36,10 +35,9 @@ def observed_entries(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
 
 def stored_catalog(store: LayerStore) -> DataFrame:
     """The current catalog snapshot, or an empty one."""
-    try:
-        return store.read("catalog_entries", "catalog").select(*catalog.ENTRY_COLUMNS)
-    except (LookupError, AnalysisException):
+    if store.current("catalog", "catalog_entries") is None:
         return store.spark.createDataFrame([], catalog.ENTRY_SCHEMA)
+    return store.read("catalog_entries", "catalog").select(*catalog.ENTRY_COLUMNS)
 
 
 def export_path(store: LayerStore) -> str:
@@ -89,8 +87,8 @@ def catalog_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check-to-model and model-to-table links."""
-    return catalog.catalog_links(observed_entries(spark, tables_dir))
+    """Check-to-model and model-to-table links, known from the declarations alone."""
+    return catalog.catalog_links(catalog.declarations(spark))
 
 
 def export_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,8 +7,11 @@ lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import finance, lineage, marketing, operations, reports, staging
+from shoplake.plans.session import write_and_reread
+from shoplake.sources.declarations import MODEL_TAGS
 from shoplake.sources.tables import read_source
 
 
@@ -42,7 +45,7 @@ def stg_payments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _staged(spark, tables_dir, "stg_payments")
 
 
-def fct_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order facts: line, payment and revenue totals per order row."""
     return finance.fct_orders(
         _staged(spark, tables_dir, "stg_orders"),
@@ -51,37 +54,76 @@ def fct_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def fct_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily order counts, gross and net revenue and average order value."""
-    return finance.fct_daily_revenue(fct_orders_job(spark, tables_dir))
+    return finance.fct_daily_revenue(order_facts(spark, tables_dir))
 
 
-def dim_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with order history, lifetime spend and tier."""
     return marketing.dim_customers(
-        _staged(spark, tables_dir, "stg_customers"), fct_orders_job(spark, tables_dir)
+        _staged(spark, tables_dir, "stg_customers"), order_facts(spark, tables_dir)
     )
 
 
-def fct_customer_lifetime_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cohort lifetime value per signup month and country."""
-    return marketing.fct_customer_lifetime_value(dim_customers_job(spark, tables_dir))
+    return marketing.fct_customer_lifetime_value(customers(spark, tables_dir))
 
 
-def dim_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned catalog with margin tiers."""
     return operations.dim_products(_staged(spark, tables_dir, "stg_products"))
 
 
-def fct_product_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def product_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units, returns, gross and net sales and return rate per catalog row."""
     return operations.fct_product_performance(
-        dim_products_job(spark, tables_dir),
+        products(spark, tables_dir),
         _staged(spark, tables_dir, "stg_order_items"),
         _staged(spark, tables_dir, "stg_orders"),
     )
 
 
+def _stored(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Replace the mart table ``name`` as a whole and return it as stored."""
+    from shoplake.plans.pipeline import default_store
+
+    store = default_store(spark)
+    version = store.publish_table(mart, name, "marts", tags=MODEL_TAGS[name])
+    return store.read_version(name, "marts", version)
+
+
+def fct_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``order_facts``, written as the mart table ``fct_orders``."""
+    return _stored(spark, "fct_orders", order_facts(spark, tables_dir))
+
+
+def fct_daily_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``daily_revenue``, written as the mart table ``fct_daily_revenue``."""
+    return _stored(spark, "fct_daily_revenue", daily_revenue(spark, tables_dir))
+
+
+def dim_customers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``customers``, written as the mart table ``dim_customers``."""
+    return _stored(spark, "dim_customers", customers(spark, tables_dir))
+
+
+def fct_customer_lifetime_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``lifetime_value``, written as the mart table ``fct_customer_lifetime_value``."""
+    return _stored(spark, "fct_customer_lifetime_value", lifetime_value(spark, tables_dir))
+
+
+def dim_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``products``, written as the mart table ``dim_products``."""
+    return _stored(spark, "dim_products", products(spark, tables_dir))
+
+
+def fct_product_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``product_performance``, written as the mart table ``fct_product_performance``."""
+    return _stored(spark, "fct_product_performance", product_performance(spark, tables_dir))
+
+
 def order_item_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, units and gross per order id found on the lines."""
     return finance.order_item_totals(_staged(spark, tables_dir, "stg_order_items"))
@@ -94,7 +136,7 @@ def order_payment_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_order_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order history per customer id found on the orders."""
-    return marketing.customer_order_history(fct_orders_job(spark, tables_dir))
+    return marketing.customer_order_history(order_facts(spark, tables_dir))
 
 
 def items_with_order_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,12 +163,12 @@ def _raw(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 def customer_tier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer rows per value tier."""
-    return reports.customer_tier_counts(dim_customers_job(spark, tables_dir))
+    return reports.customer_tier_counts(customers(spark, tables_dir))
 
 
 def margin_tier_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog rows per margin tier."""
-    return reports.margin_tier_counts(dim_products_job(spark, tables_dir))
+    return reports.margin_tier_counts(products(spark, tables_dir))
 
 
 def unsold_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,30 +226,31 @@ def late_arrivals_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def payment_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders whose payments do not match their gross."""
-    return reports.payment_reconciliation(fct_orders_job(spark, tables_dir))
+    return reports.payment_reconciliation(order_facts(spark, tables_dir))
 
 
 def revenue_consistency_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue totals reconciled across the marts."""
-    facts = fct_orders_job(spark, tables_dir)
-    customers = marketing.dim_customers(_staged(spark, tables_dir, "stg_customers"), facts)
+    facts = write_and_reread(order_facts(spark, tables_dir), "order-facts")
+    buyers = write_and_reread(
+        marketing.dim_customers(_staged(spark, tables_dir, "stg_customers"), facts), "customers")
     return reports.revenue_consistency_report(
-        finance.fct_daily_revenue(facts), facts, customers,
-        marketing.fct_customer_lifetime_value(customers),
-        fct_product_performance_job(spark, tables_dir),
+        finance.fct_daily_revenue(facts), facts, buyers,
+        marketing.fct_customer_lifetime_value(buyers),
+        product_performance(spark, tables_dir),
     )
 
 
 def monthly_revenue_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and revenue per order month and buyer country."""
     return reports.monthly_revenue_by_country(
-        fct_orders_job(spark, tables_dir), _staged(spark, tables_dir, "stg_customers")
+        order_facts(spark, tables_dir), _staged(spark, tables_dir, "stg_customers")
     )
 
 
 def category_performance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product performance per category."""
-    return reports.category_performance(fct_product_performance_job(spark, tables_dir))
+    return reports.category_performance(product_performance(spark, tables_dir))
 
 
 def daily_payments_by_method_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,13 +275,13 @@ def top_customers_by_net_spend_job(spark: SparkSession, tables_dir: str) -> Data
 
 def customer_tier_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers and spend per country and tier."""
-    return reports.customer_tier_by_country(dim_customers_job(spark, tables_dir))
+    return reports.customer_tier_by_country(customers(spark, tables_dir))
 
 
 def refunds_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refunds attributed to product categories."""
     return reports.refunds_by_category(
-        fct_orders_job(spark, tables_dir),
+        order_facts(spark, tables_dir),
         _staged(spark, tables_dir, "stg_order_items"),
         _staged(spark, tables_dir, "stg_products"),
     )
@@ -353,7 +396,7 @@ def approx_order_value_quantiles_job(spark: SparkSession, tables_dir: str) -> Da
     """Estimated quantiles of fulfilled order gross per month."""
     from shoplake.operators import approx
 
-    return approx.approx_order_value_quantiles(fct_orders_job(spark, tables_dir))
+    return approx.approx_order_value_quantiles(order_facts(spark, tables_dir))
 
 
 def approx_top_products_by_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,12 +477,16 @@ def stream_source_freshness_job(spark: SparkSession, tables_dir: str) -> DataFra
 # Predictive marts.
 
 def return_risk_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train the return-risk model on settled orders and score every open order."""
+    """Train the return-risk model on settled orders and score every open order.
+
+    Each row also carries how well the model ranked settled orders it had not
+    seen: an area under ROC near 0.5 means the scores say little.
+    """
     from shoplake.operators import models
 
-    features = models.order_features(_raw(spark, tables_dir))
-    result = models.train_return_risk(features, holdout=0)
-    return models.score_open_orders(result.model, features)
+    features = write_and_reread(models.order_features(_raw(spark, tables_dir)), "return-risk-features")
+    result = models.train_return_risk(features)
+    return models.score_open_orders(result.model, features).withColumn("held_out_auc", F.lit(result.held_out_auc))
 
 
 def customer_spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -447,7 +494,8 @@ def customer_spend_forecast_job(spark: SparkSession, tables_dir: str) -> DataFra
     from shoplake.operators import models
 
     facts = models.current_order_facts(_raw(spark, tables_dir))
-    features = models.panel_features(models.monthly_panel(facts))
+    facts = write_and_reread(facts, "spend-facts")
+    features = write_and_reread(models.panel_features(models.monthly_panel(facts)), "spend-features")
     result = models.train_spend_forecast(features, holdout=0)
     return models.forecast_customers(result.model, features, facts)
 
@@ -456,4 +504,4 @@ def cohort_repeat_purchase_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Buyers of each first-order month who order again in later months."""
     from shoplake.operators import retention
 
-    return retention.cohort_repeat_purchase(fct_orders_job(spark, tables_dir))
+    return retention.cohort_repeat_purchase(order_facts(spark, tables_dir))

@@ -32,7 +32,7 @@ def _field(name, dtype, description=None, synthetic=False):
 # The five raw extracts, in load order, with their fixed schemas.
 RAW_SCHEMAS: dict[str, StructType] = {
     "raw_products": StructType([
-        _field("product_id", StringType(), "Primary key for products"),
+        _field("product_id", StringType(), "Identifies a product"),
         _field("product_name", StringType(), "Display name"),
         _field("category", StringType(), "Product category"),
         _field("price", MONEY, "List price"),
@@ -40,29 +40,29 @@ RAW_SCHEMAS: dict[str, StructType] = {
         _field("created_at", TimestampNTZType(), "When the product was listed (UTC)"),
     ]),
     "raw_customers": StructType([
-        _field("customer_id", StringType(), "Primary key for customers"),
-        _field("first_name", StringType(), "Customer first name", synthetic=True),
-        _field("last_name", StringType(), "Customer last name", synthetic=True),
-        _field("email", StringType(), "Customer email at a reserved example domain", synthetic=True),
+        _field("customer_id", StringType(), "Identifies an account"),
+        _field("first_name", StringType(), "Given name", synthetic=True),
+        _field("last_name", StringType(), "Family name", synthetic=True),
+        _field("email", StringType(), "Mailbox at a reserved example domain", synthetic=True),
         _field("country", StringType(), "ISO alpha-2 country code"),
         _field("signup_date", TimestampNTZType(), "Registration time (UTC)"),
     ]),
     "raw_orders": StructType([
-        _field("order_id", StringType(), "Primary key for orders"),
+        _field("order_id", StringType(), "Identifies an order"),
         _field("customer_id", StringType(), "Buyer"),
         _field("order_status", StringType(), "Order status"),
         _field("order_timestamp", TimestampNTZType(), "When the order was placed (UTC)"),
         _field("ingested_at", TimestampNTZType(), "When the row reached the export (UTC)"),
     ]),
     "raw_order_items": StructType([
-        _field("order_item_id", StringType(), "Primary key for order lines"),
+        _field("order_item_id", StringType(), "Identifies a line of an order"),
         _field("order_id", StringType(), "Order of the line"),
         _field("product_id", StringType(), "Product sold"),
         _field("quantity", LongType(), "Units"),
         _field("unit_price", MONEY, "Price charged per unit"),
     ]),
     "raw_payments": StructType([
-        _field("payment_id", StringType(), "Primary key for payments"),
+        _field("payment_id", StringType(), "Identifies a payment attempt"),
         _field("order_id", StringType(), "Order paid"),
         _field("payment_method", StringType(), "Payment method"),
         _field("amount", MONEY, "Amount"),
@@ -90,22 +90,22 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 TABLE_DESCRIPTIONS: dict[str, str] = {
-    "raw_customers": "Raw customer registration records",
-    "raw_products": "Raw product catalog data",
-    "raw_orders": "Raw transactional order headers",
-    "raw_order_items": "Raw line item details per order",
-    "raw_payments": "Raw payment transactions associated with orders",
-    "stg_customers": "Standardized customer records",
-    "stg_products": "Cleaned product catalog with margins",
-    "stg_orders": "Order transactions with status",
-    "stg_order_items": "Order line item details with calculated line total",
-    "stg_payments": "Payments processed for orders",
-    "fct_orders": "Order grain fact table enriched with line item totals and payment reconciliations",
-    "fct_daily_revenue": "Daily aggregated financial reporting table",
-    "dim_customers": "Customer 360 dimension table enriched with order history and tier segments",
-    "fct_customer_lifetime_value": "Cohort and geographical customer lifetime value reporting table",
-    "dim_products": "Product catalog dimension with calculated margin classification",
-    "fct_product_performance": "Product sales volume and return rate performance metrics",
+    "raw_customers": "Shop accounts as exported, one row per delivery; an account can arrive again with changes",
+    "raw_products": "Everything the shop has listed for sale, with list price and purchase cost",
+    "raw_orders": "Order headers in the order they reached the export, later status changes as further rows",
+    "raw_order_items": "What was bought: product, units and charged price for each line of an order",
+    "raw_payments": "Every attempt to pay or refund, whether it worked or not",
+    "stg_customers": "raw_customers with stray white space and letter case removed",
+    "stg_products": "raw_products plus what one unit earns, in money and in percent of the price",
+    "stg_orders": "raw_orders with a comparable status and the UTC day of the order",
+    "stg_order_items": "raw_order_items plus units times charged price",
+    "stg_payments": "raw_payments with comparable method and status and the UTC day of payment",
+    "fct_orders": "What each order contained, what was paid and paid back, and what it earned",
+    "fct_daily_revenue": "How many orders a day brought, how they ended and what they earned",
+    "dim_customers": "Who the buyers are, how much and how recently they bought, and their value tier",
+    "fct_customer_lifetime_value": "What the customers who joined in a month in a country have brought in since",
+    "dim_products": "The catalog with each product sorted into a margin tier",
+    "fct_product_performance": "How well each product sells and how often it comes back",
 }
 
 

@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplake.plans import jobs
-from shoplake.sources.generate import generate_shop
+from shoplake.sources.declarations import RAW_TABLES
 from shoplake.operators import finance, marketing, operations, staging
 
 
 @pytest.fixture(scope="module")
-def clean_marts(spark):
-    raw = generate_shop(spark, scale=0.3)
+def clean_marts(spark, sf0001):
+    raw = {t: spark.read.parquet(f"{sf0001}/{t.replace('raw_', 'clean_')}.parquet") for t in RAW_TABLES}
     stg = staging.stage_all(raw)
     facts = finance.fct_orders(stg["stg_orders"], stg["stg_order_items"], stg["stg_payments"])
     customers = marketing.dim_customers(stg["stg_customers"], facts)
