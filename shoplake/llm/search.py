@@ -133,8 +133,8 @@ def related_documents(documents: DataFrame, queries: DataFrame, k: int = 10, que
     """For each query the ``k`` documents with the highest BM25 score: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
     Both inputs have ``doc_id`` and ``text``.  A query asks for the
-    ``query_words`` words of its whole text that tell most, by count times
-    rarity, among words that another document has too; the query document
+    ``query_words`` words of its whole text that tell most, by rarity and
+    (levelling off, as in a score) by count, among words that another document has too; the query document
     itself is not a result.  Equal scores are ranked by id.  Queries without
     such a word have no result.  Ids should be unique: rows with one id share a
     place in the result.
@@ -146,7 +146,7 @@ def related_documents(documents: DataFrame, queries: DataFrame, k: int = 10, que
         "word", F.col("in.doc_ids").alias("query_id"), F.col("in.counts").alias("count"))
     rarity = F.log(1 + (F.lit(size) - F.col("in_documents") + 0.5) / (F.col("in_documents") + 0.5))
     telling = asked.join(held.where("in_documents > 1"), "word").select(
-        "query_id", F.struct((F.col("count") * rarity).alias("tells"), "word", rarity.alias("rarity")).alias("word"))
+        "query_id", F.struct((F.col("count") * (K1 + 1) / (F.col("count") + K1) * rarity).alias("tells"), "word", rarity.alias("rarity")).alias("word"))
     telling = telling.groupBy("query_id").agg(
         F.slice(F.sort_array(F.collect_list("word"), asc=False), 1, query_words).alias("words"))
     telling = durable(telling.select("query_id", F.explode("words").alias("w")).select(

@@ -37,10 +37,11 @@ def test_related_documents(spark, table):
     mean = sum(sum(c.values()) for c in texts.values()) / len(texts)
     rarity = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in held.items()}
     for query in range(0, 300, 20):
-        tells = sorted((c * rarity[w] for w, c in texts[query].items() if held[w] > 1), reverse=True)
+        tell = lambda w: texts[query][w] * 2.2 / (texts[query][w] + 1.2) * rarity[w]
+        tells = sorted((tell(w) for w in texts[query] if held[w] > 1), reverse=True)
         if len(tells) > 4 and math.isclose(tells[3], tells[4]):
             continue  # which of two equally telling words is taken is up to their hashes
-        asked = sorted((w for w in texts[query] if held[w] > 1), key=lambda w: -texts[query][w] * rarity[w])[:4]
+        asked = sorted((w for w in texts[query] if held[w] > 1), key=tell, reverse=True)[:4]
         score = lambda c: sum(rarity[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in asked if w in c)
         best = sorted((s for i, c in texts.items() if i != query and (s := score(c)) > 0), reverse=True)[:5]
         assert np.allclose([s for _, s in sorted(found.get(query, []))], best)
