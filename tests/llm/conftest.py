@@ -2,10 +2,8 @@
 
 import os
 import random
-import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
 
 # Executors' Python workers import the library from here.
 os.environ["PYTHONPATH"] = os.pathsep.join(
@@ -14,20 +12,6 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, key string, places string"
 
 
-@pytest.fixture(scope="session")
-def spark():
-    """The session of the other tests if there is one; else one with a scratch checkpoint folder."""
-    builder = SparkSession.getActiveSession()
-    if builder is None:
-        builder = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
-                   .config("spark.sql.shuffle.partitions", "4").config("spark.sql.session.timeZone", "UTC"))
-        if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-            builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="llm-checkpoints-"))
-        builder = builder.getOrCreate()
-    builder.sparkContext.setLogLevel("ERROR")
-    return builder
-
-
 @pytest.fixture()
 def table(spark):
     """Makes a documents table from ``(doc_id, text)`` or longer rows; the other columns clash with results' names."""
