@@ -44,7 +44,11 @@ class WordIds(dict):
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         match = PLAIN_WORD.fullmatch(text) if self.by_model else None
-        ids = array("I", self._plain(match) if match else self._whole(text)).tobytes()
+        if match and (match[2] or not match[1].islower()):
+            # The same letters in lower case, and the mark, were likely seen before.
+            ids = self[match[1].lower().encode()] + (self[match[2].encode()] if match[2] else b"")
+        else:
+            ids = array("I", self._plain(match) if match else self._whole(text)).tobytes()
         if len(word) <= 40:
             self[word] = ids
         return ids
