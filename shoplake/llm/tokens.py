@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
-SAMPLE = "Is it's  the Él-Niño über,\n\tWORDS. <a@b> 12,5 été. Ça"
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+ACCENTED = [chr(code) for code in range(0xC0, 0x100)]
+SAMPLE = "Is it's  the Él-Niño über,\n\tWORDS. <a@b> 12,5 été. Ça end?!** so_|"
 
 
 class WordIds(dict):
@@ -22,12 +23,15 @@ class WordIds(dict):
     one by one; for any other, ``encode`` gives each text whole to the library.
     """
 
-    LIMIT = 300_000
+    REMEMBERED = 250_000
 
     def __init__(self, tokenizer_file: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
+        self.earlier: dict[bytes, bytes] = {}
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = str.maketrans({letter: as_bytes.pre_tokenize_str(letter)[0][0] for letter in ACCENTED})
         self.by_word = self._whole(SAMPLE) == [i for word in SAMPLE.split() for i in self._whole(word)]
         plain = [m for m in map(PLAIN_WORD.fullmatch, SAMPLE.split()) if m]
         self.by_model = self.by_word and all(self._plain(m) == self._whole(m[0]) for m in plain)
@@ -36,19 +40,20 @@ class WordIds(dict):
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _plain(self, match: re.Match) -> list[int]:
-        """Letters and at most one mark need none of the library's general splitting."""
-        model = self.tokenizer.model
+        """Letters and marks after them need none of the library's general splitting."""
         return [token.id for piece in match.groups() if piece
-                for token in model.tokenize(self.byte_level.pre_tokenize_str(piece.lower())[0][0])]
+                for token in self.model.tokenize(piece.lower().translate(self.spelling))]
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8")
-        match = PLAIN_WORD.fullmatch(text) if self.by_model else None
-        if match and (match[2] or not match[1].islower()):
-            # The same letters in lower case, and the mark, were likely seen before.
-            ids = self[match[1].lower().encode()] + (self[match[2].encode()] if match[2] else b"")
-        else:
-            ids = array("I", self._plain(match) if match else self._whole(text)).tobytes()
+        ids = self.earlier.get(word)
+        if ids is None:
+            text = word.decode("utf-8")
+            match = PLAIN_WORD.fullmatch(text) if self.by_model else None
+            if match and (match[2] or not match[1].islower()):
+                # The same letters in lower case, and the marks, were likely seen before.
+                ids = self[match[1].lower().encode()] + (self[match[2].encode()] if match[2] else b"")
+            else:
+                ids = array("I", self._plain(match) if match else self._whole(text)).tobytes()
         if len(word) <= 40:
             self[word] = ids
         return ids
@@ -56,7 +61,9 @@ class WordIds(dict):
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
             return array("I", self._whole(text.decode("utf-8"))).tobytes()
-        if len(self) > self.LIMIT:
+        if len(self) > self.REMEMBERED:
+            # Words that turn up again are taken over from the earlier ones; the rest is forgotten.
+            self.earlier = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.split()))
 
