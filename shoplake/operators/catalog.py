@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.declarations import (
+    COLUMN_DESCRIPTIONS,
     MODEL_CHECKS,
     MODEL_PARENTS,
     MODEL_TAGS,
     RAW_SCHEMAS,
+    SYNTHETIC_COLUMNS,
     TABLE_DESCRIPTIONS,
 )
 from shoplake.sources.store import layer_database
@@ -28,7 +30,7 @@ DECLARATION_SCHEMA = (
 ENTRY_SCHEMA = (
     "entry_id string, kind string, name string, parent_id string, physical_table string, "
     "description string, tags array<string>, materialization string, "
-    "columns array<struct<name:string,data_type:string,ordinal:int,description:string>>, "
+    "columns array<struct<name:string,data_type:string,ordinal:int,description:string,is_synthetic:boolean>>, "
     "row_count bigint, size_bytes bigint, check_status string, check_failures bigint, "
     "freshness_status string"
 )
@@ -69,13 +71,15 @@ def declarations(spark: SparkSession, prefix: str = "ecommerce") -> DataFrame:
 
 
 def model_columns(spark: SparkSession, schemas: dict[str, object]) -> DataFrame:
-    """``(table_name, column_name, ordinal, data_type, description)`` from StructTypes."""
+    """Each column of the given StructTypes with its type, what it holds and whether its values are invented."""
     rows = [
-        (name, f.name, i + 1, f.dataType.simpleString(), (f.metadata or {}).get("description"))
+        (name, f.name, i + 1, f.dataType.simpleString(),
+         f.metadata.get("description") if name in RAW_SCHEMAS else COLUMN_DESCRIPTIONS.get(f.name),
+         f.name in SYNTHETIC_COLUMNS)
         for name, schema in schemas.items() for i, f in enumerate(schema.fields)
     ]
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, ordinal int, data_type string, description string")
+    return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int, data_type string, "
+                                       "description string, is_synthetic boolean")
 
 
 def catalog_entries(
@@ -86,10 +90,11 @@ def catalog_entries(
     cols = columns.groupBy("table_name").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("ordinal"), F.col("column_name").alias("name"), F.col("data_type"),
-            F.col("description")))).alias("_cols"))
+            F.col("description"), F.col("is_synthetic")))).alias("_cols"))
     cols = cols.select("table_name", F.transform("_cols", lambda s: F.struct(
         s["name"].alias("name"), s["data_type"].alias("data_type"),
-        s["ordinal"].alias("ordinal"), s["description"].alias("description"))).alias("columns"))
+        s["ordinal"].alias("ordinal"), s["description"].alias("description"),
+        s["is_synthetic"].alias("is_synthetic"))).alias("columns"))
     sizes = profile.groupBy("table_name").agg(
         F.max("row_count").alias("row_count"), F.max("size_bytes").alias("size_bytes"))
     fresh = freshness.select(F.col("source_name").alias("table_name"),

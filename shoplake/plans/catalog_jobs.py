@@ -10,26 +10,36 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.operators import catalog
 from shoplake.operators.quality import DEFAULT_AS_OF, profile_tables, run_checks, source_freshness
+from shoplake.operators.reports import union_all
 from shoplake.plans.pipeline import all_models, default_store
-from shoplake.sources.declarations import MODEL_CHECKS, RAW_TABLES
+from shoplake.sources.declarations import (
+    DEFAULT_PREFIX,
+    MART_MODELS,
+    MODEL_CHECKS,
+    MODEL_TAGS,
+    RAW_TABLES,
+    STAGING_MODELS,
+)
 from shoplake.sources.store import LayerStore
 from shoplake.sources.tables import read_source, read_table
 
 
-def observed_entries(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+def observed_entries(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF,
+                     shop: str = "raw", prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Catalog entries for the tables in ``tables_dir`` as they are now."""
-    models = all_models(spark, tables_dir)
-    raw_stored = {t: read_table(spark, tables_dir, t) for t in RAW_TABLES}
+    models = all_models(spark, tables_dir, shop=shop)
+    raw_stored = {t: read_table(spark, tables_dir, t, shop) for t in RAW_TABLES}
     columns = catalog.model_columns(spark, {n: df.schema for n, df in models.items()})
     return catalog.catalog_entries(
-        catalog.declarations(spark),
+        catalog.declarations(spark, prefix),
         columns,
         profile_tables(spark, raw_stored),
         run_checks(models, MODEL_CHECKS),
-        source_freshness({t: read_source(spark, tables_dir, t) for t in RAW_TABLES}, as_of=as_of),
+        source_freshness({t: read_source(spark, tables_dir, t, shop) for t in RAW_TABLES}, as_of=as_of),
     )
 
 
@@ -40,6 +50,28 @@ def stored_catalog(store: LayerStore) -> DataFrame:
     return store.read("catalog_entries", "catalog").select(*catalog.ENTRY_COLUMNS)
 
 
+def document_models(spark: SparkSession, tables_dir: str, store: LayerStore) -> DataFrame:
+    """One row per column of each staging view and mart, with its documentation and the model's rows.
+
+    Marts are stored with that documentation, which their catalog entries carry as well.
+    """
+    models: dict[str, DataFrame] = {}
+    for name in STAGING_MODELS + MART_MODELS:
+        built = all_models(spark, tables_dir, given=models)[name]
+        if name in MART_MODELS:
+            version = store.publish_table(built, name, "marts", tags=MODEL_TAGS[name])
+            built = store.read_version(name, "marts", version)
+        models[name] = built
+    counts = union_all([df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("model_name"), "row_count")
+                        for name, df in models.items()])
+    columns = catalog.model_columns(spark, {name: df.schema for name, df in models.items()})
+    documentation = columns.withColumnRenamed("table_name", "model_name").join(counts, "model_name").select(
+        "model_name", "column_name", "ordinal", "data_type", "row_count", "is_synthetic", "description")
+    version = store.publish_table(documentation, "model_documentation", "catalog")
+    sync_into_store(store, observed_entries(spark, tables_dir, prefix=store.prefix))
+    return store.read_version("model_documentation", "catalog", version)
+
+
 def export_path(store: LayerStore) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{store.table_dir('catalog', 'exports')}/{stamp}-{uuid.uuid4().hex[:8]}"
@@ -56,7 +88,7 @@ def sync_into_store(store: LayerStore, observed: DataFrame, aspects_only: bool =
 def publish_catalog(
     spark: SparkSession, tables_dir: str, store: LayerStore | None = None,
     as_of: dt.datetime | str = DEFAULT_AS_OF, path: str | None = None,
-    aspects_only: bool = False, validate_only: bool = False,
+    aspects_only: bool = False, validate_only: bool = False, shop: str = "raw",
 ) -> DataFrame:
     """Build entries and links, export them as JSON Lines, validate, and sync into the catalog.
 
@@ -64,7 +96,7 @@ def publish_catalog(
     status; with ``validate_only`` the sync step is ``not_run``.
     """
     store = store or default_store(spark)
-    entries = observed_entries(spark, tables_dir, as_of)
+    entries = observed_entries(spark, tables_dir, as_of, shop, store.prefix)
     store.publish_table(entries, "observed_entries", "catalog")
     entries = store.read("observed_entries", "catalog")
     links = catalog.catalog_links(entries)
@@ -102,6 +134,11 @@ def sync_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sync_into_store(default_store(spark), observed_entries(spark, tables_dir))
 
 
+def document_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documentation of every column of the staging views and marts, also stored with the marts."""
+    return document_models(spark, tables_dir, default_store(spark))
+
+
 def publish_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries, links, export and sync in one run."""
     return publish_catalog(spark, tables_dir)

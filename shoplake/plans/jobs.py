@@ -349,10 +349,10 @@ def refresh_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_refresh_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Finish a stopped refresh, reusing marts it already committed for the same inputs."""
+    """Finish the stopped refresh of every shop, reusing marts it already committed for the same inputs."""
     from shoplake.plans import pipeline
 
-    return pipeline.refresh_from_extracts(spark, tables_dir, resume=True)
+    return pipeline.resume_shops(spark, tables_dir)
 
 
 def source_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,10 +377,10 @@ def profile_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Freshness, refresh, profile and catalog export, stopping at the first failure."""
+    """Freshness, refresh, profile and catalog export per shop, each stopping at its first failure."""
     from shoplake.plans import pipeline
 
-    return pipeline.nightly_run(spark, tables_dir)
+    return pipeline.nightly_runs(spark, tables_dir)
 
 
 # Approximate dashboards.
@@ -505,3 +505,40 @@ def cohort_repeat_purchase_job(spark: SparkSession, tables_dir: str) -> DataFram
     from shoplake.operators import retention
 
     return retention.cohort_repeat_purchase(order_facts(spark, tables_dir))
+
+
+def product_pair_affinity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together on at least two orders."""
+    from shoplake.operators import affinity
+
+    return affinity.product_pair_affinity(
+        read_source(spark, tables_dir, "raw_orders"), read_source(spark, tables_dir, "raw_order_items"))
+
+
+def order_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status of every order, added to the history stored from earlier deliveries to this folder."""
+    from shoplake.operators import history
+    from shoplake.plans.pipeline import default_store
+    from shoplake.sources.tables import table_path
+    from shoplake.streaming.common import stream_layer
+
+    store, name = default_store(spark), "order_status_history"
+    layer = stream_layer("history", [table_path(tables_dir, "raw_orders")])
+    changes = history.status_changes(read_source(spark, tables_dir, "raw_orders"))
+    if store.current(layer, name) is not None:
+        stored = store.read(name, layer).withColumnRenamed("valid_from", "ingested_at")
+        changes = stored.select(changes.columns).unionByName(changes)
+    version = store.publish_table(history.order_status_history(changes), name, layer)
+    return store.read_version(name, layer, version)
+
+
+def month_end_restatements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and net revenue of each month when it ended and now."""
+    from shoplake.functions import clean_lower
+    from shoplake.operators import history
+
+    orders = read_source(spark, tables_dir, "raw_orders")
+    payments = read_source(spark, tables_dir, "raw_payments")
+    return history.month_end_restatements(
+        orders.withColumn("order_status", clean_lower("order_status")), _staged(spark, tables_dir, "stg_order_items"),
+        payments.withColumn("payment_status", clean_lower("payment_status")).withColumnRenamed("amount", "payment_amount"))

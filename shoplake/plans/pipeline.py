@@ -7,6 +7,7 @@ results, profiles and freshness never overwrite one another.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from shoplake.operators.reports import union_all
 from shoplake.plans.refresh import EXTRACTS, refresh_models, register_raw_tables
 from shoplake.plans.session import warehouse_dir
 from shoplake.sources.declarations import (
+    DEFAULT_PREFIX,
     MODEL_CHECKS,
     RAW_SCHEMAS,
     RAW_TABLES,
@@ -149,14 +151,14 @@ def build_staging_views(store: LayerStore, source_layer: str = "raw") -> DataFra
 
 
 def all_models(spark: SparkSession, tables_dir: str,
-               given: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+               given: dict[str, DataFrame] | None = None, shop: str = "raw") -> dict[str, DataFrame]:
     """Raw tables, staging models and marts as lazy DataFrames, keyed by name.
 
     Models in ``given`` (for example persisted ones) are used instead of
     being derived again, and the marts downstream of them build on them.
     """
     given = given or {}
-    raw = {t: read_source(spark, tables_dir, t) for t in RAW_TABLES}
+    raw = {t: read_source(spark, tables_dir, t, shop) for t in RAW_TABLES}
     stg = {**staging.stage_all(raw), **{k: v for k, v in given.items() if k.startswith("stg_")}}
     facts = given.get("fct_orders") or finance.fct_orders(
         stg["stg_orders"], stg["stg_order_items"], stg["stg_payments"])
@@ -200,9 +202,9 @@ def run_quality_checks(spark: SparkSession, tables_dir: str, store: LayerStore |
 
 
 def freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF,
-              store: LayerStore | None = None) -> DataFrame:
+              store: LayerStore | None = None, shop: str = "raw") -> DataFrame:
     """Source freshness at ``as_of``; stored as ``source_freshness`` when a store is given."""
-    tables = {t: read_source(spark, tables_dir, t) for t in RAW_TABLES}
+    tables = {t: read_source(spark, tables_dir, t, shop) for t in RAW_TABLES}
     result = source_freshness(tables, as_of=as_of)
     if store is None:
         return result
@@ -210,9 +212,10 @@ def freshness(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = D
     return store.read_version("source_freshness", "audit", version)
 
 
-def profile(spark: SparkSession, tables_dir: str, store: LayerStore | None = None) -> DataFrame:
+def profile(spark: SparkSession, tables_dir: str, store: LayerStore | None = None,
+            shop: str = "raw") -> DataFrame:
     """Profile of the five raw tables; stored as ``table_profile`` when a store is given."""
-    tables = {t: read_table(spark, tables_dir, t) for t in RAW_TABLES}
+    tables = {t: read_table(spark, tables_dir, t, shop) for t in RAW_TABLES}
     result = profile_tables(spark, tables)
     if store is None:
         return result
@@ -224,7 +227,8 @@ NIGHTLY_SCHEMA = "stage_name string, stage_order int, status string"
 
 
 def nightly_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF,
-                store: LayerStore | None = None, catalog_path: str | None = None) -> DataFrame:
+                store: LayerStore | None = None, catalog_path: str | None = None,
+                shop: str = "raw") -> DataFrame:
     """Freshness, refresh with checks, profiling and catalog export; stops at the first failure."""
     from shoplake.plans.catalog_jobs import publish_catalog
 
@@ -233,21 +237,21 @@ def nightly_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
     status: dict[str, str] = {}
 
     def run_freshness() -> bool:
-        fresh = freshness(spark, tables_dir, as_of, store)
+        fresh = freshness(spark, tables_dir, as_of, store, shop)
         return fresh.where(F.col("status") == "error").isEmpty()
 
     def run_refresh() -> bool:
-        register_raw_tables(store, tables_dir)
+        register_raw_tables(store, tables_dir, shop=shop)
         results = refresh_models(store, resume=False, source_layer=EXTRACTS)
         bad = results.where(F.col("status").isin("fail", "skipped"))
         return bad.isEmpty()
 
     def run_profile() -> bool:
-        profile(spark, tables_dir, store)
+        profile(spark, tables_dir, store, shop)
         return True
 
     def run_export() -> bool:
-        summary = publish_catalog(spark, tables_dir, store, as_of=as_of, path=catalog_path)
+        summary = publish_catalog(spark, tables_dir, store, as_of=as_of, path=catalog_path, shop=shop)
         return summary.where(F.col("status") != "ok").isEmpty()
 
     runners = {"freshness": run_freshness, "refresh": run_refresh, "profile": run_profile,
@@ -266,13 +270,37 @@ def nightly_run(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str =
 
 
 def refresh_from_extracts(spark: SparkSession, tables_dir: str, resume: bool,
-                          store: LayerStore | None = None) -> DataFrame:
+                          store: LayerStore | None = None, shop: str = "raw") -> DataFrame:
     """Refresh all models from the extracts in ``tables_dir``; loaded raw tables stay as they are."""
     store = store or default_store(spark)
-    register_raw_tables(store, tables_dir)
+    register_raw_tables(store, tables_dir, shop=shop)
     return refresh_models(store, resume=resume, source_layer=EXTRACTS)
 
 
+# Shops whose extracts lie in one folder, each with layers of its own.
+SHOPS = ("raw", "clean")
+
+
+def shop_store(spark: SparkSession, shop: str) -> LayerStore:
+    """The store of one shop; the layers of the first have no shop in their names."""
+    root = default_store(spark).root
+    return LayerStore(spark, root) if shop == SHOPS[0] else LayerStore(spark, root, f"{DEFAULT_PREFIX}_{shop}")
+
+
+def _per_shop(run: Callable[[str, LayerStore], DataFrame], spark: SparkSession) -> DataFrame:
+    return union_all([run(shop, shop_store(spark, shop)).select(F.lit(shop).alias("shop"), "*") for shop in SHOPS])
+
+
+def resume_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finish the refresh of every shop; a failure in one skips nothing in another."""
+    return _per_shop(lambda shop, store: refresh_from_extracts(spark, tables_dir, True, store, shop), spark)
+
+
+def nightly_runs(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
+    """The nightly run of every shop; a stage that fails stops only its own shop."""
+    return _per_shop(lambda shop, store: nightly_run(spark, tables_dir, as_of, store, shop=shop), spark)
+
+
 def staging_views_from_extracts(spark: SparkSession, tables_dir: str,
                                 store: LayerStore | None = None) -> DataFrame:
     """Publish the staging views over the extracts in ``tables_dir``."""

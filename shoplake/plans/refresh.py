@@ -158,9 +158,9 @@ def refresh_models(
     return store.read_version("refresh_results", "audit", version)
 
 
-def register_raw_tables(store: LayerStore, tables_dir: str, layer: str = EXTRACTS) -> None:
+def register_raw_tables(store: LayerStore, tables_dir: str, layer: str = EXTRACTS, shop: str = "raw") -> None:
     """Expose the raw extracts in ``tables_dir`` as a layer (no copy), apart from the loaded raw tables."""
     from shoplake.sources.tables import table_path
 
     for t in RAW_TABLES:
-        store.register_external(layer, t, table_path(tables_dir, t))
+        store.register_external(layer, t, table_path(tables_dir, t, shop))

@@ -108,6 +108,47 @@ TABLE_DESCRIPTIONS: dict[str, str] = {
     "fct_product_performance": "How well each product sells and how often it comes back",
 }
 
+# What the columns of staging views and marts hold; a name means the same in each of them.
+COLUMN_DESCRIPTIONS: dict[str, str] = {
+    "customer_id": "Account that registered or bought",
+    "first_name": "Given name, invented",
+    "last_name": "Family name, invented",
+    "email": "Mailbox in lower case, invented",
+    "country": "Country code in upper case",
+    "signup_date": "When the account was registered (UTC)",
+    "product_id": "Product in the catalog",
+    "product_name": "Name shown to buyers",
+    "category": "Shelf the product belongs to",
+    "price": "List price of one unit",
+    "cost": "What one unit costs the shop",
+    "gross_margin_per_unit": "List price less cost",
+    "margin_percentage": "Margin in percent of the list price",
+    "margin_tier": "High, medium or standard margin",
+    "created_at": "When the product was listed (UTC)",
+    "order_id": "Order of a buyer",
+    "order_status": "How the order stands, in lower case",
+    "order_timestamp": "When the order was placed (UTC)",
+    "order_date": "UTC day on which the order was placed",
+    "order_item_id": "Line of an order",
+    "quantity": "Units on the line",
+    "unit_price": "Price charged for one unit",
+    "line_total": "Units times charged price",
+    "payment_id": "Attempt to pay or refund",
+    "payment_method": "Means of payment, in lower case",
+    "payment_status": "How the attempt ended, in lower case",
+    "payment_amount": "Money moved by the attempt",
+    "payment_timestamp": "When the attempt was made (UTC)",
+    "payment_date": "UTC day of the attempt",
+    "net_order_revenue": "Gross less refunds of a fulfilled order, else 0",
+    "is_paid": "Whether any payment succeeded",
+    "average_order_value": "Net revenue per fulfilled order of the day",
+    "customer_tier": "Value tier by lifetime net spend",
+    "signup_cohort_month": "Month in which the customers registered",
+    "return_rate_percentage": "Units returned in percent of units ordered",
+}
+
+SYNTHETIC_COLUMNS = ("first_name", "last_name", "email")
+
 
 @dataclass(frozen=True)
 class FreshnessRule:

@@ -21,7 +21,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.sources.declarations import DEFAULT_PREFIX
+from shoplake.sources.declarations import (
+    COLUMN_DESCRIPTIONS,
+    DEFAULT_PREFIX,
+    MART_MODELS,
+    SYNTHETIC_COLUMNS,
+    TABLE_DESCRIPTIONS,
+)
 
 COMMIT_SCHEMA = "version string, run_key string, committed_at string"
 
@@ -47,6 +53,17 @@ def read_if_written(spark: SparkSession, schema: str, path: str) -> DataFrame |
         return None
 
 
+def documented(mart: DataFrame) -> DataFrame:
+    """``mart`` with a comment on each described column and a flag on synthetic ones, stored along with it."""
+    return mart.select(*[
+        F.col(c).alias(c, metadata={"comment": COLUMN_DESCRIPTIONS[c], "is_synthetic": c in SYNTHETIC_COLUMNS})
+        if c in COLUMN_DESCRIPTIONS else F.col(c) for c in mart.columns])
+
+
+def _layout(df: DataFrame) -> list[tuple]:
+    return [(f.name, f.dataType, f.metadata.get("comment")) for f in df.schema.fields]
+
+
 class LayerStore:
     """Publishes and reads versioned tables and views under one root folder."""
 
@@ -73,7 +90,7 @@ class LayerStore:
     def _register(self, db: str, name: str, location: str) -> None:
         qualified = f"`{db}`.`{name}`"
         exists = self.spark.catalog.tableExists(f"{db}.{name}")
-        if exists and self.spark.table(qualified).dtypes != self.spark.read.parquet(location).dtypes:
+        if exists and _layout(self.spark.table(qualified)) != _layout(self.spark.read.parquet(location)):
             self.spark.sql(f"DROP TABLE {qualified}")  # drops the entry; the files stay
             exists = False
         if exists:
@@ -109,8 +126,11 @@ class LayerStore:
         """Write ``df`` as a new version and make it current; returns the version id.
 
         Writing to a fresh folder means a failed or stopped write never
-        touches the version readers see.
+        touches the version readers see.  Marts are stored with their documentation.
         """
+        is_mart = layer == "marts" and name in MART_MODELS
+        if is_mart:
+            df = documented(df)
         db = self.ensure_layer(layer)
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
         path = self.version_path(layer, name, version)
@@ -122,6 +142,8 @@ class LayerStore:
         record = self.spark.createDataFrame([(version, run_key, committed_at)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, name)}/_commits")
         self._register(db, name, path)
+        if is_mart:
+            self.spark.sql(f"COMMENT ON TABLE `{db}`.`{name}` IS '{_quote(TABLE_DESCRIPTIONS[name])}'")
         if tags:
             self.spark.sql(
                 f"ALTER TABLE `{db}`.`{name}` SET TBLPROPERTIES ('tags' = '{','.join(tags)}')"

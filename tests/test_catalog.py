@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import catalog
 from shoplake.plans import catalog_jobs
 from shoplake.sources.store import LayerStore
+from shoplake.sources.declarations import MODEL_CHECKS
 from tests.shop import write_shop
 
 
@@ -58,3 +59,18 @@ def test_publish_catalog_validate_only_skips_sync(spark, scratch):
         spark, extracts, store, as_of="2024-03-03 00:00:00").collect()}
     assert steps["sync"] == "ok"
     assert store.read("catalog_entries", "catalog").count() == 51
+
+
+def test_documentation_reaches_tables_and_entries(spark, scratch):
+    from shoplake.plans import catalog_jobs
+    from shoplake.plans.pipeline import default_store
+
+    rows = {(r.model_name, r.column_name): r for r in catalog_jobs.document_models_job(spark, write_shop(spark)).collect()}
+    assert {k for k, r in rows.items() if r.is_synthetic} == {
+        (m, c) for m in ("stg_customers", "dim_customers") for c in ("first_name", "last_name", "email")}
+    assert all(rows[c.table, c.column].description for c in MODEL_CHECKS if not c.table.startswith("raw_"))
+    stored = {c.name: c.description for c in spark.catalog.listColumns("ecommerce_marts.dim_customers")}
+    assert stored["email"] == rows["dim_customers", "email"].description
+    assert spark.catalog.getTable("ecommerce_marts.dim_customers").description
+    entry = catalog_jobs.stored_catalog(default_store(spark)).where("name = 'dim_customers'").first()
+    assert [c.name for c in entry.columns if c.is_synthetic] == ["first_name", "last_name", "email"]

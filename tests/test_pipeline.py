@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shoplake.plans import pipeline
 from shoplake.plans.refresh import EXTRACTS, refresh_models, register_raw_tables
 from shoplake.sources.store import LayerStore
-from tests.shop import ROWS, write_shop
+from tests.shop import ROWS, shop_frames, write_shop
 
 
 def results(df):
@@ -251,3 +251,15 @@ def test_a_new_column_reaches_the_catalog(spark, scratch):
     store.publish_table(spark.range(3), "numbers", "audit")
     store.publish_table(spark.range(3).selectExpr("id", "id * 2 AS twice"), "numbers", "audit")
     assert spark.table("ecommerce_audit.numbers").columns == ["id", "twice"]
+
+
+def test_a_failing_shop_leaves_the_other_alone(spark, scratch):
+    """Both shops are made up for the test; the first delivers an order twice."""
+    folder = write_shop(spark)
+    for table, frame in shop_frames(spark).items():
+        frame.write.parquet(f"{folder}/clean{table.removeprefix('raw')}.parquet")
+    spark.read.parquet(f"{folder}/raw_orders.parquet").limit(1).write.mode("append").parquet(f"{folder}/raw_orders.parquet")
+    done = {(r.shop, r.node_name): r.status for r in pipeline.resume_shops(spark, folder).collect()}
+    assert len(done) == 2 * 46
+    assert done["raw", "fct_orders"] == "skipped" and done["raw", "dim_products"] == "success"
+    assert {status for (shop, _), status in done.items() if shop == "clean"} == {"success", "pass"}
