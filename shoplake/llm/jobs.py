@@ -75,7 +75,7 @@ def repeats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten documents most related to every twentieth one, by BM25 over its most telling words."""
+    """The ten documents most related to every twentieth one, by BM25 over its whole text."""
     documents = read(spark, tables_dir, "documents").select("doc_id", "text")
     return search.related_documents(documents, documents.where("doc_id % 20 = 0"))
 

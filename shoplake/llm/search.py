@@ -1,22 +1,21 @@
 """Exact search for the most related documents, by BM25 with dynamic pruning.
 
 Each task indexes the documents it reads as one shard: for every word, the
-documents that hold it in order, in blocks.  Word counts over all shards make
-scores comparable.  A query visits every shard that has one of its words, and
-finds that shard's best documents by block-max WAND: a document is scored only
-if the best scores possible in the current blocks could still beat the worst
-result so far.  The best of all shards' best are the exact result.
+documents that hold it in order.  A query asks for every word of its text, in
+every shard, and word counts over all shards make scores comparable.  The
+shard's best documents are found by block-max WAND, applied to all documents at
+once: after the rarer words, common words are looked up only for documents
+whose score could still get in with the best that these words give in the
+document's block.  The best of all shards' best are the exact result.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from heapq import heappush, heapreplace
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,163 +24,217 @@ from shoplake.llm.words import utf8, word_hashes
 
 K1, B = 1.2, 0.75
 BLOCK = 64
-WORDS_PER_SHARD = 3_000_000
-QUERY_WORDS = 16
-SHARD = "shard long, word long, doc_ids array<long>, counts array<int>, lengths array<int>"
+WORDS_PER_SHARD = 8_000_000
+QUERY_WORDS_AT_ONCE = 5_000_000
+SHARD = {"doc_ids": np.int64, "lengths": np.int32, "words": np.int64, "held": np.int32, "docs": np.int32, "counts": np.int32}
 
 
 def index_shards(documents: DataFrame) -> DataFrame:
-    """Posting lists per shard: for each word (as a 64-bit hash) its documents, counts and their lengths in words.
+    """One row per shard, each column an array as bytes.
 
+    ``doc_ids`` and ``lengths`` (in words) are of its documents.  ``words`` are
+    64-bit hashes in order, ``held`` says how many documents have each, and
+    ``docs`` and ``counts`` list these documents by place, word after word.
     ASCII letters are lower-cased.  Texts without words and rows without an id
     are not in the index.
     """
 
-    def shard(number: int, ids: list[int], texts: list[list[bytes]]) -> pa.RecordBatch:
+    def shard(ids: list[int], texts: list[np.ndarray]) -> pa.RecordBatch:
         rank = np.argsort(np.array(ids), kind="stable")
         ids, texts = np.array(ids)[rank], [texts[i] for i in rank.tolist()]
-        lengths = np.array([len(words) for words in texts], np.int32)
-        words = word_hashes([word for own in texts for word in own]).view(np.int64)
-        owner = np.repeat(np.arange(len(ids)), lengths)
+        lengths = np.array([len(words) for words in texts])
+        words, owner = np.concatenate(texts), np.repeat(np.arange(len(ids)), lengths)
         order = np.argsort(words, kind="stable")
         words, owner = words[order], owner[order]
         new_word = np.concatenate([[True], words[1:] != words[:-1]])
         posting = np.flatnonzero(new_word | np.concatenate([[True], owner[1:] != owner[:-1]]))
-        counts = np.diff(np.append(posting, len(words))).astype(np.int32)
-        starts = np.append(np.flatnonzero(new_word[posting]), len(posting)).astype(np.int32)
-        found = words[np.flatnonzero(new_word)]
-        lists = [pa.ListArray.from_arrays(starts, column) for column in (ids[owner[posting]], counts, lengths[owner[posting]])]
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number)), pa.array(found), *lists],
-                                          [field.split()[0] for field in SHARD.split(", ")])
+        held = np.diff(np.append(np.flatnonzero(new_word[posting]), len(posting)))
+        columns = (ids, lengths, words[new_word], held, owner[posting], np.diff(np.append(posting, len(words))))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([column.astype(kind).tobytes()], pa.binary()) for column, kind in zip(columns, SHARD.values())], list(SHARD))
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
+        ids, texts, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
                 if words := text.lower().split():
                     ids.append(doc_id)
-                    texts.append(words)
+                    texts.append(word_hashes(words).view(np.int64))
                     size += len(words)
                 if size >= WORDS_PER_SHARD:
-                    yield shard(number, ids, texts)
-                    number, ids, texts, size = number + 1, [], [], 0
+                    yield shard(ids, texts)
+                    ids, texts, size = [], [], 0
         if ids:
-            yield shard(number, ids, texts)
+            yield shard(ids, texts)
 
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(tasks, SHARD)
+    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
+        tasks, ", ".join(f"{name} binary" for name in SHARD))
+
+
+def shards_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield {name: np.frombuffer(batch[name][row].as_buffer(), SHARD[name]) for name in batch.schema.names}
 
 
 class Postings:
-    """The documents of one word in a shard, with the part of their score that depends on them."""
+    """Documents by place in a shard, with the part of their score for a word that depends on them."""
 
     def __init__(self, docs: np.ndarray, counts: np.ndarray, lengths: np.ndarray, mean_length: float):
-        scores = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
-        self.docs, self.scores = docs.tolist(), scores.tolist()
-        self.block_best = np.maximum.reduceat(scores, np.arange(0, len(scores), BLOCK)).tolist()
-        self.best = max(self.block_best)
+        self.docs, self.scores = docs, counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
+        self.size = int(docs.max()) + 1
+
+    def part(self, start: int, end: int) -> Postings:
+        """The postings of one word out of those of all words."""
+        part = Postings.__new__(Postings)
+        part.docs, part.scores = self.docs[start:end], self.scores[start:end]
+        part.size = int(part.docs[-1]) + 1
+        return part
+
+    @cached_property
+    def common(self) -> bool:
+        return 8 * len(self.docs) > self.size
+
+    @cached_property
+    def by_place(self) -> np.ndarray:
+        """The score of every document, in whole blocks, and 0 at the end."""
+        scores = np.zeros(-(-self.size // BLOCK) * BLOCK + 1)
+        scores[self.docs] = self.scores
+        return scores
+
+    @cached_property
+    def block_best(self) -> np.ndarray:
+        return self.by_place[:-1].reshape(-1, BLOCK).max(axis=1)
 
 
 def best_in_shard(words: list[tuple[float, Postings]], k: int) -> list[tuple[float, int]]:
-    """The ``k`` highest ``(score, -document)`` over weighted posting lists; of equal scores the lower document wins."""
-    best: list[tuple[float, int]] = []
+    """The ``k`` highest ``(score, -document)`` over weighted posting lists; of equal scores the lower document wins.
+
+    Common words should come last: those that do are looked up for few documents.
+    """
+    if not words:
+        return []
+    first_common = len(words)
+    while first_common and words[first_common - 1][1].common:
+        first_common -= 1
+    rare, common = words[:first_common], words[first_common:]
+    size = max([postings.size for _, postings in words])
+    scores = np.zeros(size)
+    if rare:
+        weights = np.repeat([weight for weight, _ in rare], [len(postings.docs) for _, postings in rare])
+        scores = np.bincount(np.concatenate([postings.docs for _, postings in rare]),
+                             np.concatenate([postings.scores for _, postings in rare]) * weights, size)
+
+    def whole(docs: np.ndarray) -> np.ndarray:
+        total = scores[docs]
+        for weight, postings in common:
+            total += weight * postings.by_place.take(docs, mode="clip")
+        return total
+
+    to_come = np.zeros(-(-size // BLOCK))
+    for weight, postings in common:
+        to_come[: len(postings.block_best)] += weight * postings.block_best
+    bounds = scores + np.repeat(to_come, BLOCK)[:size]
     worst = 0.0
-    at = [0] * len(words)
-    docs = [postings.docs for _, postings in words]
-    open_lists = list(range(len(words)))
-    slack = 1e-9  # bounds and scores are summed in different orders
-    while True:
-        open_lists = [i for i in open_lists if at[i] < len(docs[i])]
-        open_lists.sort(key=lambda i: docs[i][at[i]])
-        bound, pivot = 0.0, None
-        for place, i in enumerate(open_lists):
-            bound += words[i][0] * words[i][1].best
-            if bound + slack > worst:
-                pivot = place
-                break
-        if pivot is None:
-            return sorted(best, reverse=True)
-        target = docs[open_lists[pivot]][at[open_lists[pivot]]]
-        ahead = [i for i in open_lists if docs[i][at[i]] <= target]
-        bound, block_end = 0.0, None
-        for i in ahead:
-            at[i] = bisect_left(docs[i], target, at[i])
-            if at[i] < len(docs[i]):
-                block = at[i] // BLOCK
-                bound += words[i][0] * words[i][1].block_best[block]
-                end = docs[i][min((block + 1) * BLOCK, len(docs[i])) - 1]
-                block_end = end if block_end is None else min(block_end, end)
-        if bound + slack > worst:
-            score = 0.0
-            for i in sorted(ahead):
-                if at[i] < len(docs[i]) and docs[i][at[i]] == target:
-                    score += words[i][0] * words[i][1].scores[at[i]]
-                    at[i] += 1
-            if len(best) < k:
-                heappush(best, (score, -target))
-            elif (score, -target) > best[0]:
-                heapreplace(best, (score, -target))
-            worst = best[0][0] if len(best) == k else 0.0
-        else:
-            # Nothing up to the end of the nearest block, or the next list's document, can get in.
-            others = [docs[i][at[i]] for i in open_lists if i not in ahead and at[i] < len(docs[i])]
-            beyond = min([block_end + 1, *others])
-            for i in ahead:
-                at[i] = bisect_left(docs[i], beyond, at[i])
-
-
-def related_documents(documents: DataFrame, queries: DataFrame, k: int = 10, query_words: int = QUERY_WORDS) -> DataFrame:
+    if size > k:
+        worst = whole(np.argpartition(bounds, size - k)[size - k :]).min()
+    docs = np.flatnonzero(bounds >= worst - 1e-9)  # bounds and scores are summed in different orders
+    found = whole(docs)
+    docs, found = docs[held := (found >= worst) & (found > 0)], found[held]
+    best = np.lexsort((docs, -found))[:k]
+    return list(zip(found[best].tolist(), (-docs[best]).tolist()))
+
+
+def related_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """For each query the ``k`` documents with the highest BM25 score: ``query_id``, ``rank``, ``doc_id``, ``score``.
 
-    Both inputs have ``doc_id`` and ``text``.  A query asks for the
-    ``query_words`` words of its whole text that tell most, by rarity and
-    (levelling off, as in a score) by count, among words that another document has too; the query document
-    itself is not a result.  Equal scores are ranked by id.  Queries without
-    such a word have no result.  Ids should be unique: rows with one id share a
-    place in the result.
+    Both inputs have ``doc_id`` and ``text``.  A query asks for all distinct
+    words of its text; the query document itself is not a result.  Equal scores
+    are ranked by id.  Queries that share no word with another document have no
+    result.  Ids should be unique: queries with one id are taken as one, and
+    documents with one id are results of their own.
+
+    Queries go to the tasks in parts of about ``QUERY_WORDS_AT_ONCE`` words,
+    and each part visits the whole index.
     """
     index = durable(index_shards(documents), "search-index")
-    size = documents.where("doc_id is not null").agg(F.count(F.lit(1)).alias("documents")).first()["documents"]
-    held = index.groupBy("word").agg(F.sum(F.size("doc_ids")).alias("in_documents"))
-    asked = index_shards(queries).select("word", F.explode(F.arrays_zip("doc_ids", "counts")).alias("in")).select(
-        "word", F.col("in.doc_ids").alias("query_id"), F.col("in.counts").alias("count"))
-    rarity = F.log(1 + (F.lit(size) - F.col("in_documents") + 0.5) / (F.col("in_documents") + 0.5))
-    telling = asked.join(held.where("in_documents > 1"), "word").select(
-        "query_id", F.struct((F.col("count") * (K1 + 1) / (F.col("count") + K1) * rarity).alias("tells"), "word", rarity.alias("rarity")).alias("word"))
-    telling = telling.groupBy("query_id").agg(
-        F.slice(F.sort_array(F.collect_list("word"), asc=False), 1, query_words).alias("words"))
-    telling = durable(telling.select("query_id", F.explode("words").alias("w")).select(
-        "query_id", "w.word", "w.rarity"), "telling-words")
-    wanted = durable(index.join(telling.select("word").distinct(), "word", "left_semi"), "wanted-postings")
-    mean_length = index.select(F.explode(F.arrays_zip("counts"))).agg(F.sum("col.counts")).first()[0] or 0
-    mean_length = max(mean_length / max(size, 1), 1e-9)
-
-    visits = wanted.select("shard", "word").join(telling, "word").groupBy("shard", "query_id").agg(
-        F.sort_array(F.collect_list(F.struct("word", "rarity"))).alias("asked"))
-    nothing = {"word": "long", "doc_ids": "array<long>", "counts": "array<int>", "lengths": "array<int>"}
-    rows = wanted.withColumns({"query_id": F.lit(None).cast("long"),
-                               "asked": F.lit(None).cast("array<struct<word:long,rarity:double>>")}).unionByName(
-        visits.withColumns({name: F.lit(None).cast(kind) for name, kind in nothing.items()}))
+    size = documents.where("doc_id is not null").count()
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards_in(batches):
+            yield pa.RecordBatch.from_pydict({"words": [int(shard["lengths"].sum())]})
+
+    mean_length = (index.select("lengths").mapInArrow(total, "words long").agg(F.sum("words")).first()[0] or 0) / max(size, 1)
+    asked = durable(distinct_words(queries), "queries")
+    parts = 1 + (asked.agg(F.sum(F.octet_length("words"))).first()[0] or 0) // (8 * QUERY_WORDS_AT_ONCE)
+    found = [durable(visit(index, asked.where(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part), size, mean_length, k),
+                     "search-results") for part in range(parts)]
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+    return reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(by_score)).where(
+        F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+
+
+def distinct_words(queries: DataFrame) -> DataFrame:
+    """``query_id`` and ``words``, the hashes of a text's distinct words as bytes."""
+
+    @F.arrow_udf("binary")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array([np.unique(word_hashes(text.lower().split())).tobytes() for text in utf8(texts)], pa.binary())
+
+    return queries.where("doc_id is not null").select(F.col("doc_id").alias("query_id"), words("text").alias("words"))
+
+
+def visit(index: DataFrame, asked: DataFrame, size: int, mean_length: float, k: int) -> DataFrame:
+    """The best documents of every shard for each query: ``query_id``, ``doc_id``, ``score``."""
+    rows = asked.toArrow()
+    texts = [np.frombuffer(text, np.int64) for text in rows["words"].to_pylist()]
+    query_ids, query = np.unique(rows["query_id"].to_numpy(), return_inverse=True)
+    words, number = np.unique(np.concatenate([*texts, np.empty(0, np.int64)]), return_inverse=True)
+    query = np.repeat(query, [len(text) for text in texts])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(words), np.int64)
+        for shard in shards_in(batches):
+            at = np.minimum(np.searchsorted(words, shard["words"]), len(words) - 1)
+            known = words[at] == shard["words"]
+            held[at[known]] += shard["held"][known]
+        at = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(held[at])], ["number", "held"])
+
+    held = np.zeros(len(words), np.int64)
+    if len(words):
+        counts = index.select("words", "held").mapInArrow(count, "number long, held long").groupBy("number").agg(
+            F.sum("held").alias("held")).toArrow()
+        held[counts["number"].to_numpy()] = counts["held"].to_numpy()
+    # Words are numbered anew, rarest first, and so are those of each query.
+    order = np.argsort(held, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    words, held = words[order], held[order]
+    wanted = np.unique(query * max(len(words), 1) + place[number])
+    ends = np.searchsorted(wanted, np.arange(len(query_ids) + 1) * max(len(words), 1))
+    wanted = (wanted % max(len(words), 1)).astype(np.int32)
+    rarity = np.log(1 + (size - held + 0.5) / (held + 0.5))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, postings = None, {}
-        for batch in batches:
-            lists = [batch[name] for name in ("doc_ids", "counts", "lengths")]
+        for shard in shards_in(batches):
+            ids, docs = shard["doc_ids"], shard["docs"].astype(np.int64)
+            every = Postings(docs, shard["counts"], shard["lengths"][docs], mean_length)
+            at = np.minimum(np.searchsorted(shard["words"], words), len(shard["words"]) - 1)
+            here = shard["words"][at] == words
+            stops = np.cumsum(shard["held"], dtype=np.int64)
+            starts = stops - shard["held"]
+            lists = [None] * len(words)
+            for i in np.flatnonzero(here).tolist():
+                lists[i] = (float(rarity[i]), every.part(starts[at[i]], stops[at[i]]))
             found = []
-            for row, (number, word, query, words) in enumerate(zip(*(batch[name].to_pylist() for name in (
-                    "shard", "word", "query_id", "asked")))):
-                if number != shard:
-                    shard, postings = number, {}
-                if query is None:
-                    postings[word] = Postings(*(column[row].values.to_numpy() for column in lists), mean_length)
-                else:
-                    best = best_in_shard([(w["rarity"], postings[w["word"]]) for w in words], k + 1)
-                    found += [(query, -doc, score) for score, doc in best if -doc != query]
+            for query_id, start, end in zip(query_ids.tolist(), ends.tolist(), ends[1:].tolist()):
+                own = wanted[start:end]
+                itself = np.searchsorted(ids, query_id, "right") - np.searchsorted(ids, query_id)
+                best = best_in_shard([lists[i] for i in own[here[own]].tolist()], k + int(itself))
+                found += [(query_id, doc_id, score) for score, place in best if (doc_id := int(ids[-place])) != query_id]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
                 ["query_id", "doc_id", "score"])
 
-    found = rows.repartition("shard").sortWithinPartitions("shard", F.col("query_id").asc_nulls_first()).mapInArrow(
-        answer, "query_id long, doc_id long, score double")
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "doc_id", "score")
+    return index.mapInArrow(answer, "query_id long, doc_id long, score double")

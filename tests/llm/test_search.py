@@ -29,7 +29,7 @@ def test_related_documents(spark, table):
     rows = [(i, " ".join(rng.choice(words) for _ in range(rng.randrange(1, 60)))) for i in range(300)]
     documents = table(rows).repartition(5)
     found = {}
-    for r in search.related_documents(documents, documents.where("doc_id % 20 = 0"), k=5, query_words=4).collect():
+    for r in search.related_documents(documents, documents.where("doc_id % 20 = 0"), k=5).collect():
         found.setdefault(r.query_id, []).append((r["rank"], r.score))
 
     texts = {i: Counter(text.split()) for i, text in rows}
@@ -37,16 +37,22 @@ def test_related_documents(spark, table):
     mean = sum(sum(c.values()) for c in texts.values()) / len(texts)
     rarity = {w: math.log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in held.items()}
     for query in range(0, 300, 20):
-        tell = lambda w: texts[query][w] * 2.2 / (texts[query][w] + 1.2) * rarity[w]
-        tells = sorted((tell(w) for w in texts[query] if held[w] > 1), reverse=True)
-        if len(tells) > 4 and math.isclose(tells[3], tells[4]):
-            continue  # which of two equally telling words is taken is up to their hashes
-        asked = sorted((w for w in texts[query] if held[w] > 1), key=tell, reverse=True)[:4]
-        score = lambda c: sum(rarity[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in asked if w in c)
+        score = lambda c: sum(rarity[w] * c[w] * 2.2 / (c[w] + 1.2 * (0.25 + 0.75 * sum(c.values()) / mean)) for w in texts[query] if w in c)
         best = sorted((s for i, c in texts.items() if i != query and (s := score(c)) > 0), reverse=True)[:5]
         assert np.allclose([s for _, s in sorted(found.get(query, []))], best)
 
 
+def test_one_shared_passage_is_found(table, monkeypatch):
+    """A passage of common words, copied from a long text that is full of rarer ones, also if queries go in parts."""
+    monkeypatch.setattr(search, "QUERY_WORDS_AT_ONCE", 100)
+    passage = " ".join(f"p{i}" for i in range(12))
+    rare = " ".join(f"r{i} r{i}" for i in range(300))
+    rows = [(0, f"{rare} {passage}"), (1, passage), (2, rare[:900])] + [(10 + i, f"p{i % 12} other{i}") for i in range(60)]
+    documents = table(rows)
+    found = search.related_documents(documents, documents.where("doc_id < 20"), k=2).collect()
+    assert {(r.query_id, r["rank"], r.doc_id) for r in found} >= {(0, 1, 2), (0, 2, 1)}
+
+
 def test_odd_rows(table, odd_rows):
     documents = table(odd_rows)
     assert search.related_documents(documents, documents).where("query_id = doc_id").count() == 0
