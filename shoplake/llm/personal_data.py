@@ -30,7 +30,15 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN_ADDRESS = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/\"'<>]+")
-IDENTIFIER = re.compile(r"(?:[ _-]?(?:no|number|key|id))?\.?[ ]?[:=]?[ ]?[\"']?([A-Za-z0-9_-]{6,})", re.I)
+ANNOUNCED = r"(?:[ _-]?(?:no|number|key|id))?\.?[ ]?[:=]?[ ]?[\"']?"
+IDENTIFIER = re.compile(ANNOUNCED + r"([A-Za-z0-9_-]{6,})", re.I)
+IBAN = re.compile(ANNOUNCED + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30})", re.I | re.A)
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 Span = tuple[int, int, str]
 
@@ -57,6 +65,16 @@ def is_phone(item: str) -> bool:
     return 9 <= len(digits_in(item)) <= 15
 
 
+def iban_end(item: re.Match) -> int:
+    """Where the IBAN that a match of ``IBAN`` starts with ends; 0 if its length or check digits are wrong."""
+    length = IBAN_LENGTHS.get(item[1][:2].upper(), 0)
+    places = [i for i in range(*item.span(1)) if item.string[i] not in " -"][:length]
+    if not length or len(places) < length:
+        return 0
+    number = "".join(item.string[i] for i in places)
+    return places[-1] + 1 if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1 else 0
+
+
 NUMBERS = (("ip", IP, is_ip), ("card", CARD, is_card), ("phone", PHONE, is_phone))
 
 
@@ -76,7 +94,8 @@ def find_spans(text: str) -> list[Span]:
 
     Items of one kind never overlap; the leftmost wins, and a candidate that
     fails its check is passed over whole.  Items of different kinds may overlap.
-    An account is a value with a digit in it, right after a word that announces it.
+    An account is a value with a digit in it, right after a word that announces it;
+    an IBAN may be written in groups.
     """
     spans: list[Span] = []
     email_end = numbers_end = url_end = account_end = 0
@@ -102,8 +121,12 @@ def find_spans(text: str) -> list[Span]:
             if start >= url_end and (item := LOGIN_ADDRESS.match(text, last + 1)):
                 url_end = item.end()
                 spans.append((start, url_end, "url"))
-        elif last + 1 - length >= account_end and (item := IDENTIFIER.match(text, last + 1)):
-            if digits_in(item[1]):
+        elif last + 1 - length >= account_end:
+            iban = text[last + 1 - length : last + 1].lower() == "iban" and IBAN.match(text, last + 1)
+            if iban and (end := iban_end(iban)):
+                account_end = end
+                spans.append((iban.start(1), end, "account"))
+            elif (item := IDENTIFIER.match(text, last + 1)) and digits_in(item[1]):
                 account_end = item.end()
                 spans.append((*item.span(1), "account"))
     return sorted(spans, key=lambda span: (span[0], KINDS.index(span[2])))

@@ -86,3 +86,14 @@ def test_other_kinds_and_masking(table, odd_rows):
     found = {r.doc_id: r.text for r in personal_data.mask_personal_data(table(rows)).collect()}
     assert found[50].startswith("Mail <EMAIL>, see <URL>/x, password=<ACCOUNT> or token") and found[5] is None
     assert personal_data.find_personal_data(table(rows)).count() == len(rows)
+
+
+def test_iban_in_groups():
+    """The numbers are examples from bank manuals, not accounts of people."""
+    for iban in ("DE89 3704 0044 0532 0130 00", "GB82-WEST-1234-5698-7654-32", "NO93 8601 1117 947", "DE89370400440532013000"):
+        for text in (f"IBAN {iban}", f"my iban: {iban} and 12 more", f"IBAN no. {iban}, thanks"):
+            spans = [span for span in personal_data.find_spans(text) if span[2] == "account"]
+            assert [text[a:b] for a, b, _ in spans] == [iban]
+            assert iban[-6:] not in personal_data.mask(text, personal_data.find_spans(text))
+    wrong = "IBAN DE88 3704 0044 0532 0130 00"
+    assert not [span for span in personal_data.find_spans(wrong) if span[2] == "account"]
