@@ -84,13 +84,41 @@ def fit_ftrl(texts: list[bytes], labels: list[int], passes: int = 6, alpha: floa
     return ToxicityModel(hashes[w != 0], w[w != 0], float(intercept))
 
 
+def calibrated(model: ToxicityModel, texts: list[bytes], labels: list[int], shares: dict[int, float],
+               folds: int = 4) -> ToxicityModel:
+    """``model`` with weights scaled and the intercept set so that scores are right where ``shares`` of the classes were sampled.
+
+    Scale and intercept are fitted (by Newton's method, after Platt) to
+    scores of documents by models that have not seen them.
+    """
+    truth = np.array(labels)
+    fold = np.random.default_rng(0).permutation(len(texts)) % folds
+    scores = np.empty(len(texts))
+    for own in range(folds):
+        seen = np.flatnonzero(fold != own).tolist()
+        part = fit_ftrl([texts[i] for i in seen], [labels[i] for i in seen])
+        for i in np.flatnonzero(fold == own).tolist():
+            scores[i] = part.score(texts[i])
+    inputs = np.stack([np.log(scores / (1 - scores)), np.ones(len(texts))], axis=1)
+    toxic = truth.sum()
+    target = np.where(truth == 1, (toxic + 1) / (toxic + 2), 1 / (len(texts) - toxic + 2))
+    stands_for = np.where(truth == 1, 1 / shares[1], 1 / shares[0])
+    fit = np.array([1.0, np.log(shares[0] / shares[1])])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(inputs @ fit, -30, 30)))
+        slope = inputs.T @ (stands_for * (target - chance)) - 1e-3 * fit
+        bend = (inputs * (stands_for * chance * (1 - chance))[:, None]).T @ inputs + 1e-3 * np.eye(2)
+        fit += np.clip(np.linalg.solve(bend, slope), -1, 1)
+    return ToxicityModel(model.hashes, model.weights * fit[0], float(model.intercept * fit[0] + fit[1]))
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame,
                  documents_per_class: int = TRAINING_DOCUMENTS_PER_CLASS) -> ToxicityModel:
     """Fit on about ``documents_per_class`` labelled documents of each class, which go to the driver.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
     ``toxic`` (0, 1 or null, which is ignored).  Where one class is sampled more
-    thinly, the intercept makes up for it.  With labels of one class only, all
+    thinly, the scores are fitted to the shares among all labels.  With labels of one class only, all
     scores say that class; with none, 0.
     """
     sample, shares = sample_per_class(labels.where("toxic in (0, 1)"), "toxic", documents_per_class)
@@ -101,8 +129,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
     if len(set(targets)) < 2:
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), 30.0 if 1 in targets else -30.0)
     model = fit_ftrl(texts, targets)
-    model.intercept += float(np.log(shares[1] / shares[0]))
-    return model
+    return model if shares[0] == shares[1] else calibrated(model, texts, targets, shares)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
