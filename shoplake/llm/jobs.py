@@ -91,7 +91,7 @@ def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("items", lambda item: item["kind"].isin(*main))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("items", lambda item, kind=kind: item["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        *[F.size(F.filter("items", lambda item: item["kind"] == kind)).cast("long").alias(f"n_{kind}")
           for kind in main],
         F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("items")).alias("spans"))
 
