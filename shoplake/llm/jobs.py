@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (
-    language, mixing, packing, personal_data, quality, repeats, sampling, search, simhash, tables, token_store, toxicity,
+    language, mixing, packing, personal_data, quality, repeats, sampling, search, sentence_pieces, simhash, tables,
+    token_store, toxicity,
 )
 
 VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 STORE_END_ID = 2
 PACKING_END_ID = 1
 
@@ -107,3 +109,14 @@ def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = packing.pack_documents(read(spark, tables_dir, "documents"), vocabulary_file(), PACKING_END_ID)
     return pieces.select("doc_id", "start", "length", token_store.ids_crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "context_size", "step_group")
+
+
+def sentence_pieces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of the SentencePiece ids of every document and of the text they decode to, and the bytes they cover."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    encoded = sentence_pieces.encode_pieces(read(spark, tables_dir, "documents"), model_file)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(sentence_pieces.decode_pieces("ids", model_file).cast("binary"), 256).alias("decoded_sha256"),
+        F.array_max("ends").cast("long").alias("covered_bytes"))
