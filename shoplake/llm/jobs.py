@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import (
-    language, mixing, packing, personal_data, quality, repeats, sampling, search, sentence_pieces, simhash, tables,
-    token_store, toxicity,
+    centroids, language, mixing, packing, personal_data, quality, repeats, sampling, search, sentence_pieces, simhash,
+    tables, token_store, toxicity,
 )
 
 VOCABULARY = "word_bpe_49k.json"
@@ -120,3 +120,10 @@ def sentence_pieces_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(sentence_pieces.decode_pieces("ids", model_file).cast("binary"), 256).alias("decoded_sha256"),
         F.array_max("ends").cast("long").alias("covered_bytes"))
+
+
+def clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every complete vector after three rounds around 16 centroids."""
+    found = centroids.cluster_vectors(read(spark, tables_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        centroids.centroid_sha256("centroid").alias("centroid_sha256"))
