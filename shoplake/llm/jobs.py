@@ -107,7 +107,7 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token of every document lies in sequences of at most 2048 tokens."""
     pieces = packing.pack_documents(read(spark, tables_dir, "documents"), vocabulary_file(), PACKING_END_ID)
-    return pieces.select("doc_id", "start", "length", token_store.ids_crc32("ids").alias("ids_crc32"), "doc_tokens",
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens",
                          "sequence_id", "offset", "context_size", "step_group")
 
 

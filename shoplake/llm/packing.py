@@ -10,6 +10,7 @@ about the same.
 
 from __future__ import annotations
 
+import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ TOKENS_AT_ONCE = 4_000_000
 SEQUENCES_PER_STEP = 64
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
-          "context_size int, step_group long, ids array<int>")
+          "context_size int, step_group long, ids_crc32 long, ids array<int>")
 
 Piece = tuple[int, int, int]  # document, start, length
 
@@ -79,7 +80,7 @@ def step_groups(sequences: list[tuple[int, list[Piece]]], per_step: int = SEQUEN
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """One row per piece: where its ids come from, its place in a sequence, and the ids.
+    """One row per piece: where its ids come from, its place in a sequence, the ids and their CRC-32.
 
     ``documents`` needs ``doc_id`` and ``text``; each row is a document of its
     own, also when ids repeat, and ends with ``end_id``; a null text is that
@@ -90,17 +91,18 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int) -> Da
 
     def packed(waiting: list[tuple[int | None, bytes]], first: int) -> tuple[pa.RecordBatch, int]:
         sequences = pack([len(ids) // 4 for _, ids in waiting])
-        columns: list[list] = [[] for _ in range(9)]
+        columns: list[list] = [[] for _ in range(10)]
         for number, ((size, pieces), step) in enumerate(zip(sequences, step_groups(sequences)), first):
             offset = 0
             for document, start, length in pieces:
                 doc_id, ids = waiting[document]
+                own = ids[4 * start : 4 * (start + length)]
                 for column, value in zip(columns, (doc_id, start, length, len(ids) // 4, number, offset, size,
-                                                   first + step, ids[4 * start : 4 * (start + length)])):
+                                                   first + step, zlib.crc32(own), own)):
                     column.append(value)
                 offset += length
-        types = [pa.int64()] * 6 + [pa.int32(), pa.int64()]
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, types)] + [id_lists(columns[8])]
+        types = [pa.int64()] * 6 + [pa.int32(), pa.int64(), pa.int64()]
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, types)] + [id_lists(columns[9])]
         return pa.RecordBatch.from_arrays(arrays, [field.split()[0] for field in PIECES.split(", ")]), first + len(sequences)
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ piece can be traced back to the bytes of the text as it was.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,11 +20,24 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from shoplake.llm.words import utf8
+from shoplake.llm.words import Recurring, utf8
 
 SPACE, SHOWN_SPACE = " ", "\N{LOWER ONE EIGHTH BLOCK}"
+#: Parts of a normalised text that its pieces lie within: a word with the spaces before it, or a line end.
+PART = re.compile(f"{SHOWN_SPACE}*[^{SHOWN_SPACE}\n]+|{SHOWN_SPACE}+|\n")
 IDS_AT_ONCE = 1_000_000
-ENCODED = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
+ENCODED = "doc_id long, ids array<int>, ends array<int>"
+
+
+class PartIds(Recurring):
+    """Ids of parts of normalised texts, as 32-bit integers."""
+
+    def __init__(self, library: SentencePieceProcessor):
+        super().__init__()
+        self.library = library
+
+    def work_out(self, part: str) -> bytes:
+        return self.library.encode(part, return_type="numpy").tobytes()
 
 
 class PieceModel:
@@ -59,7 +73,9 @@ class PieceModel:
         plain.normalizer_spec.Clear()
         for rule in ("add_dummy_prefix", "remove_extra_whitespaces", "escape_whitespaces"):
             setattr(plain.normalizer_spec, rule, False)
-        self.of_normalised = SentencePieceProcessor(model_proto=plain.SerializeToString())
+        self.ids = PartIds(SentencePieceProcessor(model_proto=plain.SerializeToString()))
+        self.by_part = all(len(PART.findall(piece.piece)) == 1 for piece in model.pieces
+                           if piece.type in (kinds.NORMAL, kinds.USER_DEFINED))
 
     def _mapped(self, text: str) -> tuple[bytes, np.ndarray]:
         """The text after the character map, and the place in the text of each byte and of the end."""
@@ -99,12 +115,13 @@ class PieceModel:
         widths = np.where(codes == ord(SPACE), len(SHOWN_SPACE.encode()), 1)
         return normalised.replace(SPACE, SHOWN_SPACE), np.repeat(places, np.append(widths, 1))
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of a text, and where the bytes that each stands for start and end in it."""
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a text, and where the bytes that each stands for end in it."""
         normalised, places = self.normalise(text)
-        ids = self.of_normalised.encode(normalised, return_type="numpy")
-        ends = np.cumsum(self.widths[ids])
-        return ids, places[ends - self.widths[ids]], places[ends]
+        self.ids.make_room()
+        parts = PART.findall(normalised) if self.by_part else [normalised]
+        ids = np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), np.int32)
+        return ids, places[np.cumsum(self.widths[ids])]
 
 
 @lru_cache(maxsize=1)
@@ -114,33 +131,35 @@ def piece_model(model_file: str) -> PieceModel:
 
 
 def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, the ``ids`` of the whole text and an end id, and the ``starts`` and ``ends`` of their bytes.
+    """``doc_id``, the ``ids`` of the whole text and an end id, and where the bytes of each end.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are left out and
-    every row is encoded by itself, also when ids repeat.  Places count UTF-8
-    bytes of the text, ends exclusive.  The end id covers no byte, and a null
-    or empty text is the end id alone.
+    every row is encoded by itself, also when ids repeat.  ``ends`` counts UTF-8
+    bytes of the text; an id's bytes start where those of the one before end.
+    The end id covers what is left, such as white space that the model drops,
+    and a null or empty text is the end id alone.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
+        doc_ids, ids, ends, size = [], [], [], 0
         for batch in batches:
-            doc_ids, columns, size = [], ([], [], []), 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
+                own, own_ends = model.encode(text.decode())
                 doc_ids.append(doc_id)
-                for column, values, last in zip(columns, model.encode(text.decode()), (model.end_id, len(text), len(text))):
-                    column.append(np.append(values, last).astype(np.int32))
-                size += len(columns[0][-1])
+                ids.append(np.append(own, np.int32(model.end_id)))
+                ends.append(np.append(own_ends, len(text)).astype(np.int32))
+                size += len(ids[-1])
                 if size >= IDS_AT_ONCE:
-                    yield rows(doc_ids, columns)
-                    doc_ids, columns, size = [], ([], [], []), 0
-            if doc_ids:
-                yield rows(doc_ids, columns)
+                    yield rows(doc_ids, ids, ends)
+                    doc_ids, ids, ends, size = [], [], [], 0
+        if doc_ids:
+            yield rows(doc_ids, ids, ends)
 
-    def rows(doc_ids: list[int | None], columns: tuple[list[np.ndarray], ...]) -> pa.RecordBatch:
-        offsets = np.cumsum([0, *map(len, columns[0])], dtype=np.int32)
-        lists = [pa.ListArray.from_arrays(offsets, np.concatenate(column)) for column in columns]
-        return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), *lists], ["doc_id", "ids", "starts", "ends"])
+    def rows(doc_ids: list[int | None], ids: list[np.ndarray], ends: list[np.ndarray]) -> pa.RecordBatch:
+        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        lists = [pa.ListArray.from_arrays(offsets, np.concatenate(column)) for column in (ids, ends)]
+        return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), *lists], ["doc_id", "ids", "ends"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED)
 
@@ -151,6 +170,8 @@ def decode_pieces(ids: str | Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         library = piece_model(model_file).library
-        return pa.array([library.decode(one or []) for one in lists.to_pylist()], pa.string())
+        values = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([library.decode(values[start:end]) for start, end in zip([0, *ends], ends)], pa.string())
 
     return decode(ids)

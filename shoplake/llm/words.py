@@ -50,3 +50,41 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     inverses = np.multiply.accumulate(inverses)
     sums = np.concatenate([np.zeros(1, np.uint64), np.add.accumulate(hashes * powers)])
     return mixed((sums[width:] - sums[:-width]) * inverses[: len(hashes) - width + 1])
+
+
+class Recurring(dict):
+    """What ``work_out`` says of each word, kept for words that turn up again.
+
+    Most words of a corpus were seen before, so a lookup replaces most of the
+    work.  ``make_room`` is called now and then: beyond ``most`` words, those
+    not seen for long are forgotten first.
+    """
+
+    def __init__(self, most: int = 250_000, longest: int = 40):
+        super().__init__()
+        self.most, self.longest = most, longest
+        self.earlier: dict = {}
+        self.again: list = []
+
+    def work_out(self, word):
+        raise NotImplementedError
+
+    def __missing__(self, word):
+        found = self.earlier.get(word)
+        if found is None:
+            found = self.work_out(word)
+        else:
+            self.again.append(word)
+        if len(word) <= self.longest:
+            self[word] = found
+        return found
+
+    def make_room(self) -> None:
+        if len(self) <= self.most:
+            return
+        if len(self.again) > self.most * 3 // 4:
+            self.again = []
+        recurring = {word: self[word] for word in self.again}
+        self.earlier = dict(self)
+        self.clear()
+        self.update(recurring)

@@ -37,17 +37,15 @@ def models(tmp_path_factory):
 def test_ids_and_places_are_those_of_the_library(models, which, text):
     ours, library = models[which]
     expected = library.encode(text, return_type="proto").pieces
-    ids, starts, ends = ours.encode(text)
+    ids, ends = ours.encode(text)
     assert ids.tolist() == [piece.id for piece in expected]
-    for i, (piece, start, end) in enumerate(zip(expected, starts.tolist(), ends.tolist())):
+    for piece, end in zip(expected, ends.tolist()):
         if not piece.piece.startswith("<0x"):  # bytes of one character have places of their own here
             assert end == piece.end
-            assert start == piece.begin if i and not expected[i - 1].piece.startswith("<0x") else start >= piece.begin
 
 
 def test_bytes_of_an_unknown_character_have_their_own_places(models):
-    ids, starts, ends = models[0][0].encode("a 漢")
-    assert list(zip(starts.tolist(), ends.tolist())) == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5)]
+    assert models[0][0].encode("a 漢")[1].tolist() == [1, 2, 3, 4, 5]
 
 
 def test_documents(spark, table, odd_rows):
@@ -58,5 +56,5 @@ def test_documents(spark, table, odd_rows):
     assert sorted(((r.doc_id, r.ids) for r in rows), key=key) == expected
     for row in rows:
         assert row.decoded == library.decode(row.ids)
-        assert row.starts[1:] == row.ends[:-1]
+        assert row.ends == sorted(row.ends)
     assert encode_pieces(table([]), FILE).count() == 0
