@@ -4,15 +4,16 @@ Each task indexes the documents it reads as one shard: for every word, the
 documents that hold it in order.  A query asks for every word of its text, in
 every shard, and word counts over all shards make scores comparable.  The
 shard's best documents are found by block-max WAND, applied to all documents at
-once: after the rarer words, common words are looked up only for documents
-whose score could still get in with the best that these words give in the
-document's block.  The best of all shards' best are the exact result.
+once: rarer words are added up first, and common words are looked up only for
+documents whose score could still get in with the best that these words give in
+the document's block.  What a task found in earlier shards is the bar for later
+ones.  The best of all tasks' best are the exact result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,9 @@ from shoplake.llm.words import utf8, word_hashes
 
 K1, B = 1.2, 0.75
 BLOCK = 64
-WORDS_PER_SHARD = 8_000_000
+DECIMALS = 9
+WORDS_PER_SHARD = 4_000_000
+QUERIES_AT_ONCE = 256
 QUERY_WORDS_AT_ONCE = 5_000_000
 SHARD = {"doc_ids": np.int64, "lengths": np.int32, "words": np.int64, "held": np.int32, "docs": np.int32, "counts": np.int32}
 
@@ -77,72 +80,66 @@ def shards_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarra
             yield {name: np.frombuffer(batch[name][row].as_buffer(), SHARD[name]) for name in batch.schema.names}
 
 
-class Postings:
-    """Documents by place in a shard, with the part of their score for a word that depends on them."""
+class Shard:
+    """Posting lists of one shard, searched with block-max bounds.
 
-    def __init__(self, docs: np.ndarray, counts: np.ndarray, lengths: np.ndarray, mean_length: float):
-        self.docs, self.scores = docs, counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
-        self.size = int(docs.max()) + 1
-
-    def part(self, start: int, end: int) -> Postings:
-        """The postings of one word out of those of all words."""
-        part = Postings.__new__(Postings)
-        part.docs, part.scores = self.docs[start:end], self.scores[start:end]
-        part.size = int(part.docs[-1]) + 1
-        return part
-
-    @cached_property
-    def common(self) -> bool:
-        return 8 * len(self.docs) > self.size
-
-    @cached_property
-    def by_place(self) -> np.ndarray:
-        """The score of every document, in whole blocks, and 0 at the end."""
-        scores = np.zeros(-(-self.size // BLOCK) * BLOCK + 1)
-        scores[self.docs] = self.scores
-        return scores
-
-    @cached_property
-    def block_best(self) -> np.ndarray:
-        return self.by_place[:-1].reshape(-1, BLOCK).max(axis=1)
-
-
-def best_in_shard(words: list[tuple[float, Postings]], k: int) -> list[tuple[float, int]]:
-    """The ``k`` highest ``(score, -document)`` over weighted posting lists; of equal scores the lower document wins.
-
-    Common words should come last: those that do are looked up for few documents.
+    Words that over an eighth of the documents hold count as common.  Their
+    scores lie ready per document, and so does their best score in each block.
     """
-    if not words:
-        return []
-    first_common = len(words)
-    while first_common and words[first_common - 1][1].common:
-        first_common -= 1
-    rare, common = words[:first_common], words[first_common:]
-    size = max([postings.size for _, postings in words])
-    scores = np.zeros(size)
-    if rare:
-        weights = np.repeat([weight for weight, _ in rare], [len(postings.docs) for _, postings in rare])
-        scores = np.bincount(np.concatenate([postings.docs for _, postings in rare]),
-                             np.concatenate([postings.scores for _, postings in rare]) * weights, size)
-
-    def whole(docs: np.ndarray) -> np.ndarray:
-        total = scores[docs]
-        for weight, postings in common:
-            total += weight * postings.by_place.take(docs, mode="clip")
-        return total
-
-    to_come = np.zeros(-(-size // BLOCK))
-    for weight, postings in common:
-        to_come[: len(postings.block_best)] += weight * postings.block_best
-    bounds = scores + np.repeat(to_come, BLOCK)[:size]
-    worst = 0.0
-    if size > k:
-        worst = whole(np.argpartition(bounds, size - k)[size - k :]).min()
-    docs = np.flatnonzero(bounds >= worst - 1e-9)  # bounds and scores are summed in different orders
-    found = whole(docs)
-    docs, found = docs[held := (found >= worst) & (found > 0)], found[held]
-    best = np.lexsort((docs, -found))[:k]
-    return list(zip(found[best].tolist(), (-docs[best]).tolist()))
+
+    def __init__(self, row: dict[str, np.ndarray], mean_length: float):
+        self.doc_ids, self.words, self.held = row["doc_ids"], row["words"], row["held"]
+        self.size = len(self.doc_ids)
+        self.docs, counts = row["docs"], row["counts"].astype(np.float64)
+        fading = K1 * (1 - B + B * row["lengths"] / mean_length)
+        self.scores = counts * (K1 + 1) / (counts + fading[self.docs])
+        self.starts = np.cumsum(self.held, dtype=np.int64) - self.held
+        common = np.flatnonzero(self.held * 8 > self.size)
+        self.common = np.full(len(self.words), -1, np.int32)
+        self.common[common] = np.arange(len(common))
+        blocks = -(-self.size // BLOCK)
+        self.by_place = np.zeros((len(common), blocks * BLOCK))
+        for row_at, start, held in zip(self.by_place, self.starts[common].tolist(), self.held[common].tolist()):
+            row_at[self.docs[start : start + held]] = self.scores[start : start + held]
+        self.block_best = self.by_place.reshape(len(common), blocks, BLOCK).max(axis=2)
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """The place of each word in this shard, or -1."""
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1).astype(np.int32)
+        at[self.words[at] != words] = -1
+        return at
+
+    def bounds_of_common(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """For each query, ``(places of words, weights)``, the most that common words can add in each block."""
+        weights = np.zeros((len(queries), len(self.by_place)))
+        for row, (at, weight) in zip(weights, queries):
+            common = self.common[at]
+            row[common[common >= 0]] = weight[common >= 0]
+        return weights @ self.block_best
+
+    def best(self, at: np.ndarray, weights: np.ndarray, to_come: np.ndarray, k: int, bar: float) -> tuple[np.ndarray, np.ndarray]:
+        """Documents by place, and scores, of the ``k`` highest scores of at least ``bar``, the lower place first if equal.
+
+        Scores are rounded, so that copies score alike in whatever order words are added up.
+        """
+        common = self.common[at]
+        rare = at[common < 0]
+        held = self.held[rare]
+        postings = np.arange(held.sum()) + np.repeat(self.starts[rare] - np.cumsum(held) + held, held)
+        scores = np.bincount(self.docs[postings], self.scores[postings] * np.repeat(weights[common < 0], held), self.size)
+        weights, common = weights[common >= 0], common[common >= 0, None]
+
+        def whole(docs: np.ndarray) -> np.ndarray:
+            return np.round(scores[docs] + weights @ self.by_place[common, docs], DECIMALS)
+
+        bounds = scores + np.repeat(to_come, BLOCK)[: self.size]
+        if self.size > k:
+            bar = max(bar, whole(np.argpartition(bounds, self.size - k)[self.size - k :]).min())
+        docs = np.flatnonzero(bounds >= bar - 10.0 ** (1 - DECIMALS))
+        found = whole(docs)
+        docs, found = docs[fit := (found >= bar) & (found > 0)], found[fit]
+        first = np.lexsort((docs, -found))[:k]
+        return docs[first], found[first]
 
 
 def related_documents(documents: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -206,35 +203,38 @@ def visit(index: DataFrame, asked: DataFrame, size: int, mean_length: float, k:
         counts = index.select("words", "held").mapInArrow(count, "number long, held long").groupBy("number").agg(
             F.sum("held").alias("held")).toArrow()
         held[counts["number"].to_numpy()] = counts["held"].to_numpy()
-    # Words are numbered anew, rarest first, and so are those of each query.
-    order = np.argsort(held, kind="stable")
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    words, held = words[order], held[order]
-    wanted = np.unique(query * max(len(words), 1) + place[number])
-    ends = np.searchsorted(wanted, np.arange(len(query_ids) + 1) * max(len(words), 1))
+    wanted = np.unique(query * max(len(words), 1) + number)
+    ends = np.searchsorted(wanted, np.arange(len(query_ids) + 1) * max(len(words), 1)).tolist()
     wanted = (wanted % max(len(words), 1)).astype(np.int32)
     rarity = np.log(1 + (size - held + 0.5) / (held + 0.5))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards_in(batches):
-            ids, docs = shard["doc_ids"], shard["docs"].astype(np.int64)
-            every = Postings(docs, shard["counts"], shard["lengths"][docs], mean_length)
-            at = np.minimum(np.searchsorted(shard["words"], words), len(shard["words"]) - 1)
-            here = shard["words"][at] == words
-            stops = np.cumsum(shard["held"], dtype=np.int64)
-            starts = stops - shard["held"]
-            lists = [None] * len(words)
-            for i in np.flatnonzero(here).tolist():
-                lists[i] = (float(rarity[i]), every.part(starts[at[i]], stops[at[i]]))
-            found = []
-            for query_id, start, end in zip(query_ids.tolist(), ends.tolist(), ends[1:].tolist()):
-                own = wanted[start:end]
-                itself = np.searchsorted(ids, query_id, "right") - np.searchsorted(ids, query_id)
-                best = best_in_shard([lists[i] for i in own[here[own]].tolist()], k + int(itself))
-                found += [(query_id, doc_id, score) for score, place in best if (doc_id := int(ids[-place])) != query_id]
+        best = [(np.empty(0), np.empty(0, np.int64))] * len(query_ids)
+        for row in shards_in(batches):
+            shard = Shard(row, mean_length)
+            place = shard.find(words)
+            for first in range(0, len(query_ids), QUERIES_AT_ONCE):
+                several = range(first, min(first + QUERIES_AT_ONCE, len(query_ids)))
+                asked_here = []
+                for i in several:
+                    own = wanted[ends[i] : ends[i + 1]]
+                    own = own[place[own] >= 0]
+                    asked_here.append((place[own], rarity[own]))
+                for i, (at, weights), to_come in zip(several, asked_here, shard.bounds_of_common(asked_here)):
+                    itself = np.searchsorted(shard.doc_ids, query_ids[i], "right") - np.searchsorted(shard.doc_ids, query_ids[i])
+                    bar = best[i][0][k - 1] if len(best[i][0]) >= k else 0.0
+                    docs, scores = shard.best(at, weights, to_come, k + int(itself), bar)
+                    ids = shard.doc_ids[docs]
+                    scores = np.concatenate([best[i][0], scores[ids != query_ids[i]]])
+                    ids = np.concatenate([best[i][1], ids[ids != query_ids[i]]])
+                    order = np.lexsort((ids, -scores))[:k]
+                    best[i] = scores[order], ids[order]
+        found = [len(ids) for _, ids in best]
+        if sum(found):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row[i] for row in found], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.float64()))],
-                ["query_id", "doc_id", "score"])
+                [pa.array(np.repeat(query_ids, found)), pa.array(np.concatenate([ids for _, ids in best])),
+                 pa.array(np.concatenate([scores for scores, _ in best]))], ["query_id", "doc_id", "score"])
 
-    return index.mapInArrow(answer, "query_id long, doc_id long, score double")
+    # A task passes on k documents a query however many shards it reads, so results don't grow with the index.
+    return index.coalesce(index.sparkSession.sparkContext.defaultParallelism).mapInArrow(
+        answer, "query_id long, doc_id long, score double")

@@ -10,17 +10,26 @@ from shoplake.llm import search
 def test_pruned_search_equals_full_scoring():
     rng = np.random.default_rng(1)
     for trial in range(60):
-        lists = []
-        for _ in range(rng.integers(1, 7)):
-            docs = np.sort(rng.choice(3000, rng.integers(1, 1500), replace=False))
-            counts, lengths = rng.integers(1, 4, len(docs)), rng.integers(1, 40, len(docs)) * 10
-            lists.append((float(rng.random() * 8), search.Postings(docs, counts, lengths, 200.0)))
+        size = int(rng.integers(5, 3000))
+        lengths, n_words = rng.integers(1, 40, size) * 10, int(rng.integers(1, 9))
+        lists = [np.sort(rng.choice(size, rng.integers(1, size // 2 + 1), replace=False)) for _ in range(n_words)]
+        counts = [rng.integers(1, 4, len(docs)) for docs in lists]
+        shard = search.Shard({
+            "doc_ids": np.arange(size), "lengths": lengths, "words": np.arange(n_words) * 10,
+            "held": np.array([len(docs) for docs in lists], np.int32), "docs": np.concatenate(lists).astype(np.int32),
+            "counts": np.concatenate(counts).astype(np.int32)}, 200.0)
+        at, weights = shard.find(np.arange(n_words) * 10), rng.random(n_words) * 8
+        assert shard.find(np.array([5]))[0] == -1
         scores = {}
-        for weight, postings in lists:
-            for doc, score in zip(postings.docs, postings.scores):
-                scores[doc] = scores.get(doc, 0.0) + weight * score
-        expected = sorted(((score, -doc) for doc, score in scores.items()), reverse=True)[:10]
-        assert search.best_in_shard(lists, 10) == expected
+        for weight, docs, count in zip(weights, lists, counts):
+            for doc, n in zip(docs.tolist(), count.tolist()):
+                scores[doc] = scores.get(doc, 0.0) + weight * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * lengths[doc] / 200))
+        expected = sorted((-score, doc) for doc, score in scores.items())[:10]
+        to_come = shard.bounds_of_common([(at, weights)])[0]
+        for bar in (0.0, -expected[-1][0]):
+            docs, found = shard.best(at, weights, to_come, 10, bar)
+            assert docs.tolist() == [doc for _, doc in expected]
+            assert np.allclose(found, [-score for score, _ in expected])
 
 
 def test_related_documents(spark, table):
