@@ -26,7 +26,7 @@ def test_pruned_search_equals_full_scoring():
                 scores[doc] = scores.get(doc, 0.0) + weight * n * 2.2 / (n + 1.2 * (0.25 + 0.75 * lengths[doc] / 200))
         expected = sorted((-score, doc) for doc, score in scores.items())[:10]
         to_come = shard.bounds_of_common([(at, weights)])[0]
-        for bar in (0.0, -expected[-1][0]):
+        for bar in (0.0, round(-expected[-1][0], search.DECIMALS)):
             docs, found = shard.best(at, weights, to_come, 10, bar)
             assert docs.tolist() == [doc for _, doc in expected]
             assert np.allclose(found, [-score for score, _ in expected])
