@@ -15,7 +15,7 @@ def product_pair_affinity(orders: DataFrame, items: DataFrame, min_orders: int =
     """
     baskets = items.select("order_id", "product_id").distinct().join(
         orders.select("order_id").distinct(), "order_id", "left_semi")
-    n_orders = baskets.agg(F.count_distinct("order_id").cast("double").alias("n_orders"))
+    n_orders = baskets.agg(F.count_distinct("order_id").cast("double")).scalar()
     sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     # A product on fewer orders than that is in no pair, however large its order.
     paired = baskets.join(sold.where(F.col("n") >= min_orders), "product_id")
@@ -24,9 +24,9 @@ def product_pair_affinity(orders: DataFrame, items: DataFrame, min_orders: int =
     together = a.join(b, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("orders_together"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"),
     ).where(F.col("orders_together") >= min_orders)
-    return together.join(F.broadcast(n_orders)).select(  # a single row
-        "product_a", "product_b", "orders_together", (F.col("orders_together") / F.col("n_orders")).alias("support"),
-        (F.col("orders_together") * F.col("n_orders") / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
+    return together.select(
+        "product_a", "product_b", "orders_together", (F.col("orders_together") / n_orders).alias("support"),
+        (F.col("orders_together") * n_orders / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"))
 
 
 # The same result in DuckDB over the raw views.

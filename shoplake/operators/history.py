@@ -36,6 +36,31 @@ def order_status_history(changes: DataFrame) -> DataFrame:
                          valid_to.alias("valid_to"), F.lead(F.lit(True)).over(in_order).isNull().alias("is_current"))
 
 
+def extend_history(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A stored history after a later delivery, and the rows that came too late for it.
+
+    Closed versions stay as they were stored.  Rows newer than an order's
+    current version go on from it.  An older row changes nothing; where it tells
+    of another status than the history has for that time it is late, and comes
+    back as ``order_id``, ``order_status`` and ``ingested_at``.
+    """
+    current = stored.where("is_current").select(F.col("order_id").alias("_order"), F.col("valid_from").alias("_since"))
+    deliveries = changes.groupBy("order_id", "ingested_at").agg(F.max("order_status").alias("order_status"))
+    known = deliveries.join(current, F.col("order_id").eqNullSafe(F.col("_order")), "left")
+    is_newer = F.col("_since").isNull() | (F.col("ingested_at") > F.col("_since"))
+    columns = ["order_id", "order_status", "ingested_at"]
+    going_on = stored.where("is_current").withColumnRenamed("valid_from", "ingested_at").select(columns)
+    history = stored.where("not is_current").unionByName(
+        order_status_history(going_on.unionByName(known.where(is_newer).select(columns))))
+
+    then = stored.select(F.col("order_id").alias("_order"), F.col("order_status").alias("_status"), "valid_from", "valid_to")
+    older = known.where(~is_newer).select(columns)
+    as_stored = older.join(then, F.col("order_id").eqNullSafe(F.col("_order")) & F.col("order_status").eqNullSafe(F.col("_status"))
+                           & (F.col("ingested_at") >= F.col("valid_from"))
+                           & (F.col("valid_to").isNull() | (F.col("ingested_at") < F.col("valid_to"))), "left_anti")
+    return history, as_stored
+
+
 def _month(column: str) -> Column:
     return F.date_format(column, "yyyy-MM")
 

@@ -516,7 +516,10 @@ def product_pair_affinity_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def order_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every status of every order, added to the history stored from earlier deliveries to this folder."""
+    """Every status of every order, added to the history stored from earlier deliveries to this folder.
+
+    Rows too late for the stored history go to the table ``late_order_statuses`` beside it.
+    """
     from shoplake.operators import history
     from shoplake.plans.pipeline import default_store
     from shoplake.sources.tables import table_path
@@ -525,10 +528,14 @@ def order_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, name = default_store(spark), "order_status_history"
     layer = stream_layer("history", [table_path(tables_dir, "raw_orders")])
     changes = history.status_changes(read_source(spark, tables_dir, "raw_orders"))
-    if store.current(layer, name) is not None:
-        stored = store.read(name, layer).withColumnRenamed("valid_from", "ingested_at")
-        changes = stored.select(changes.columns).unionByName(changes)
-    version = store.publish_table(history.order_status_history(changes), name, layer)
+    if store.current(layer, name) is None:
+        found = history.order_status_history(changes)
+    else:
+        found, late = history.extend_history(store.read(name, layer), changes)
+        if store.current(layer, "late_order_statuses") is not None:
+            late = late.unionByName(store.read("late_order_statuses", layer)).distinct()
+        store.publish_table(late, "late_order_statuses", layer)
+    version = store.publish_table(found, name, layer)
     return store.read_version(name, layer, version)
 
 

@@ -48,14 +48,14 @@ dedup_payments AS (
     FROM raw_payments WHERE payment_id IS NOT NULL) WHERE rn = 1
 )"""
 
-_STREAM_MODELS = model_ctes(_DEDUP.strip(), raw_orders="dedup_orders",
+STREAM_MODELS = model_ctes(_DEDUP.strip(), raw_orders="dedup_orders",
                             raw_order_items="dedup_items", raw_payments="dedup_payments")
 
-STREAM_ORDER_FACTS_UPSERT = f"{_STREAM_MODELS}\nSELECT * FROM fct_orders"
+STREAM_ORDER_FACTS_UPSERT = f"{STREAM_MODELS}\nSELECT * FROM fct_orders"
 
-STREAM_DAILY_REVENUE = f"{_STREAM_MODELS}\nSELECT * FROM fct_daily_revenue"
+STREAM_DAILY_REVENUE = f"{STREAM_MODELS}\nSELECT * FROM fct_daily_revenue"
 
-STREAM_CUSTOMER_SPEND = f"""{_STREAM_MODELS}
+STREAM_CUSTOMER_SPEND = f"""{STREAM_MODELS}
 SELECT customer_id, count(*) AS lifetime_orders_count,
        CAST(sum(net_order_revenue) AS DECIMAL(38,2)) AS lifetime_net_spend,
        max(order_date) AS most_recent_order_date,

@@ -11,12 +11,22 @@ from decimal import Decimal
 
 import duckdb
 
+from shoplake.operators.marts_sql import MODEL_CTES
+from shoplake.streaming.streaming_sql import STREAM_MODELS
+from tests.plain_models import plain_models
+
+BUILT_PLAINLY = ("fct_orders", "dim_customers", "fct_product_performance")
+
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
+    views = tuple((os.path.basename(path)[: -len(".parquet")], path) for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))))
+    for name, path in views:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if any(name in sql for name in BUILT_PLAINLY):
+        staging = STREAM_MODELS if sql.startswith(STREAM_MODELS) else MODEL_CTES
+        for name, table in plain_models(tables_dir, views, staging).items():
+            con.register(name, table)
     rel = con.sql(sql)
     cols = [c for c in rel.columns]
     return cols, rel.fetchall()

@@ -52,9 +52,13 @@ BATCH_JOBS = [n[: -len("_job")] for n in dir(jobs) if n.endswith("_job") and not
      "profile_", "return_risk", "customer_spend_forecast", "lineage_", "models_skipped"))]
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+# The jobs of these return what they stored, so their own plans are looked at.
+MARTS = ["order_facts", "daily_revenue", "customers", "lifetime_value", "products", "product_performance"]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS + MARTS)
 def test_plan_has_no_python_udf_cartesian_or_global_window(spark, sf0001, name):
-    df = getattr(jobs, f"{name}_job")(spark, sf0001)
+    df = getattr(jobs, name if name in MARTS else f"{name}_job")(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan, banned
