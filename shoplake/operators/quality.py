@@ -54,7 +54,7 @@ def _result(table: str, column: str, check: str, failures: F.Column) -> list[F.C
 
 
 def run_checks(tables: dict[str, DataFrame], checks: Iterable[CheckSpec]) -> DataFrame:
-    """One row per check: table, column, check, failure count and pass/fail.
+    """One row per check: table, column, check, failure count and pass, fail or warn.
 
     ``failures`` is the number of rows the check returns: duplicated values,
     NULL rows or distinct unexpected values.  Every check runs regardless of
@@ -108,11 +108,11 @@ def run_checks(tables: dict[str, DataFrame], checks: Iterable[CheckSpec]) -> Dat
     counted = union_all(frames)
     # An empty table yields no counts: its checks find no failure and still get their row.
     listed = counted.sparkSession.createDataFrame(
-        list(dict.fromkeys((c.table, c.column, c.check) for c in checks)),
-        "table_name string, column_name string, check_name string")
+        list({(c.table, c.column, c.check): (c.table, c.column, c.check, c.on_failure) for c in checks}.values()),
+        "table_name string, column_name string, check_name string, on_failure string")
     out = listed.join(counted, ["table_name", "column_name", "check_name"], "left").withColumn(
         "failures", F.coalesce("failures", F.lit(0)).cast("bigint"))
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("on_failure"))).drop("on_failure")
 
 
 def source_freshness(

@@ -348,6 +348,13 @@ def refresh_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.refresh_from_extracts(spark, tables_dir, resume=False)
 
 
+def rebuild_from_redeliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build every model from the current version of each delivered record."""
+    from shoplake.plans.redeliveries import rebuild_from_redeliveries
+
+    return rebuild_from_redeliveries(spark, tables_dir)
+
+
 def resume_refresh_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish the stopped refresh of every shop, reusing marts it already committed for the same inputs."""
     from shoplake.plans import pipeline

@@ -16,6 +16,7 @@ tables and results as one uninterrupted run.
 from __future__ import annotations
 
 import hashlib
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ from shoplake.sources.declarations import (
 from shoplake.sources.store import LayerStore
 
 RESULT_SCHEMA = "node_name string, node_type string, status string, failures bigint"
+RUN_SCHEMA = "node_name string, seconds double, row_count bigint"
 
 # Layer of extracts that are read where they lie; the raw layer holds only validated loads.
 EXTRACTS = "extracts"
@@ -98,18 +100,24 @@ def refresh_models(
     resume: bool = False,
     on_node_done: Callable[[str], None] | None = None,
     source_layer: str = "raw",
+    delivered: dict[str, DataFrame] | None = None,
+    count_rows: bool = False,
 ) -> DataFrame:
     """Rebuild the staging views and marts over raw tables and record every model and check.
 
-    The raw tables must be in ``source_layer``.  Returns one row per
-    model (``success``/``skipped``) and check (``pass``/``fail``/``skipped``),
-    also stored as ``refresh_results`` in the audit layer.
+    The raw tables must be in ``source_layer``; their checks read the tables in
+    ``delivered`` instead, where given.  Returns one row per model
+    (``success``/``skipped``) and check (``pass``/``fail``/``warn``/``skipped``),
+    also stored as ``refresh_results`` in the audit layer.  ``refresh_runs``
+    beside it has the seconds that each model, and each table's checks, took,
+    and with ``count_rows`` the rows of each model.
     """
     spark = store.spark
     raw_db = store.database(source_layer)
     raw = {t: spark.table(f"{raw_db}.{t}") for t in RAW_TABLES}
     run_key = input_fingerprint(spark, raw)
     results: list[tuple[str, str, str, int | None]] = []
+    runs: list[tuple[str, float, int | None]] = []
     failed_nodes: set[str] = set()
 
     def record_checks(node: str, relation: DataFrame | None) -> None:
@@ -119,14 +127,18 @@ def refresh_models(
         if relation is None:
             results.extend((c.node_name, "check", "skipped", None) for c in mine)
             return
-        for row in run_checks({node: relation}, mine).collect():
+        began = time.monotonic()
+        found = run_checks({node: relation}, mine).collect()
+        # Checks of one table share their passes over it, and so their time.
+        runs.extend((c.node_name, time.monotonic() - began, None) for c in mine)
+        for row in found:
             spec = next(c for c in mine if c.column == row.column_name and c.check == row.check_name)
             results.append((spec.node_name, "check", row.status, row.failures))
             if row.status == "fail":
                 failed_nodes.add(node)
 
     for t in RAW_TABLES:
-        record_checks(t, raw[t])
+        record_checks(t, (delivered or raw)[t])
 
     skipped: set[str] = set()
     for model in BUILD_ORDER:
@@ -136,6 +148,7 @@ def refresh_models(
             results.append((model, "model", "skipped", None))
             record_checks(model, None)
             continue
+        began = time.monotonic()
         if model in STAGING_MODELS:
             relation_name = store.publish_view(
                 staging_sql(model, f"`{raw_db}`.`{STAGING_SOURCES[model]}`"), model, "staging")
@@ -149,10 +162,12 @@ def refresh_models(
             else:
                 relation = store.read(model, "marts")
         results.append((model, "model", "success", None))
+        runs.append((model, time.monotonic() - began, relation.count() if count_rows else None))
         record_checks(model, relation)
         if on_node_done is not None:
             on_node_done(model)
 
+    store.publish_table(spark.createDataFrame(runs, RUN_SCHEMA), "refresh_runs", "audit", run_key=run_key)
     out = spark.createDataFrame(results, RESULT_SCHEMA)
     version = store.publish_table(out, "refresh_results", "audit", run_key=run_key)
     return store.read_version("refresh_results", "audit", version)

@@ -171,12 +171,17 @@ FRESHNESS_RULES: tuple[FreshnessRule, ...] = (
 
 @dataclass(frozen=True)
 class CheckSpec:
-    """One declared data check: ``unique``, ``not_null`` or ``accepted_values``."""
+    """One declared data check: ``unique``, ``not_null`` or ``accepted_values``.
+
+    ``on_failure`` is its status when it finds something: ``fail`` keeps models
+    downstream from being built, ``warn`` does not.
+    """
 
     table: str
     column: str
     check: str
     values: tuple[str, ...] = ()
+    on_failure: str = "fail"
 
     @property
     def node_name(self) -> str:
