@@ -25,7 +25,7 @@ BUCKETS = 1 << 18
 SEGMENT_WORDS = 64
 SLOTS_AT_ONCE = 500_000
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+WORD_PLACE = re.compile(rb"\S+")
 _SPACES = bytes(32 if chr(i) in "!\"#$%&()*+,./:;<=>?@[\\]^_`{|}~0123456789" else i for i in range(256))
 
 
@@ -39,7 +39,7 @@ def word_features(words: list[bytes], lexicon: frozenset[bytes]) -> tuple[np.nda
     Letter groups are three bytes of the word in a frame, beginnings and
     endings are up to five.  Words without a letter have none.
     """
-    lettered = np.array([i for i, word in enumerate(words) if word.isalpha() or LETTER.search(word.decode("utf-8"))], np.int64)
+    lettered = np.array([i for i, word in enumerate(words) if word.isalpha() or any(map(str.isalpha, word.decode("utf-8")))], np.int64)
     framed = [b"^%b$" % words[i].lower() for i in lettered.tolist()]
     sizes = np.array([len(word) for word in framed], np.int64)
     ends = np.cumsum(sizes)
@@ -78,15 +78,50 @@ def segments(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts + np.arange(lengths.sum()), np.append(first, rows.sum())
 
 
-def forward_backward(scores: np.ndarray, transitions: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
+def messages(factors: np.ndarray, steps: np.ndarray, rows: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each row of slots hears from the words before it and after it in its text.
+
+    ``rows`` has each text's first row and, at the end, their number; ``used``
+    says which slots hold a word.  A row is passed through as one matrix, so a
+    text takes as many steps as it has rows.
+    """
+    before, after = np.ones_like(factors[:, 0]), np.ones_like(factors[:, 0])
+    count = np.diff(rows)
+    several = np.repeat(count > 1, count)
+    through = np.zeros((len(factors), *steps.shape), factors.dtype)
+    part = factors[several]
+    matrix = np.eye(len(steps), dtype=factors.dtype) * part[:, 0, None]
+    for t in range(1, factors.shape[1]):
+        longer = (matrix @ steps) * part[:, t, None]
+        longer /= longer.max(axis=(1, 2), keepdims=True)
+        matrix = np.where(used[several, t, None, None], longer, matrix)
+    through[several] = matrix
+    for nth in range(1, count.max(initial=0)):
+        row = rows[:-1][count > nth] + nth
+        heard = np.einsum("rl,rlm->rm", before[row - 1], through[row - 1]) @ steps
+        before[row] = heard / heard.sum(axis=1, keepdims=True)
+    for nth in range(1, count.max(initial=0)):
+        row = rows[1:][count > nth] - nth
+        heard = np.einsum("rlm,rm->rl", through[row], after[row]) @ steps.T
+        after[row - 1] = heard / heard.sum(axis=1, keepdims=True)
+    return before, after
+
+
+def forward_backward(scores: np.ndarray, transitions: np.ndarray, pairs: np.ndarray | None = None,
+                     rows: np.ndarray | None = None, used: np.ndarray | None = None) -> np.ndarray:
     """Chances of each label for each slot of ``(rows, slots, labels)``.
 
-    ``pairs``, if given, is filled with how often labels are expected to follow each other.
+    Every row is a chain of its own, or part of one if ``rows`` and ``used`` say,
+    as for ``messages``, how texts are laid out.  ``pairs``, if given, is filled with how often labels
+    are expected to follow each other.
     """
     factors = np.exp(scores - scores.max(axis=2, keepdims=True))
     steps = np.exp(transitions)
     forward, backward = np.empty_like(factors), np.ones_like(factors)
     at = factors[:, 0]
+    if rows is not None:
+        before, backward[:, -1] = messages(factors, steps, rows, used)
+        at = at * before
     forward[:, 0] = at / at.sum(axis=1, keepdims=True)
     for t in range(1, factors.shape[1]):
         at = (forward[:, t - 1] @ steps) * factors[:, t]
@@ -94,6 +129,8 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, pairs: np.ndar
     for t in range(factors.shape[1] - 2, -1, -1):
         at = (backward[:, t + 1] * factors[:, t + 1]) @ steps.T
         backward[:, t] = at / at.sum(axis=1, keepdims=True)
+        if used is not None:
+            backward[~used[:, t + 1], t] = 1
     chances = forward * backward
     chances /= chances.sum(axis=2, keepdims=True)
     if pairs is not None:
@@ -152,7 +189,10 @@ class LanguageModel:
         slots[places] = scores[:, :-1]
         if not len(slots):
             return [(slots, np.empty(0)) for _ in texts]
-        chances = forward_backward(slots.reshape(-1, SEGMENT_WORDS, slots.shape[1]), self.transitions)
+        used = np.zeros(len(slots), bool)
+        used[places] = True
+        chances = forward_backward(slots.reshape(-1, SEGMENT_WORDS, slots.shape[1]), self.transitions, rows=rows,
+                                   used=used.reshape(-1, SEGMENT_WORDS))
         chances = chances.reshape(slots.shape)[places]
         ends = np.cumsum(lengths)
         return [(chances[a:b], scores[a:b, -1]) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
@@ -259,3 +299,32 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     return documents.withColumn("_found", predict("text")).select(
         *[c for c in documents.columns if c not in ("lang_pred", "score")], "_found.lang_pred", "_found.score")
+
+
+def language_runs(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """``documents`` with ``runs``: stretches of each text in one language, as ``lang`` and ``text``, in order.
+
+    A run goes on to the next word of another language; words without letters
+    stay with the run before them.  The runs of a text add up to it, except for
+    marks and white space before its first word.  A text without letters has
+    one run in ``und``, an empty one none.
+    """
+    known = WordScores(model)
+
+    @F.arrow_udf("array<struct<lang:string,text:string>>")
+    def label(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in utf8(texts):
+            places = [match.start() for match in WORD_PLACE.finditer(text.translate(_SPACES))]
+            langs = [UNKNOWN] * len(places)
+            if places and model.languages:
+                (chances, letters), = model.label([text], known)
+                last = next((model.languages[i] for i in chances[letters > 0].argmax(axis=1)), UNKNOWN)
+                for at, (best, has_letter) in enumerate(zip(chances.argmax(axis=1).tolist(), letters.tolist())):
+                    langs[at] = last = model.languages[best] if has_letter else last
+            starts = [i for i, lang in enumerate(langs) if i == 0 or lang != langs[i - 1]]
+            cuts = [places[i] for i in starts] + [len(text)]
+            found.append([{"lang": langs[i], "text": text[a:b].decode("utf-8")} for i, a, b in zip(starts, cuts, cuts[1:])])
+        return pa.array(found, pa.list_(pa.struct([("lang", pa.string()), ("text", pa.string())])))
+
+    return documents.withColumn("runs", label("text"))

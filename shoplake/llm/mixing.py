@@ -91,11 +91,21 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_pa
 
 
 def take_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """``documents`` as the mix takes them: a row for each copy.
+    """``documents`` as the mix takes them: a row for each copy, sorted by its own finish time.
 
-    Of rows equal in id, source and text one is repeated as often as all of
-    them are taken.
+    Finish times of a document's copies lie as far apart as one pass through
+    its source takes, so copies are spread over the result.  Of rows equal in
+    id, source and text one is repeated, evenly spread, as often as all of them
+    are taken.  Sorted are ranges of rows, each written as a file of its own.
     """
-    decisions = mix.groupBy("row").agg(F.sum("copies").cast("int").alias("_copies"), F.count(F.lit(1)).alias("rows"))
+    last = F.col("finish") + (F.col("copies") - 1) * F.try_divide("source_size", "target")
+    decisions = mix.groupBy("row").agg(
+        F.sum("copies").cast("int").alias("_copies"), F.count(F.lit(1)).alias("rows"),
+        F.min(F.when(F.col("copies") > 0, F.col("finish"))).alias("_first"),
+        F.max(F.when(F.col("copies") > 0, last)).alias("_last"))
     taken = apply_decisions(documents, list(NAMED_BY), decisions.where("_copies > 0"))
-    return taken.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
+    taken = taken.withColumn("_nth", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    between = (F.col("_last") - F.col("_first")) / F.greatest(F.col("_copies") - 1, F.lit(1))
+    order = ["_finish", "doc_id", "_nth"]
+    taken = taken.withColumn("_finish", F.col("_first") + F.col("_nth") * between)
+    return taken.repartitionByRange(*order).sortWithinPartitions(*order).select(documents.columns)

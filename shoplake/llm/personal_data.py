@@ -31,7 +31,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN_ADDRESS = re.compile(r"[^\s/@:]+:[^\s/@]+@[^\s/\"'<>]+")
 ANNOUNCED = r"(?:[ _-]?(?:no|number|key|id))?\.?[ ]?[:=]?[ ]?[\"']?"
-IDENTIFIER = re.compile(ANNOUNCED + r"([A-Za-z0-9_-]{6,})", re.I)
+#: The value starts with a digit or after something other than a letter: "tokenization2020" announces nothing.
+IDENTIFIER = re.compile(ANNOUNCED + r"(?:(?<![a-z])|(?=[0-9]))([a-z0-9_-]{6,})", re.I | re.A)
 IBAN = re.compile(ANNOUNCED + r"([A-Z]{2}[0-9]{2}(?:[ -]?[A-Z0-9]){11,30})", re.I | re.A)
 #: Characters of an IBAN by country.
 IBAN_LENGTHS = {country: length for length, countries in {

@@ -117,9 +117,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
     """Fit on about ``documents_per_class`` labelled documents of each class, which go to the driver.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``toxic`` (0, 1 or null, which is ignored).  Where one class is sampled more
-    thinly, the scores are fitted to the shares among all labels.  With labels of one class only, all
-    scores say that class; with none, 0.
+    ``toxic`` (0, 1 or null, which is ignored).  Scores are fitted to the shares
+    of both classes among all labels, however thinly they were sampled.  With
+    labels of one class only, all scores say that class; with none, 0.
     """
     sample, shares = sample_per_class(labels.where("toxic in (0, 1)"), "toxic", documents_per_class)
     # Of the sample's size, which is bounded above.
@@ -128,8 +128,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame,
     texts, targets = utf8(rows["text"].combine_chunks()) if len(rows) else [], rows["toxic"].to_pylist()
     if len(set(targets)) < 2:
         return ToxicityModel(np.empty(0, np.uint32), np.empty(0), 30.0 if 1 in targets else -30.0)
-    model = fit_ftrl(texts, targets)
-    return model if shares[0] == shares[1] else calibrated(model, texts, targets, shares)
+    return calibrated(fit_ftrl(texts, targets), texts, targets, shares)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -51,3 +51,17 @@ def test_taking_the_mix(table, odd_rows):
     expected = sorted(str(r.doc_id) for r in mix.collect() for _ in range(r.copies))
     assert sorted(str(r.doc_id) for r in take_mix(table(rows), mix).collect()) == expected
     assert take_mix(table(rows), mix).columns == table(rows).columns
+
+
+def test_copies_lie_apart_in_order_of_finish_times(table):
+    """One small source, taken three times over, among a large one."""
+    rows = [(i, f"word {i}", None, "a") for i in range(20)] + [(100 + i, f"text {i}", None, "b") for i in range(300)]
+    mix = mix_sources(table(rows))
+    known = {r.doc_id: (r.finish, r.source_size / r.target, r.copies) for r in mix.collect()}
+    taken = [r.doc_id for r in take_mix(table(rows), mix).collect()]
+    assert all(copies == 3 for i, (_, _, copies) in known.items() if i < 100)
+    assert len(taken) == sum(copies for *_, copies in known.values())
+    times = [known[i][0] + taken[:at].count(i) * known[i][1] for at, i in enumerate(taken)]
+    assert all(b > a - 1e-9 for a, b in zip(times, times[1:]))
+    places = {i: [at for at, j in enumerate(taken) if i == j] for i in range(20)}
+    assert min(b - a for own in places.values() for a, b in zip(own, own[1:])) > 50

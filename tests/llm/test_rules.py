@@ -97,3 +97,11 @@ def test_iban_in_groups():
             assert iban[-6:] not in personal_data.mask(text, personal_data.find_spans(text))
     wrong = "IBAN DE88 3704 0044 0532 0130 00"
     assert not [span for span in personal_data.find_spans(wrong) if span[2] == "account"]
+
+
+def test_words_that_hold_a_cue_announce_nothing():
+    """All values are made up."""
+    for text in ("tokenization2020", "accountability-2020", "secretary2024", "passwordless2024"):
+        assert personal_data.find_spans(text) == []
+    for text in ("account 20201234", "account20201234", "token: ab12cd34", "secret_key=ab12cd34", "passport no. X1234567"):
+        assert [kind for *_, kind in personal_data.find_spans(text)] == ["account"]
