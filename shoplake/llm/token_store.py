@@ -23,7 +23,7 @@ from shoplake.llm.words import utf8
 
 ROWS_PER_INDEX_ENTRY = 1000
 STRIPE_BYTES = 16 << 20
-ROW = "part int, doc_id long, n_tokens long, ids array<int>"
+ROW = "part int, place long, doc_id long, n_tokens long, ids array<int>"
 
 
 def write_token_store(documents: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -31,20 +31,21 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_file: str, end_
 
     ``documents`` needs ``doc_id`` (an integer) and ``text``.  Files follow each
     other in order of ``doc_id``, nulls first, and rows in a file do too; rows
-    with one id are ordered by a hash of their texts.  The column ``part``
-    numbers the files.  A null text is stored as ``end_id`` alone, and an empty
+    with one id are ordered by a hash of their texts.  The columns ``part`` and
+    ``place`` number the files and the rows in each.  A null text is stored as ``end_id`` alone, and an empty
     table as a folder without rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, part = word_ids(tokenizer_file), TaskContext.get().partitionId()
-        end = np.array([end_id], "<u4").tobytes()
+        end, place = np.array([end_id], "<u4").tobytes(), 0
         for batch in batches:
             encoded = [ids.encode(text) + end for text in utf8(batch["text"])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(encoded), part, np.int32)), batch["doc_id"],
+                [pa.array(np.full(len(encoded), part, np.int32)), pa.array(np.arange(place, place + len(encoded))), batch["doc_id"],
                  pa.array([len(text) // 4 for text in encoded], pa.int64()), id_lists(encoded)],
-                ["part", "doc_id", "n_tokens", "ids"])
+                ["part", "place", "doc_id", "n_tokens", "ids"])
+            place += len(encoded)
 
     order = ["doc_id", "text_hash"]
     (documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
@@ -57,7 +58,7 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_file: str, end_
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """``part``, ``doc_id``, ``n_tokens`` and ``ids`` of a store; filters on ``doc_id`` skip stripes."""
+    """``part``, ``place``, ``doc_id``, ``n_tokens`` and ``ids`` of a store; filters on ``doc_id`` skip stripes."""
     return spark.read.schema(ROW).orc(path)
 
 
@@ -75,13 +76,12 @@ def token_positions(store: DataFrame) -> DataFrame:
 
     Ids are counted per file first; only those counts are summed across files.
     """
-    counted = store.select("part", "doc_id", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    counted = store.select("part", "place", "doc_id", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
     files = store.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per file, whatever the number of documents.
     files = files.select("part", F.coalesce(F.sum("in_part").over(earlier), F.lit(0)).alias("before_part"))
-    in_file = Window.partitionBy("part").orderBy("doc_id", "ids_crc32", "n_tokens").rowsBetween(
-        Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return counted.join(F.broadcast(files), "part").select(
         "doc_id", (F.col("before_part") + F.coalesce(F.sum("n_tokens").over(in_file), F.lit(0))).alias("start"),
         "n_tokens", "ids_crc32")
