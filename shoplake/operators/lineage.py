@@ -1,13 +1,11 @@
 """Lineage graph jobs over an edge table ``(upstream, downstream)`` of any size.
 
-Reachability is computed breadth-first for all start nodes at once
-(semi-naive evaluation): each round joins only the pairs found in the
-previous round with the edge table and anti-joins everything already known,
-so a pair's first discovery is its shortest distance.  Rounds run until no
-new pair appears, with no cap on depth or rows.  Each round is written as
-Parquet under the session's shared checkpoint folder and read back, which
-keeps plans small, survives lost executors and stops optimizer constraints
-from compounding across rounds.
+Closures join known paths with known paths, so the reach doubles every round;
+searches from given nodes take a few steps per round and visit only what they
+reach.  Rounds run until no new pair appears, with no cap on depth or rows.
+Each round is written as Parquet under the session's shared checkpoint folder
+and read back, which keeps plans small, survives lost executors and stops
+optimizer constraints from compounding across rounds.
 """
 
 from __future__ import annotations
@@ -35,6 +33,9 @@ def _cut(df: DataFrame) -> DataFrame:
 # bounds the plan size on very deep graphs.
 COMPACT_EVERY = 16
 
+# Steps along the edges that one written round takes when searching from given nodes.
+HOPS_PER_ROUND = 4
+
 
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
@@ -51,31 +52,31 @@ def _keep(rounds: list[DataFrame], new: DataFrame) -> list[DataFrame]:
 def _closure(edges: DataFrame) -> DataFrame:
     """``(node, related, depth)``: shortest path of one or more edges from node to related.
 
-    Each round's new pairs are written once; the known set is the union of
-    those writes (compacted every few rounds), so pairs are rarely rewritten.
+    Paths are joined with paths.  With every pair up to ``reach`` edges apart
+    known, a pair up to twice as far apart has a node on its shortest path
+    exactly ``reach`` edges from the start, so extending only the pairs of that
+    length finds all of them, with exact depths.  Rounds grow with the logarithm
+    of the longest shortest path.
     """
-    step = _cut(distinct_edges(edges).withColumnRenamed("upstream", "src")
-                .withColumnRenamed("downstream", "dst"))
-    frontier = step.select(F.col("src").alias("node"), F.col("dst").alias("related"),
-                           F.lit(1).alias("depth"))
-    rounds = [frontier]
-    depth = 1
-    while True:
-        depth += 1
-        known = _union(rounds).select("node", "related")
-        nxt = (
-            frontier.join(step, frontier["related"] == step["src"])
-            .select("node", F.col("dst").alias("related"))
-            .distinct()
-            .join(known, ["node", "related"], "left_anti")
-            .withColumn("depth", F.lit(depth))
+    step = _cut(distinct_edges(edges).select(
+        F.col("upstream").alias("node"), F.col("downstream").alias("related"), F.lit(1).alias("depth")))
+    rounds, reach = [step], 1
+    longest = step
+    while not longest.isEmpty():
+        known = _union(rounds)
+        onward = known.select(F.col("node").alias("related"), F.col("related").alias("end"),
+                              F.col("depth").alias("more"))
+        found = (
+            longest.select("node", "related").join(onward, "related")
+            .groupBy("node", F.col("end").alias("related"))
+            .agg((F.min("more") + reach).alias("depth"))
+            .join(known.select("node", "related"), ["node", "related"], "left_anti")
         )
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        rounds = _keep(rounds, nxt)
-        frontier = nxt
-    return _union(rounds).select("node", "related", F.col("depth").cast("int").alias("depth"))
+        found = _cut(found)
+        rounds.append(found)
+        reach *= 2
+        longest = found.where(F.col("depth") == reach)
+    return _union(rounds)
 
 
 def downstream_closure(edges: DataFrame) -> DataFrame:
@@ -97,27 +98,22 @@ def reachable_from(edges: DataFrame, start_nodes: DataFrame) -> DataFrame:
     is itself reachable from a start node.
     """
     step = _cut(distinct_edges(edges))
-    frontier = start_nodes.select("node").distinct().join(
-        step, F.col("node") == F.col("upstream")
-    ).select(F.col("downstream").alias("node")).distinct()
-    frontier = _cut(frontier.withColumn("depth", F.lit(1)))
-    rounds = [frontier]
-    depth = 1
+    frontier, depth, rounds = start_nodes.select("node").distinct(), 0, []
     while True:
-        depth += 1
-        known = _union(rounds).select("node")
-        nxt = (
-            frontier.join(step, frontier["node"] == step["upstream"])
-            .select(F.col("downstream").alias("node")).distinct()
-            .join(known, "node", "left_anti")
-            .withColumn("depth", F.lit(depth))
-        )
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
-            break
-        rounds = _keep(rounds, nxt)
-        frontier = nxt
-    return _union(rounds).select("node", F.col("depth").cast("int").alias("depth"))
+        hops = []
+        for _ in range(HOPS_PER_ROUND):
+            depth += 1
+            frontier = frontier.join(step, frontier["node"] == step["upstream"]).select(
+                F.col("downstream").alias("node")).distinct()
+            hops.append(frontier.withColumn("depth", F.lit(depth)))
+        found = _union(hops).groupBy("node").agg(F.min("depth").alias("depth"))
+        if rounds:
+            found = found.join(_union(rounds).select("node"), "node", "left_anti")
+        found = _cut(found)
+        rounds = _keep(rounds, found)
+        frontier = found.where(F.col("depth") == depth).select("node")
+        if frontier.isEmpty():
+            return _union(rounds)
 
 
 def models_skipped_after_failure(edges: DataFrame, failed_nodes: Iterable[str] = ("shop_raw.orders",)) -> DataFrame:

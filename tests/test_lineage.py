@@ -70,3 +70,23 @@ def test_long_chain_has_exact_depths(spark):
     assert ("n0", "n40", 40) in got and ("n5", "n6", 1) in got
     levels = dict(as_set(lineage.lineage_build_levels(edges)))
     assert levels["n40"] == 40
+
+
+def test_closure_rounds_grow_with_the_logarithm_of_the_depth(spark, monkeypatch):
+    rounds = []
+    cut = lineage._cut
+    monkeypatch.setattr(lineage, "_cut", lambda df: rounds.append(1) or cut(df))
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(40)] + [("n40", "n7")],
+                                  "upstream string, downstream string")
+    got = {(a, b): d for a, b, d in as_set(lineage.downstream_closure(edges))}
+    assert len(rounds) <= 8  # the edges, then at most seven rounds
+    assert got["n0", "n40"] == 40 and got["n40", "n39"] == 33 and got["n7", "n7"] == 34
+    assert len(got) == 7 * 40 - 21 + 34 * 34
+
+
+def test_search_from_nodes_keeps_shortest_depths_over_rounds(spark):
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(11)] + [("n0", "n6"), ("n11", "n2")],
+                                  "upstream string, downstream string")
+    starts = spark.createDataFrame([("n0",), ("nowhere",)], "node string")
+    got = dict(as_set(lineage.reachable_from(edges, starts)))
+    assert got == {"n1": 1, "n2": 2, "n3": 3, "n4": 4, "n5": 5, "n6": 1, "n7": 2, "n8": 3, "n9": 4, "n10": 5, "n11": 6}
