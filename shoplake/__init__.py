@@ -7,4 +7,4 @@ lineage tables.  Every operator is a plain function from DataFrames to a
 DataFrame, so Catalyst plans each mart as one query.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

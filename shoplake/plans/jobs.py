@@ -362,6 +362,13 @@ def resume_refresh_after_stop_job(spark: SparkSession, tables_dir: str) -> DataF
     return pipeline.resume_shops(spark, tables_dir)
 
 
+def recorded_lineage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each model of every shop read in its last refresh, with row counts."""
+    from shoplake.plans import pipeline
+
+    return pipeline.recorded_lineage(spark, tables_dir)
+
+
 def source_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staleness of each declared source at the default time."""
     from shoplake.plans import pipeline

@@ -296,6 +296,17 @@ def resume_shops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _per_shop(lambda shop, store: refresh_from_extracts(spark, tables_dir, True, store, shop), spark)
 
 
+def recorded_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh every shop, going on where a stopped refresh ended, and return what each built model read.
+
+    One row per shop, model and table or model that it reads itself, with the
+    rows that one held.  The reads come from the plans that ran, so a model
+    changed to read another table shows it.  Skipped models have no rows.
+    """
+    resume_shops(spark, tables_dir)
+    return _per_shop(lambda shop, store: store.read("refresh_reads", "audit"), spark)
+
+
 def nightly_runs(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
     """The nightly run of every shop; a stage that fails stops only its own shop."""
     return _per_shop(lambda shop, store: nightly_run(spark, tables_dir, as_of, store, shop=shop), spark)

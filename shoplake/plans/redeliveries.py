@@ -60,7 +60,7 @@ def rebuild_from_redeliveries(spark: SparkSession, tables_dir: str, store: Layer
     for name, rows in delivered.items():
         store.publish_table(settle(rows, RAW_KEYS[name]), name, SETTLED)
     checks = tuple(replace(c, on_failure="warn") if c.table in RAW_TABLES else c for c in MODEL_CHECKS)
-    results = refresh_models(store, checks, source_layer=SETTLED, delivered=delivered, count_rows=True)
+    results = refresh_models(store, checks, source_layer=SETTLED, delivered=delivered)
     counted = results.join(store.read("refresh_runs", "audit").select("node_name", "row_count"), "node_name", "left")
     version = store.publish_table(counted.select(*results.columns, "row_count"), "rebuild_results", "audit")
     return store.read_version("rebuild_results", "audit", version)

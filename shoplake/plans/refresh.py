@@ -26,6 +26,7 @@ import shoplake
 from shoplake.operators import finance, marketing, operations
 from shoplake.operators.quality import run_checks
 from shoplake.operators.staging import STAGING_SOURCES, staging_sql
+from shoplake.plans.reads import tables_read
 from shoplake.sources.declarations import (
     MART_MODELS,
     MODEL_CHECKS,
@@ -39,6 +40,7 @@ from shoplake.sources.store import LayerStore
 
 RESULT_SCHEMA = "node_name string, node_type string, status string, failures bigint"
 RUN_SCHEMA = "node_name string, seconds double, row_count bigint"
+READ_SCHEMA = "upstream string, downstream string, upstream_rows bigint"
 
 # Layer of extracts that are read where they lie; the raw layer holds only validated loads.
 EXTRACTS = "extracts"
@@ -101,16 +103,16 @@ def refresh_models(
     on_node_done: Callable[[str], None] | None = None,
     source_layer: str = "raw",
     delivered: dict[str, DataFrame] | None = None,
-    count_rows: bool = False,
 ) -> DataFrame:
     """Rebuild the staging views and marts over raw tables and record every model and check.
 
     The raw tables must be in ``source_layer``; their checks read the tables in
     ``delivered`` instead, where given.  Returns one row per model
     (``success``/``skipped``) and check (``pass``/``fail``/``warn``/``skipped``),
-    also stored as ``refresh_results`` in the audit layer.  ``refresh_runs``
-    beside it has the seconds that each model, and each table's checks, took,
-    and with ``count_rows`` the rows of each model.
+    also stored as ``refresh_results`` in the audit layer.  Beside it,
+    ``refresh_runs`` has the seconds that each model, and each table's checks,
+    took and the rows of each model, and ``refresh_reads`` the tables and models
+    that each built model read, taken from its plan, with their rows.
     """
     spark = store.spark
     raw_db = store.database(source_layer)
@@ -118,6 +120,8 @@ def refresh_models(
     run_key = input_fingerprint(spark, raw)
     results: list[tuple[str, str, str, int | None]] = []
     runs: list[tuple[str, float, int | None]] = []
+    reads: dict[str, list[str]] = {}
+    row_counts: dict[str, int] = {}
     failed_nodes: set[str] = set()
 
     def record_checks(node: str, relation: DataFrame | None) -> None:
@@ -150,23 +154,31 @@ def refresh_models(
             continue
         began = time.monotonic()
         if model in STAGING_MODELS:
-            relation_name = store.publish_view(
-                staging_sql(model, f"`{raw_db}`.`{STAGING_SOURCES[model]}`"), model, "staging")
-            relation = spark.table(relation_name)
+            select = staging_sql(model, f"`{raw_db}`.`{STAGING_SOURCES[model]}`")
+            reads[model] = tables_read(spark.sql(select))
+            relation = spark.table(store.publish_view(select, model, "staging"))
         else:
-            current = store.current("marts", model) if resume else None
-            if current is None or current[1] != run_key:
-                version = store.publish_table(_build_mart(model, store), model, "marts",
-                                              run_key=run_key, tags=MODEL_TAGS.get(model, ()))
+            stored = store.last_commit("marts", model) if resume else None
+            if stored is None or stored.run_key != run_key:
+                mart = _build_mart(model, store)
+                reads[model] = tables_read(mart)
+                version = store.publish_table(mart, model, "marts", run_key=run_key,
+                                              tags=MODEL_TAGS.get(model, ()), reads=reads[model])
                 relation = store.read_version(model, "marts", version)
             else:
+                reads[model] = stored.reads
                 relation = store.read(model, "marts")
         results.append((model, "model", "success", None))
-        runs.append((model, time.monotonic() - began, relation.count() if count_rows else None))
+        row_counts[model] = relation.count()
+        runs.append((model, time.monotonic() - began, row_counts[model]))
         record_checks(model, relation)
         if on_node_done is not None:
             on_node_done(model)
 
+    for table in {t for tables in reads.values() for t in tables} - row_counts.keys():
+        row_counts[table] = spark.table(f"{raw_db}.{table}").count()
+    edges = [(table, model, row_counts[table]) for model, tables in reads.items() for table in tables]
+    store.publish_table(spark.createDataFrame(edges, READ_SCHEMA), "refresh_reads", "audit", run_key=run_key)
     store.publish_table(spark.createDataFrame(runs, RUN_SCHEMA), "refresh_runs", "audit", run_key=run_key)
     out = spark.createDataFrame(results, RESULT_SCHEMA)
     version = store.publish_table(out, "refresh_results", "audit", run_key=run_key)

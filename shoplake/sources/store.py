@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.sources.declarations import (
@@ -29,7 +29,7 @@ from shoplake.sources.declarations import (
     TABLE_DESCRIPTIONS,
 )
 
-COMMIT_SCHEMA = "version string, run_key string, committed_at string"
+COMMIT_SCHEMA = "version string, run_key string, committed_at string, reads array<string>"
 
 
 def layer_database(layer: str | None, prefix: str = DEFAULT_PREFIX) -> str:
@@ -108,12 +108,16 @@ class LayerStore:
     def commits(self, layer: str | None, name: str) -> DataFrame | None:
         return read_if_written(self.spark, COMMIT_SCHEMA, f"{self.table_dir(layer, name)}/_commits")
 
-    def current(self, layer: str | None, name: str) -> tuple[str, str | None] | None:
-        """``(version, run_key)`` of the newest committed version, or None."""
+    def last_commit(self, layer: str | None, name: str) -> Row | None:
+        """The record of the newest committed version, or None."""
         log = self.commits(layer, name)
         if log is None:
             return None
-        row = log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+        return log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
+
+    def current(self, layer: str | None, name: str) -> tuple[str, str | None] | None:
+        """``(version, run_key)`` of the newest committed version, or None."""
+        row = self.last_commit(layer, name)
         return (row.version, row.run_key) if row else None
 
     def version_path(self, layer: str | None, name: str, version: str) -> str:
@@ -122,11 +126,13 @@ class LayerStore:
     def publish_table(
         self, df: DataFrame, name: str, layer: str | None = "marts",
         run_key: str | None = None, tags: tuple[str, ...] = (), partition_by: tuple[str, ...] = (),
+        reads: list[str] | None = None,
     ) -> str:
         """Write ``df`` as a new version and make it current; returns the version id.
 
         Writing to a fresh folder means a failed or stopped write never
         touches the version readers see.  Marts are stored with their documentation.
+        ``reads`` names the tables ``df`` was made from; it is kept with the version.
         """
         is_mart = layer == "marts" and name in MART_MODELS
         if is_mart:
@@ -139,7 +145,7 @@ class LayerStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         committed_at = dt.datetime.now(dt.timezone.utc).isoformat()
-        record = self.spark.createDataFrame([(version, run_key, committed_at)], COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(version, run_key, committed_at, reads)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, name)}/_commits")
         self._register(db, name, path)
         if is_mart:
