@@ -70,13 +70,17 @@ def fct_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Data
     payments that match no order are ignored; an order row that repeats gets
     the same totals on each copy.
     """
-    joined = orders_with_payment_totals(
+    return order_facts_from_totals(orders_with_payment_totals(
         orders_with_item_totals(
             orders.select("order_id", "customer_id", "order_status", "order_date", "order_timestamp"),
             order_item_totals(items),
         ),
         order_payment_totals(payments),
-    )
+    ))
+
+
+def order_facts_from_totals(joined: DataFrame) -> DataFrame:
+    """Order facts from staged orders that carry the totals of their lines and payments."""
     gross = zero_fill("gross_order_amount").cast(MONEY_SUM)
     refunded = zero_fill("total_refunded_amount").cast(MONEY_SUM)
     paid = zero_fill("total_paid_amount").cast(MONEY_SUM)
@@ -92,10 +96,10 @@ def fct_orders(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Data
     )
 
 
-def daily_order_totals(order_facts: DataFrame) -> DataFrame:
-    """Four counts and two sums per order date."""
+def daily_order_totals(order_facts: DataFrame, *more_keys: str) -> DataFrame:
+    """Four counts and two sums per order date, and per value of other columns if named."""
     status = F.col("order_status")
-    return order_facts.groupBy("order_date").agg(
+    return order_facts.groupBy(*more_keys, "order_date").agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(is_fulfilled(status)).alias("completed_orders"),
         F.count_if(status == "cancelled").alias("cancelled_orders"),
@@ -112,7 +116,12 @@ def fct_daily_revenue(order_facts: DataFrame) -> DataFrame:
     net revenue over fulfilled orders, rounded half away from zero to cents,
     NULL on days without fulfilled orders.  Days without orders have no row.
     """
-    return daily_order_totals(order_facts).select(
+    return daily_revenue_from_totals(daily_order_totals(order_facts))
+
+
+def daily_revenue_from_totals(totals: DataFrame) -> DataFrame:
+    """Daily revenue from the counts and sums per order date."""
+    return totals.select(
         "order_date", "total_orders", "completed_orders", "cancelled_orders", "returned_orders",
         "total_gross_revenue", "total_net_revenue",
         ratio_half_away("total_net_revenue", "completed_orders").alias("average_order_value"),

@@ -6,11 +6,14 @@ import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from shoplake.functions import zero_fill
 from shoplake.sources.store import LayerStore, read_if_written
 
 
@@ -86,38 +89,96 @@ def new_attempt(batch_id: int) -> str:
     return f"{batch_id:012d}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+STATE_LOG_SCHEMA = "batch_id bigint, attempt string, name string, bucket int"
+
+# How the files of a state table are laid out: per try the buckets that it wrote.
+PARTITIONS = [StructField("attempt", StringType()), StructField("bucket", IntegerType())]
+
+# Per table the attempt at a micro-batch that last wrote each of its buckets.
+Snapshot = dict[str, dict[int, str]]
+
+
 class BatchState:
-    """Tables that a stream keeps current and changes together.
+    """Tables in hash buckets that a stream keeps current and changes together.
 
-    Every try at a micro-batch writes all its tables into a folder of its own;
-    one appended log line then makes them current at once.  A batch always
-    starts from what the batches before it committed, so a replay after a stop,
-    wherever it came, repeats the same work on the same state.
+    ``tables`` gives each table's key and schema; all rows of a key lie in one
+    bucket.  A micro-batch rewrites only the buckets it touches, in a folder of
+    its own try, and one appended log file then makes them current at once.  A
+    batch always starts from what the batches before it committed, so a replay
+    after a stop, wherever it came, repeats the same work on the same state.
     """
 
-    def __init__(self, spark: SparkSession, home: str):
+    def __init__(self, spark: SparkSession, home: str, tables: dict[str, tuple[str, StructType | str]],
+                 buckets: int):
         self.spark, self.home, self.log = spark, home, f"{home}/_batches"
-
-    def committed(self, before: int | None = None) -> str | None:
-        """The latest committed try, or the latest of the batches before ``before``."""
-        log = read_if_written(self.spark, BATCH_LOG_SCHEMA, self.log)
-        if log is None:
-            return None
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        last = log.agg(F.max(F.struct("batch_id", "attempt")).alias("last")).first()["last"]
-        return last and last["attempt"]
-
-    def read(self, attempt: str | None, name: str, schema: StructType | str) -> DataFrame:
-        if attempt is None:
+        self.tables = {name: (key, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+                       for name, (key, schema) in tables.items()}
+        self.buckets = buckets
+
+    def snapshot(self, before: int | None = None) -> Snapshot:
+        """What is committed, by all batches or by those before ``before``."""
+        found: Snapshot = {name: {} for name in self.tables}
+        log = read_if_written(self.spark, STATE_LOG_SCHEMA, self.log)
+        if log is not None:
+            if before is not None:
+                log = log.where(F.col("batch_id") < before)
+            last = log.groupBy("name", "bucket").agg(F.max(F.struct("batch_id", "attempt")).alias("last"))
+            for row in last.collect():  # one row per bucket of each table
+                found[row["name"]][row["bucket"]] = row["last"]["attempt"]
+        return found
+
+    def _bucket(self, name: str) -> Column:
+        return F.pmod(F.xxhash64(self.tables[name][0]), F.lit(self.buckets)).cast("int")
+
+    def buckets_of(self, name: str, rows: DataFrame) -> set[int]:
+        """The buckets of table ``name`` that hold the keys of ``rows``."""
+        return {row["b"] for row in rows.select(self._bucket(name).alias("b")).distinct().collect()}
+
+    def read(self, snapshot: Snapshot, name: str, buckets: set[int] | None = None) -> DataFrame:
+        """A table as of ``snapshot``, or only some of its buckets; no other files are read."""
+        schema = self.tables[name][1]
+        by_attempt: dict[str, list[int]] = {}
+        for bucket, attempt in snapshot[name].items():
+            if buckets is None or bucket in buckets:
+                by_attempt.setdefault(attempt, []).append(bucket)
+        if not by_attempt:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(f"{self.home}/state/{attempt}/{name}")
-
-    def write(self, attempt: str, name: str, df: DataFrame) -> DataFrame:
-        """Store a table for this try and return it as stored."""
-        path = f"{self.home}/state/{attempt}/{name}"
-        df.write.parquet(path)
+        folder = f"{self.home}/state/{name}"
+        current = reduce(or_, [(F.col("attempt") == attempt) & F.col("bucket").isin(held)
+                               for attempt, held in by_attempt.items()])
+        stored = StructType(schema.fields + PARTITIONS)
+        return (self.spark.read.schema(stored).option("basePath", folder)
+                .parquet(*[f"{folder}/attempt={attempt}" for attempt in by_attempt])
+                .where(current).select(*schema.fieldNames()))
+
+    def write(self, snapshot: Snapshot, attempt: str, name: str, buckets: set[int], rows: DataFrame) -> DataFrame:
+        """Replace ``buckets`` of a table by ``rows``, note it in ``snapshot`` and return them as stored."""
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.tables[name][1].fields])
+        (typed.withColumn("bucket", self._bucket(name)).hint("rebalance", "bucket")
+         .write.partitionBy("bucket").parquet(f"{self.home}/state/{name}/attempt={attempt}"))
+        snapshot[name] = snapshot[name] | dict.fromkeys(buckets, attempt)
+        return self.read(snapshot, name, buckets)
+
+    def keep(self, attempt: str, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows that several steps of one try need, and return them as stored."""
+        path = f"{self.home}/changes/{attempt}/{name}"
+        rows.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, batch_id: int, attempt: str) -> None:
-        self.spark.createDataFrame([(batch_id, attempt)], BATCH_LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log)
+    def commit(self, snapshot: Snapshot, batch_id: int, attempt: str) -> None:
+        """Make all buckets that this try wrote current at once."""
+        written = [(batch_id, attempt, name, bucket) for name, held in snapshot.items()
+                   for bucket, by in held.items() if by == attempt]
+        self.spark.createDataFrame(written, STATE_LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log)
+
+
+def summed(rows: DataFrame, *keys: str) -> DataFrame:
+    """All other columns summed per key; nulls add nothing."""
+    return rows.groupBy(*keys).agg(*[F.sum(zero_fill(c)).alias(c) for c in rows.columns if c not in keys])
+
+
+def changes(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
+    """What to add to the sums per key to get from ``before`` to ``after``; unchanged keys are left out."""
+    sums = [c for c in after.columns if c not in keys]
+    minus = before.select(*keys, *[(-F.col(c)).alias(c) for c in sums])
+    return summed(after.unionByName(minus), *keys).where(reduce(or_, [F.col(c) != 0 for c in sums]))

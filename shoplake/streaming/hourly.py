@@ -2,8 +2,8 @@
 
 An order counts once, in the hour of its earliest-arriving row (least
 ``ingested_at``, then least ``order_timestamp``).  The first-seen state is
-merged per micro-batch and only the hours whose count may change are
-recomputed, so late rows of any delay still land in their hour.
+merged per micro-batch, and what that changes in each hour is added to the
+stored counts, so late rows of any delay still land in their hour.
 """
 
 from __future__ import annotations
@@ -15,14 +15,20 @@ from shoplake.sources.declarations import RAW_SCHEMAS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming.common import (
     BatchState,
+    changes,
     file_stream,
     new_attempt,
     run_until_caught_up,
     stream_home,
+    summed,
 )
 
-FIRST_SEEN_SCHEMA = "order_id string, ingested_at timestamp_ntz, order_timestamp timestamp_ntz"
-HOURLY_SCHEMA = "window_start timestamp_ntz, orders bigint"
+# Key and columns of each table that the stream keeps.
+TABLES = {
+    "first_seen": ("order_id", (
+        "order_id string, ingested_at timestamp_ntz, order_timestamp timestamp_ntz")),
+    "hourly_counts": ("window_start", "window_start timestamp_ntz, orders bigint"),
+}
 
 
 def first_seen(rows: DataFrame) -> DataFrame:
@@ -44,28 +50,28 @@ def hourly_counts(seen: DataFrame) -> DataFrame:
 
 
 def hourly_order_counts_stream(spark: SparkSession, orders_path: str, store: LayerStore,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the stream until caught up and return the hourly counts."""
-    home = stream_home(store, "hourly_orders", [orders_path])
-    state = BatchState(spark, home)
+                               max_files_per_trigger: int | None = None, buckets: int = 32) -> DataFrame:
+    """Run the stream until caught up and return the hourly counts.
+
+    Another number of ``buckets`` starts a new state from all arrived files.
+    """
+    home = stream_home(store, f"hourly_orders_{buckets}", [orders_path])
+    state = BatchState(spark, home, TABLES, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = first_seen(batch)
-        last, attempt = state.committed(before=batch_id), new_attempt(batch_id)
-        seen_old = state.read(last, "first_seen", FIRST_SEEN_SCHEMA)
-        ids = new.select("order_id")
-        merged = first_seen(seen_old.join(ids, "order_id", "left_semi").unionByName(new))
-        seen = state.write(attempt, "first_seen", seen_old.join(ids, "order_id", "left_anti").unionByName(merged))
-        hours = (seen_old.join(ids, "order_id", "left_semi").select(hour_start("order_timestamp").alias("h"))
-                 .union(merged.select(hour_start("order_timestamp").alias("h")))
-                 .where(F.col("h").isNotNull()).distinct().withColumnRenamed("h", "window_start"))
-        counts_old = state.read(last, "hourly_counts", HOURLY_SCHEMA)
-        fresh = hourly_counts(seen.join(
-            hours, hour_start("order_timestamp") == hours["window_start"], "left_semi"))
-        state.write(attempt, "hourly_counts", counts_old.join(hours, "window_start", "left_anti").unionByName(fresh))
-        state.commit(batch_id, attempt)
+        attempt, last = new_attempt(batch_id), state.snapshot(before=batch_id)
+        now = dict(last)
+        new = state.keep(attempt, "new_orders", first_seen(batch))
+        touched = state.buckets_of("first_seen", new)
+        old = state.read(last, "first_seen", touched)
+        seen = state.write(now, attempt, "first_seen", touched, first_seen(old.unionByName(new)))
+        count_changes = state.keep(attempt, "count_changes", changes(hourly_counts(old), hourly_counts(seen), "window_start"))
+        touched = state.buckets_of("hourly_counts", count_changes)
+        counts = summed(state.read(last, "hourly_counts", touched).unionByName(count_changes), "window_start")
+        state.write(now, attempt, "hourly_counts", touched, counts.where(F.col("orders") > 0))
+        state.commit(now, batch_id, attempt)
 
     stream = file_stream(spark, orders_path, RAW_SCHEMAS["raw_orders"], max_files_per_trigger)
     run_until_caught_up(stream.select("order_id", "ingested_at", "order_timestamp"), handle,
                         f"{home}/checkpoint")
-    return state.read(state.committed(), "hourly_counts", HOURLY_SCHEMA)
+    return state.read(state.snapshot(), "hourly_counts")

@@ -1,16 +1,19 @@
 """Order facts kept current from streams of orders, lines and payments.
 
 The three sources are unioned into one stream.  Each micro-batch merges its
-rows into three state tables (latest order row per order id, one row per
-line id, latest payment per payment id), recomputes the order facts of just
-the orders the batch touched, and rewrites only the affected days and
-customers of the daily-revenue and customer-spend tables.  All tables of a
-batch become current together, and a batch replayed after a stop starts from
-the state before its first try, so nothing is counted twice.
+rows into the latest orders, lines and payments, and works out by how much that
+changes the totals of each order, each day and each buyer's days.  Only these
+differences are added to the stored totals, so neither the earlier orders of a
+busy day nor those of an account with a long history are read again.  All
+tables are stored in hash buckets; a batch rewrites the buckets it touches.
+All tables of a batch become current together, and a batch replayed after a
+stop starts from the state before its first try, so nothing is counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,16 +32,37 @@ from shoplake.sources.declarations import RAW_SCHEMAS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming.common import (
     BatchState,
+    changes,
     file_stream,
     new_attempt,
     run_until_caught_up,
     stream_home,
+    summed,
 )
 
-CUSTOMER_SPEND_SCHEMA = (
-    "customer_id string, lifetime_orders_count bigint, lifetime_net_spend decimal(38,2), "
-    "most_recent_order_date date, customer_tier string"
-)
+# Key and columns of each table that the stream keeps.
+TABLES = {
+    "orders_latest": ("order_id", RAW_SCHEMAS["raw_orders"]),
+    "items_latest": ("order_item_id", RAW_SCHEMAS["raw_order_items"]),
+    "payments_latest": ("payment_id", RAW_SCHEMAS["raw_payments"]),
+    "order_totals": ("order_id", (
+        "order_id string, total_items_count bigint, total_units_count bigint, gross_order_amount decimal(38,2), "
+        "total_paid_amount decimal(38,2), total_refunded_amount decimal(38,2)")),
+    "order_facts": ("order_id", (
+        "order_id string, customer_id string, order_status string, order_date date, "
+        "order_timestamp timestamp_ntz, total_items_count bigint, total_units_count bigint, "
+        "gross_order_amount decimal(38,2), total_paid_amount decimal(38,2), "
+        "total_refunded_amount decimal(38,2), net_order_revenue decimal(38,2), is_paid boolean")),
+    "daily_revenue": ("order_date", (
+        "order_date date, total_orders bigint, completed_orders bigint, cancelled_orders bigint, "
+        "returned_orders bigint, total_gross_revenue decimal(38,2), total_net_revenue decimal(38,2), "
+        "average_order_value decimal(38,2)")),
+    "customer_days": ("customer_id", (
+        "customer_id string, order_date date, total_orders bigint, total_net_revenue decimal(38,2)")),
+    "customer_spend": ("customer_id", (
+        "customer_id string, lifetime_orders_count bigint, lifetime_net_spend decimal(38,2), "
+        "most_recent_order_date date, customer_tier string")),
+}
 
 
 def _envelope(df: DataFrame, source: str) -> DataFrame:
@@ -55,90 +79,77 @@ def _part(batch: DataFrame, source: str, cols: list[str]) -> DataFrame:
     return batch.where(F.col("src") == source).select(*[F.col(f"{source}_{c}").alias(c) for c in cols])
 
 
-def customer_spend(order_facts: DataFrame) -> DataFrame:
-    """Per non-null customer id: orders, lifetime net spend, latest order date and tier."""
-    agg = order_facts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("lifetime_orders_count"),
-        F.sum("net_order_revenue").cast(MONEY_SUM).alias("lifetime_net_spend"),
+def customer_spend(customer_days: DataFrame) -> DataFrame:
+    """Per customer id: orders, lifetime net spend, latest order date and tier, from totals per day."""
+    agg = customer_days.groupBy("customer_id").agg(
+        F.sum("total_orders").alias("lifetime_orders_count"),
+        F.sum("total_net_revenue").cast(MONEY_SUM).alias("lifetime_net_spend"),
         F.max("order_date").alias("most_recent_order_date"),
     )
     return agg.withColumn("customer_tier", customer_tier("lifetime_net_spend", "lifetime_orders_count"))
 
 
-def _merge(old: DataFrame, fresh: DataFrame, key: str, touched: DataFrame) -> DataFrame:
-    """Rows of ``old`` whose key was not touched, plus the recomputed rows."""
-    return old.join(touched, key, "left_anti").unionByName(fresh)
-
-
 class OrderFactsStream:
-    """The stream and its state tables for one set of order, line and payment sources."""
+    """The stream and its state tables for one set of order, line and payment sources.
+
+    Choose ``buckets`` so that one bucket of the largest table is small enough
+    to rewrite often.  Another number starts a new state from all arrived files.
+    """
 
     def __init__(self, spark: SparkSession, store: LayerStore, orders_path: str, items_path: str,
-                 payments_path: str, max_files_per_trigger: int | None = None):
+                 payments_path: str, max_files_per_trigger: int | None = None, buckets: int = 32):
         self.spark = spark
         self.paths = [orders_path, items_path, payments_path]
-        self.home = stream_home(store, "order_facts", self.paths)
-        self.state = BatchState(spark, self.home)
+        self.home = stream_home(store, f"order_facts_{buckets}", self.paths)
+        self.state = BatchState(spark, self.home, TABLES, buckets)
         self.max_files = max_files_per_trigger
 
-    def facts_schema(self) -> str:
-        return ("order_id string, customer_id string, order_status string, order_date date, "
-                "order_timestamp timestamp_ntz, total_items_count bigint, total_units_count bigint, "
-                "gross_order_amount decimal(38,2), total_paid_amount decimal(38,2), "
-                "total_refunded_amount decimal(38,2), net_order_revenue decimal(38,2), is_paid boolean")
-
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        state, attempt = self.state, new_attempt(batch_id)
+        last = state.snapshot(before=batch_id)
+        now = dict(last)
         batch.persist()
-        new_orders = _part(batch, "o", ORDER_COLS)
-        new_items = _part(batch, "i", ITEM_COLS)
-        new_payments = _part(batch, "p", PAYMENT_COLS)
-        last, attempt = self.state.committed(before=batch_id), new_attempt(batch_id)
-        orders = self.state.read(last, "orders_latest", RAW_SCHEMAS["raw_orders"])
-        items = self.state.read(last, "items_latest", RAW_SCHEMAS["raw_order_items"])
-        payments = self.state.read(last, "payments_latest", RAW_SCHEMAS["raw_payments"])
-
-        # Orders touched by this batch, including the previous order of a moved payment.
-        moved = payments.join(new_payments.select("payment_id").distinct(), "payment_id",
-                              "left_semi").select("order_id")
-        touched = (new_orders.select("order_id").union(new_items.select("order_id"))
-                   .union(new_payments.select("order_id")).union(moved)
-                   .where(F.col("order_id").isNotNull()).distinct())
-
-        orders = _merge(orders, latest_orders(
-            orders.join(new_orders.select("order_id").distinct(), "order_id", "left_semi")
-            .unionByName(new_orders)), "order_id", new_orders.select("order_id").distinct())
-        items = _merge(items, distinct_items(
-            items.join(new_items.select("order_item_id").distinct(), "order_item_id", "left_semi")
-            .unionByName(new_items)), "order_item_id", new_items.select("order_item_id").distinct())
-        payments = _merge(payments, latest_payments(
-            payments.join(new_payments.select("payment_id").distinct(), "payment_id", "left_semi")
-            .unionByName(new_payments)), "payment_id", new_payments.select("payment_id").distinct())
-        orders = self.state.write(attempt, "orders_latest", orders)
-        items = self.state.write(attempt, "items_latest", items)
-        payments = self.state.write(attempt, "payments_latest", payments)
-
-        facts_old = self.state.read(last, "order_facts", self.facts_schema())
-        fresh = finance.fct_orders(
-            staging.stg_orders(orders.join(touched, "order_id", "left_semi")),
-            staging.stg_order_items(items.join(touched, "order_id", "left_semi")),
-            staging.stg_payments(payments.join(touched, "order_id", "left_semi")),
-        )
-        facts = self.state.write(attempt, "order_facts", _merge(facts_old, fresh, "order_id", touched))
-
-        # Days and customers whose totals may have changed: before and after this batch.
-        before = facts_old.join(touched, "order_id", "left_semi")
-        after = facts.join(touched, "order_id", "left_semi")
-        days = before.select("order_date").union(after.select("order_date")).distinct()
-        daily_old = self.state.read(last, "daily_revenue", _daily_schema())
-        daily_new = finance.fct_daily_revenue(facts.join(days, "order_date", "left_semi"))
-        self.state.write(attempt, "daily_revenue", _merge(daily_old, daily_new, "order_date", days))
-
-        buyers = before.select("customer_id").union(after.select("customer_id")) \
-            .where(F.col("customer_id").isNotNull()).distinct()
-        spend_old = self.state.read(last, "customer_spend", CUSTOMER_SPEND_SCHEMA)
-        spend_new = customer_spend(facts.join(buyers, "customer_id", "left_semi"))
-        self.state.write(attempt, "customer_spend", _merge(spend_old, spend_new, "customer_id", buyers))
-        self.state.commit(batch_id, attempt)
+
+        def merge(name: str, new: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+            """Touched buckets of a source's rows before and after this batch."""
+            touched = state.buckets_of(name, new)
+            old = state.read(last, name, touched)
+            return old, state.write(now, attempt, name, touched, latest(old.unionByName(new)))
+
+        new_orders = _part(batch, "o", ORDER_COLS).where(F.col("order_id").isNotNull())
+        merge("orders_latest", new_orders, latest_orders)
+        items = merge("items_latest", _part(batch, "i", ITEM_COLS), distinct_items)
+        payments = merge("payments_latest", _part(batch, "p", PAYMENT_COLS), latest_payments)
+
+        of_items = changes(*[finance.order_item_totals(staging.stg_order_items(i)) for i in items], "order_id")
+        of_payments = changes(*[finance.order_payment_totals(staging.stg_payments(p)) for p in payments], "order_id")
+        order_changes = state.keep(attempt, "order_changes", summed(
+            of_items.unionByName(of_payments, allowMissingColumns=True), "order_id").where(F.col("order_id").isNotNull()))
+
+        touched = state.buckets_of("order_facts", order_changes.select("order_id").union(new_orders.select("order_id")))
+        totals = state.write(now, attempt, "order_totals", touched, summed(
+            state.read(last, "order_totals", touched).unionByName(order_changes), "order_id"))
+        orders = staging.stg_orders(state.read(now, "orders_latest", touched))
+        facts = state.write(now, attempt, "order_facts", touched,
+                            finance.order_facts_from_totals(orders.join(totals, "order_id", "left")))
+
+        sales_changes = state.keep(attempt, "sales_changes", changes(
+            *[finance.daily_order_totals(f, "customer_id") for f in (state.read(last, "order_facts", touched), facts)],
+            "customer_id", "order_date"))
+
+        touched = state.buckets_of("daily_revenue", sales_changes)
+        daily = summed(state.read(last, "daily_revenue", touched).drop("average_order_value")
+                       .unionByName(sales_changes.drop("customer_id")), "order_date")
+        state.write(now, attempt, "daily_revenue", touched,
+                    finance.daily_revenue_from_totals(daily.where(F.col("total_orders") > 0)))
+
+        by_buyer = sales_changes.where(F.col("customer_id").isNotNull()).select(
+            "customer_id", "order_date", "total_orders", "total_net_revenue")
+        touched = state.buckets_of("customer_days", by_buyer)
+        days = summed(state.read(last, "customer_days", touched).unionByName(by_buyer), "customer_id", "order_date")
+        days = state.write(now, attempt, "customer_days", touched, days.where(F.col("total_orders") > 0))
+        state.write(now, attempt, "customer_spend", touched, customer_spend(days))
+        state.commit(now, batch_id, attempt)
         batch.unpersist()
 
     def run(self) -> None:
@@ -152,12 +163,4 @@ class OrderFactsStream:
         run_until_caught_up(unioned, self.handle, f"{self.home}/checkpoint")
 
     def table(self, name: str) -> DataFrame:
-        schemas = {"order_facts": self.facts_schema(), "daily_revenue": _daily_schema(),
-                   "customer_spend": CUSTOMER_SPEND_SCHEMA}
-        return self.state.read(self.state.committed(), name, schemas[name])
-
-
-def _daily_schema() -> str:
-    return ("order_date date, total_orders bigint, completed_orders bigint, cancelled_orders bigint, "
-            "returned_orders bigint, total_gross_revenue decimal(38,2), total_net_revenue decimal(38,2), "
-            "average_order_value decimal(38,2)")
+        return self.state.read(self.state.snapshot(), name)

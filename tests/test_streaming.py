@@ -139,7 +139,7 @@ def test_replayed_batch_is_stored_once(spark, scratch):
     assert RAW_SCHEMAS["raw_orders"].fieldNames()[-1] == "ingested_at"
 
 
-@pytest.mark.parametrize("stop_at", range(7))
+@pytest.mark.parametrize("stop_at", range(9))
 def test_restart_after_a_stop_at_any_write(spark, scratch, monkeypatch, stop_at):
     """An order moves to another buyer and day; the run stops before one of the state writes or the commit."""
     base = tempfile.mkdtemp(prefix="stopped-")
@@ -196,3 +196,30 @@ def test_hours_ignore_the_session_time_zone(spark):
         assert row.first().h == "2026-03-08 02:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch):
+    """Made-up orders of one busy account; a later batch adds one more order and cancels another."""
+    base = tempfile.mkdtemp(prefix="buckets-")
+    paths = {t: os.path.join(base, t) for t in ("raw_orders", "raw_order_items", "raw_payments")}
+    t1, t2 = ts("2024-03-01 10:00:00"), ts("2024-03-02 09:00:00")
+    write_batch(spark, paths["raw_orders"], "raw_orders", [(f"O{i}", "guest", "completed", t1, t1) for i in range(300)], 1)
+    write_batch(spark, paths["raw_order_items"], "raw_order_items",
+                [(f"I{i}", f"O{i}", "P1", 1, D("2.00")) for i in range(301)], 1)
+    write_batch(spark, paths["raw_payments"], "raw_payments", [("Y1", "O1", "paypal", D("2.00"), "success", t1, t1)], 1)
+    stream = OrderFactsStream(spark, LayerStore(spark, scratch), *paths.values())
+    stream.run()
+    before = stream.state.snapshot()
+    assert len(before["order_facts"]) == 32
+    write_batch(spark, paths["raw_orders"], "raw_orders", [
+        ("O300", "guest", "completed", t2, t2), ("O7", "guest", "cancelled", t1, t2)], 2)
+    stream.run()
+    after = stream.state.snapshot()
+    rewritten = {name: sum(after[name][b] != before[name].get(b) for b in after[name]) for name in after}
+    assert rewritten["items_latest"] == rewritten["payments_latest"] == 0
+    assert 1 <= rewritten["order_facts"] <= 2 and rewritten["customer_spend"] == 1
+    assert [tuple(r) for r in stream.table("customer_spend").collect()] == [
+        ("guest", 301, D("600.00"), dt.date(2024, 3, 2), "VIP")]
+    daily = {str(r.order_date): (r.total_orders, r.cancelled_orders, r.total_net_revenue, r.average_order_value)
+             for r in stream.table("daily_revenue").collect()}
+    assert daily == {"2024-03-01": (300, 1, D("598.00"), D("2.00")), "2024-03-02": (1, 0, D("2.00"), D("2.00"))}
