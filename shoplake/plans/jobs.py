@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import finance, lineage, marketing, operations, reports, staging
+from shoplake.operators import finance, lineage, marketing, operations, profit, reports, staging, tiers
 from shoplake.plans.session import write_and_reread
 from shoplake.sources.declarations import MODEL_TAGS
 from shoplake.sources.tables import read_source
@@ -355,6 +355,27 @@ def rebuild_from_redeliveries_job(spark: SparkSession, tables_dir: str) -> DataF
     return rebuild_from_redeliveries(spark, tables_dir)
 
 
+def _settled_models(spark: SparkSession, tables_dir: str, *models: str) -> list[DataFrame]:
+    """Staging models over the current version of each delivered record."""
+    from shoplake.plans.redeliveries import settled_tables
+
+    sources = [staging.STAGING_SOURCES[m] for m in models]
+    settled = settled_tables(spark, tables_dir, *sources)
+    return [staging.STAGING_BUILDERS[m](settled[source]) for m, source in zip(models, sources)]
+
+
+def order_line_profit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each order line earned after its share of refunds and its product's cost."""
+    return profit.order_line_profit(*_settled_models(
+        spark, tables_dir, "stg_orders", "stg_order_items", "stg_payments", "stg_products"))
+
+
+def customer_tier_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each customer rose to or fell from a value tier."""
+    return tiers.customer_tier_history(*_settled_models(
+        spark, tables_dir, "stg_orders", "stg_order_items", "stg_payments"))
+
+
 def resume_refresh_after_stop_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Finish the stopped refresh of every shop, reusing marts it already committed for the same inputs."""
     from shoplake.plans import pipeline

@@ -40,6 +40,11 @@ def settle(rows: DataFrame, key: str) -> DataFrame:
     return latest_per_key(rows.where(~is_incomplete(rows)), key, latest, rows.columns)
 
 
+def settled_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
+    """The current version of every record in some of the raw extracts."""
+    return {name: settle(read_source(spark, tables_dir, name), RAW_KEYS[name]) for name in names}
+
+
 def quarantined(name: str, rows: DataFrame) -> DataFrame:
     """Incomplete rows as JSON, nulls included, with the name of their table."""
     as_json = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
