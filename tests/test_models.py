@@ -76,3 +76,12 @@ def test_return_risk_knows_nothing_of_payments(spark):
     raw = shop_with_signal(spark, 60)
     unpaid = {**raw, "raw_payments": raw["raw_payments"].limit(0)}
     assert sorted(map(str, models.order_features(raw).collect())) == sorted(map(str, models.order_features(unpaid).collect()))
+
+
+def test_training_rows_are_spread_by_number_not_by_bytes(spark, scratch):
+    # Equal rows: a file of very few bytes, which is read in one part.
+    spark.range(1000).select(F.lit("C").alias("customer_id"), "id").coalesce(1).write.parquet(f"{scratch}/panel")
+    panel = spark.read.parquet(f"{scratch}/panel")
+    held = [len(part) for part in models.spread(panel, "id", rows_per_task=100).rdd.glom().collect()]
+    assert sum(held) == 1000 and max(held) <= 200
+    assert models.spread(panel, "id").rdd.getNumPartitions() == 1
