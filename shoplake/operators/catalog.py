@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.plans.session import small_partitions
 from shoplake.sources.declarations import (
     COLUMN_DESCRIPTIONS,
     MODEL_CHECKS,
@@ -149,7 +150,8 @@ def export_catalog(entries: DataFrame, path: str) -> DataFrame:
     schema.  Returns one row: path, entries, invalid entries and ``ok`` or
     ``invalid``.
     """
-    entries.select(*ENTRY_COLUMNS).write.mode("errorifexists").json(path)
+    with small_partitions(entries.sparkSession):
+        entries.select(*ENTRY_COLUMNS).write.mode("errorifexists").json(path)
     back = entries.sparkSession.read.schema(ENTRY_SCHEMA).option("mode", "FAILFAST").json(path)
     check = validate_entries(back)
     return check.select(

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shoplake.operators import catalog
 from shoplake.operators.quality import DEFAULT_AS_OF, profile_tables, run_checks, source_freshness
 from shoplake.operators.reports import union_all
-from shoplake.plans.pipeline import all_models, default_store
+from shoplake.plans.pipeline import SHARED_MODELS, all_models, default_store
+from shoplake.plans.session import write_and_reread
 from shoplake.sources.declarations import (
     DEFAULT_PREFIX,
     MART_MODELS,
@@ -29,9 +30,18 @@ from shoplake.sources.tables import read_source, read_table
 
 
 def observed_entries(spark: SparkSession, tables_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF,
-                     shop: str = "raw", prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Catalog entries for the tables in ``tables_dir`` as they are now."""
-    models = all_models(spark, tables_dir, shop=shop)
+                     shop: str = "raw", prefix: str = DEFAULT_PREFIX,
+                     given: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Catalog entries for the tables in ``tables_dir`` as they are now.
+
+    Models in ``given`` are described as they stand.  Others that several marts
+    and checks read are written once, so that each is computed once.
+    """
+    given = dict(given or {})
+    for name in SHARED_MODELS:
+        if name not in given:
+            given[name] = write_and_reread(all_models(spark, tables_dir, given, shop)[name], name)
+    models = all_models(spark, tables_dir, given, shop)
     raw_stored = {t: read_table(spark, tables_dir, t, shop) for t in RAW_TABLES}
     columns = catalog.model_columns(spark, {n: df.schema for n, df in models.items()})
     return catalog.catalog_entries(

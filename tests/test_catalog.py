@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import catalog
 from shoplake.plans import catalog_jobs
+from shoplake.plans.session import PARTITION_SIZE, small_partitions
 from shoplake.sources.store import LayerStore
 from shoplake.sources.declarations import MODEL_CHECKS
 from tests.shop import write_shop
@@ -74,3 +75,16 @@ def test_documentation_reaches_tables_and_entries(spark, scratch):
     assert spark.catalog.getTable("ecommerce_marts.dim_customers").description
     entry = catalog_jobs.stored_catalog(default_store(spark)).where("name = 'dim_customers'").first()
     assert [c.name for c in entry.columns if c.is_synthetic] == ["first_name", "last_name", "email"]
+
+
+def test_stored_tables_are_built_in_small_partitions(spark):
+    assert spark.conf.get(PARTITION_SIZE, None) is None
+    with small_partitions(spark):
+        assert spark.conf.get(PARTITION_SIZE) == "16m"
+    assert spark.conf.get(PARTITION_SIZE, None) is None
+    spark.conf.set(PARTITION_SIZE, "8m")
+    try:
+        with small_partitions(spark):
+            assert spark.conf.get(PARTITION_SIZE) == "8m"
+    finally:
+        spark.conf.unset(PARTITION_SIZE)
