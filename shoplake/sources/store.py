@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.plans.session import small_partitions
 from shoplake.sources.declarations import (
     COLUMN_DESCRIPTIONS,
     DEFAULT_PREFIX,
@@ -143,7 +144,8 @@ class LayerStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        with small_partitions(self.spark):
+            writer.parquet(path)
         committed_at = dt.datetime.now(dt.timezone.utc).isoformat()
         record = self.spark.createDataFrame([(version, run_key, committed_at, reads)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(f"{self.table_dir(layer, name)}/_commits")
