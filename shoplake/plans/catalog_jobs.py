@@ -78,7 +78,7 @@ def document_models(spark: SparkSession, tables_dir: str, store: LayerStore) ->
     documentation = columns.withColumnRenamed("table_name", "model_name").join(counts, "model_name").select(
         "model_name", "column_name", "ordinal", "data_type", "row_count", "is_synthetic", "description")
     version = store.publish_table(documentation, "model_documentation", "catalog")
-    sync_into_store(store, observed_entries(spark, tables_dir, prefix=store.prefix))
+    sync_into_store(store, observed_entries(spark, tables_dir, prefix=store.prefix, given=models))
     return store.read_version("model_documentation", "catalog", version)
 
 

@@ -167,11 +167,12 @@ def all_models(spark: SparkSession, tables_dir: str,
     return {
         **raw, **stg,
         "fct_orders": facts,
-        "fct_daily_revenue": finance.fct_daily_revenue(facts),
+        "fct_daily_revenue": given.get("fct_daily_revenue") or finance.fct_daily_revenue(facts),
         "dim_customers": customers,
-        "fct_customer_lifetime_value": marketing.fct_customer_lifetime_value(customers),
+        "fct_customer_lifetime_value": given.get("fct_customer_lifetime_value")
+        or marketing.fct_customer_lifetime_value(customers),
         "dim_products": products,
-        "fct_product_performance": operations.fct_product_performance(
+        "fct_product_performance": given.get("fct_product_performance") or operations.fct_product_performance(
             products, stg["stg_order_items"], stg["stg_orders"]),
     }
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import catalog
 from shoplake.plans import catalog_jobs
+from shoplake.plans.pipeline import all_models
 from shoplake.plans.session import PARTITION_SIZE, small_partitions
 from shoplake.sources.store import LayerStore
 from shoplake.sources.declarations import MODEL_CHECKS
@@ -88,3 +89,12 @@ def test_stored_tables_are_built_in_small_partitions(spark):
             assert spark.conf.get(PARTITION_SIZE) == "8m"
     finally:
         spark.conf.unset(PARTITION_SIZE)
+
+
+def test_shared_marts_are_read_as_written_and_stored_ones_as_given(spark, scratch):
+    extracts = write_shop(spark)
+    entries = catalog_jobs.observed_entries(spark, extracts)
+    assert any("/fct_orders-" in f for f in entries.inputFiles())
+    stored = {name: spark.range(1) for name in ("fct_daily_revenue", "fct_customer_lifetime_value", "fct_product_performance")}
+    models = all_models(spark, extracts, stored)
+    assert all(models[name] is mart for name, mart in stored.items())
