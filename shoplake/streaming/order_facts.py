@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,7 +109,7 @@ class OrderFactsStream:
         state, attempt = self.state, new_attempt(batch_id)
         last = state.snapshot(before=batch_id)
         now = dict(last)
-        batch.persist()
+        batch.persist(StorageLevel.DISK_ONLY)  # memory is left to the sorts and joins below
 
         def merge(name: str, new: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
             """Touched buckets of a source's rows before and after this batch."""
@@ -121,10 +122,10 @@ class OrderFactsStream:
         items = merge("items_latest", _part(batch, "i", ITEM_COLS), distinct_items)
         payments = merge("payments_latest", _part(batch, "p", PAYMENT_COLS), latest_payments)
 
-        of_items = changes(*[finance.order_item_totals(staging.stg_order_items(i)) for i in items], "order_id")
-        of_payments = changes(*[finance.order_payment_totals(staging.stg_payments(p)) for p in payments], "order_id")
-        order_changes = state.keep(attempt, "order_changes", summed(
-            of_items.unionByName(of_payments, allowMissingColumns=True), "order_id").where(F.col("order_id").isNotNull()))
+        amounts = [finance.order_amounts(staging.stg_order_items(i), staging.stg_payments(p))
+                   for i, p in zip(items, payments)]
+        order_changes = state.keep(
+            attempt, "order_changes", changes(*amounts, "order_id").where(F.col("order_id").isNotNull()))
 
         touched = state.buckets_of("order_facts", order_changes.select("order_id").union(new_orders.select("order_id")))
         totals = state.write(now, attempt, "order_totals", touched, summed(

@@ -7,11 +7,12 @@ from decimal import Decimal as D
 
 import pytest
 
+from shoplake.operators import finance
 from shoplake.plans import jobs
 from shoplake.sources.declarations import RAW_SCHEMAS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming import streaming_sql
-from shoplake.streaming.common import BatchState
+from shoplake.streaming.common import BatchState, changes
 from shoplake.streaming.hourly import hour_start, hourly_order_counts_stream
 from shoplake.streaming.ingest import ingest_stream
 from shoplake.streaming.order_facts import OrderFactsStream
@@ -223,3 +224,16 @@ def test_a_small_batch_rewrites_only_its_buckets(spark, scratch):
     daily = {str(r.order_date): (r.total_orders, r.cancelled_orders, r.total_net_revenue, r.average_order_value)
              for r in stream.table("daily_revenue").collect()}
     assert daily == {"2024-03-01": (300, 1, D("598.00"), D("2.00")), "2024-03-02": (1, 0, D("2.00"), D("2.00"))}
+
+
+def test_order_amounts_of_lines_and_payments_add_up_in_one_shuffle(spark):
+    items = spark.createDataFrame(
+        [("A", "1", 2, D("3.00")), ("A", "2", None, None), ("B", "3", 1, D("5.00"))],
+        "order_id string, order_item_id string, quantity bigint, line_total decimal(20,2)")
+    payments = spark.createDataFrame(
+        [("A", "success", D("3.00")), ("A", "refunded", D("1.00")), ("C", "failed", D("9.00"))],
+        "order_id string, payment_status string, payment_amount decimal(12,2)")
+    after = finance.order_amounts(items, payments)
+    before = finance.order_amounts(items.where("order_id = 'B'"), payments.limit(0))
+    changed = {r.order_id: tuple(r)[1:] for r in changes(before, after, "order_id").collect()}
+    assert changed == {"A": (2, 2, D("3.00"), D("3.00"), D("1.00"))}
