@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 import uuid
 from collections.abc import Callable
 from functools import reduce
@@ -11,6 +12,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from shoplake.functions import zero_fill
@@ -28,16 +30,36 @@ def as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file or folder of Parquet extracts read as a stream under a fixed schema."""
+def _arrivals(spark: SparkSession, schema: StructType | str, max_files_per_trigger: int | None) -> DataStreamReader:
     # Deliveries often land in their own subfolders; pick up files at any depth,
     # and of any age: by default Spark passes over files a week older than the newest.
     reader = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
               .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(as_glob(path))
+    return reader
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file or folder of Parquet extracts read as a stream under a fixed schema."""
+    return _arrivals(spark, schema, max_files_per_trigger).parquet(as_glob(path))
+
+
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def arrived_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``path`` of each file that arrives, as a stream; the files themselves are not read."""
+    return _arrivals(spark, FILE_SCHEMA, max_files_per_trigger).format("binaryFile").load(as_glob(path)).select("path")
+
+
+def read_files(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Rows of the Parquet files with exactly these paths, under a fixed schema."""
+    if not paths:
+        return spark.createDataFrame([], schema)
+    literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in paths]  # Spark takes paths as patterns
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*literal)
 
 
 def _digest(sources: list[str]) -> str:

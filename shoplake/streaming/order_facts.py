@@ -1,46 +1,44 @@
 """Order facts kept current from streams of orders, lines and payments.
 
-The three sources are unioned into one stream.  Each micro-batch merges its
-rows into the latest orders, lines and payments, and works out by how much that
-changes the totals of each order, each day and each buyer's days.  Only these
-differences are added to the stored totals, so neither the earlier orders of a
-busy day nor those of an account with a long history are read again.  All
-tables are stored in hash buckets; a batch rewrites the buckets it touches.
-All tables of a batch become current together, and a batch replayed after a
-stop starts from the state before its first try, so nothing is counted twice.
+The files that arrive at the three sources are one stream.  Each micro-batch
+merges the rows of its files into the latest orders, lines and payments, and
+works out by how much that changes the totals of each order, each day and each
+buyer's days.  Only these differences are added to the stored totals, so neither
+the earlier orders of a busy day nor those of an account with a long history are
+read again.  Arrived rows are read from their files at each use, only the columns
+in use, and never copied.  All tables are stored in hash buckets; a batch rewrites
+the buckets it touches.  All tables of a batch become current together, and a batch
+replayed after a stop starts from the state before its first try, so nothing is
+counted twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import MONEY_SUM
 from shoplake.functions.rules import customer_tier
 from shoplake.operators import finance, staging
-from shoplake.operators.current import (
-    ITEM_COLS,
-    ORDER_COLS,
-    PAYMENT_COLS,
-    distinct_items,
-    latest_orders,
-    latest_payments,
-)
+from shoplake.operators.current import distinct_items, latest_orders, latest_payments
 from shoplake.sources.declarations import RAW_SCHEMAS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming.common import (
     BatchState,
+    arrived_files,
     changes,
-    file_stream,
     new_attempt,
+    read_files,
     run_until_caught_up,
     stream_home,
     summed,
 )
 
+SOURCES = ("raw_orders", "raw_order_items", "raw_payments")
+
 # Key and columns of each table that the stream keeps.
 TABLES = {
     "orders_latest": ("order_id", RAW_SCHEMAS["raw_orders"]),
@@ -66,20 +64,6 @@ TABLES = {
 }
 
 
-def _envelope(df: DataFrame, source: str) -> DataFrame:
-    cols = []
-    for name, schema in (("o", RAW_SCHEMAS["raw_orders"]), ("i", RAW_SCHEMAS["raw_order_items"]),
-                         ("p", RAW_SCHEMAS["raw_payments"])):
-        for f in schema.fields:
-            value = F.col(f.name) if name == source else F.lit(None).cast(f.dataType)
-            cols.append(value.alias(f"{name}_{f.name}"))
-    return df.select(F.lit(source).alias("src"), *cols)
-
-
-def _part(batch: DataFrame, source: str, cols: list[str]) -> DataFrame:
-    return batch.where(F.col("src") == source).select(*[F.col(f"{source}_{c}").alias(c) for c in cols])
-
-
 def customer_spend(customer_days: DataFrame) -> DataFrame:
     """Per customer id: orders, lifetime net spend, latest order date and tier, from totals per day."""
     agg = customer_days.groupBy("customer_id").agg(
@@ -100,8 +84,8 @@ class OrderFactsStream:
     def __init__(self, spark: SparkSession, store: LayerStore, orders_path: str, items_path: str,
                  payments_path: str, max_files_per_trigger: int | None = None, buckets: int = 32):
         self.spark = spark
-        self.paths = [orders_path, items_path, payments_path]
-        self.home = stream_home(store, f"order_facts_{buckets}", self.paths)
+        self.paths = dict(zip(SOURCES, (orders_path, items_path, payments_path)))
+        self.home = stream_home(store, f"order_facts_{buckets}", list(self.paths.values()))
         self.state = BatchState(spark, self.home, TABLES, buckets)
         self.max_files = max_files_per_trigger
 
@@ -109,7 +93,9 @@ class OrderFactsStream:
         state, attempt = self.state, new_attempt(batch_id)
         last = state.snapshot(before=batch_id)
         now = dict(last)
-        batch.persist(StorageLevel.DISK_ONLY)  # memory is left to the sorts and joins below
+        files = batch.collect()  # one row per file
+        arrived = {source: read_files(self.spark, [f.path for f in files if f.source == source], RAW_SCHEMAS[source])
+                   for source in SOURCES}
 
         def merge(name: str, new: DataFrame, latest: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
             """Touched buckets of a source's rows before and after this batch."""
@@ -117,10 +103,10 @@ class OrderFactsStream:
             old = state.read(last, name, touched)
             return old, state.write(now, attempt, name, touched, latest(old.unionByName(new)))
 
-        new_orders = _part(batch, "o", ORDER_COLS).where(F.col("order_id").isNotNull())
+        new_orders = arrived["raw_orders"].where(F.col("order_id").isNotNull())
         merge("orders_latest", new_orders, latest_orders)
-        items = merge("items_latest", _part(batch, "i", ITEM_COLS), distinct_items)
-        payments = merge("payments_latest", _part(batch, "p", PAYMENT_COLS), latest_payments)
+        items = merge("items_latest", arrived["raw_order_items"], distinct_items)
+        payments = merge("payments_latest", arrived["raw_payments"], latest_payments)
 
         amounts = [finance.order_amounts(staging.stg_order_items(i), staging.stg_payments(p))
                    for i, p in zip(items, payments)]
@@ -151,17 +137,12 @@ class OrderFactsStream:
         days = state.write(now, attempt, "customer_days", touched, days.where(F.col("total_orders") > 0))
         state.write(now, attempt, "customer_spend", touched, customer_spend(days))
         state.commit(now, batch_id, attempt)
-        batch.unpersist()
 
     def run(self) -> None:
         """Process everything that has arrived on the three sources."""
-        streams = [
-            _envelope(file_stream(self.spark, self.paths[0], RAW_SCHEMAS["raw_orders"], self.max_files), "o"),
-            _envelope(file_stream(self.spark, self.paths[1], RAW_SCHEMAS["raw_order_items"], self.max_files), "i"),
-            _envelope(file_stream(self.spark, self.paths[2], RAW_SCHEMAS["raw_payments"], self.max_files), "p"),
-        ]
-        unioned = streams[0].unionByName(streams[1]).unionByName(streams[2])
-        run_until_caught_up(unioned, self.handle, f"{self.home}/checkpoint")
+        files = [arrived_files(self.spark, path, self.max_files).withColumn("source", F.lit(source))
+                 for source, path in self.paths.items()]
+        run_until_caught_up(reduce(DataFrame.unionByName, files), self.handle, f"{self.home}/checkpoint")
 
     def table(self, name: str) -> DataFrame:
         return self.state.read(self.state.snapshot(), name)

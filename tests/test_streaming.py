@@ -12,7 +12,7 @@ from shoplake.plans import jobs
 from shoplake.sources.declarations import RAW_SCHEMAS
 from shoplake.sources.store import LayerStore
 from shoplake.streaming import streaming_sql
-from shoplake.streaming.common import BatchState, changes
+from shoplake.streaming.common import BatchState, arrived_files, changes, read_files, run_until_caught_up
 from shoplake.streaming.hourly import hour_start, hourly_order_counts_stream
 from shoplake.streaming.ingest import ingest_stream
 from shoplake.streaming.order_facts import OrderFactsStream
@@ -226,6 +226,23 @@ def test_a_small_batch_rewrites_only_its_buckets(spark, scratch):
     assert daily == {"2024-03-01": (300, 1, D("598.00"), D("2.00")), "2024-03-02": (1, 0, D("2.00"), D("2.00"))}
 
 
+def test_a_stream_names_arrived_files_without_reading_them(spark, scratch):
+    """Made-up rows in a folder whose name holds pattern signs and a space, beside a file that is no Parquet."""
+    base = tempfile.mkdtemp(prefix="named-")
+    t = ts("2024-03-01 10:00:00")
+    spark.createDataFrame([("O1", "U1", "completed", t, t)], RAW_SCHEMAS["raw_orders"]).coalesce(1).write.parquet(
+        f"{base}/day=1 [a]{{b}}%20")
+    with open(f"{base}/unread.parquet", "w") as file:
+        file.write("made up for the test")
+    paths = []
+    run_until_caught_up(arrived_files(spark, base), lambda batch, _: paths.extend(r.path for r in batch.collect()),
+                        f"{scratch}/checkpoint")
+    assert len(paths) == 2
+    rows = read_files(spark, [p for p in paths if "unread" not in p], RAW_SCHEMAS["raw_orders"])
+    assert [tuple(r) for r in rows.collect()] == [("O1", "U1", "completed", t, t)]
+    assert read_files(spark, [], RAW_SCHEMAS["raw_orders"]).schema == rows.schema
+
+
 def test_order_amounts_of_lines_and_payments_add_up_in_one_shuffle(spark):
     items = spark.createDataFrame(
         [("A", "1", 2, D("3.00")), ("A", "2", None, None), ("B", "3", 1, D("5.00"))],
