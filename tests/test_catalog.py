@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import catalog
 from shoplake.plans import catalog_jobs
 from shoplake.plans.pipeline import all_models
-from shoplake.plans.session import PARTITION_SIZE, small_partitions
+from shoplake.plans.session import PARTITION_SIZE, READ_SIZE, small_partitions
 from shoplake.sources.store import LayerStore
 from shoplake.sources.declarations import MODEL_CHECKS
 from tests.shop import write_shop
@@ -91,6 +91,16 @@ def test_stored_tables_are_built_in_small_partitions(spark):
         spark.conf.unset(PARTITION_SIZE)
 
 
+def test_files_are_read_in_small_parts_whatever_the_shuffle_size(spark):
+    spark.conf.set(PARTITION_SIZE, "8m")
+    try:
+        with small_partitions(spark):
+            assert spark.conf.get(READ_SIZE) == "16m"
+        assert spark.conf.get(READ_SIZE, None) is None
+    finally:
+        spark.conf.unset(PARTITION_SIZE)
+
+
 def test_shared_marts_are_read_as_written_and_stored_ones_as_given(spark, scratch):
     extracts = write_shop(spark)
     entries = catalog_jobs.observed_entries(spark, extracts)
