@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import models
 from shoplake.plans import jobs
+from shoplake.plans.session import READ_SIZE
 from shoplake.sources.declarations import RAW_SCHEMAS
 
 
@@ -40,6 +41,18 @@ def test_return_risk_learns_a_real_signal(spark):
     assert bulk.agg(F.min("return_probability")).first()[0] > 0.5
 
 
+def test_return_risk_trains_on_small_parts_of_the_features(spark, monkeypatch):
+    # Made-up features; training is replaced by a look at the read size it would run with.
+    features = spark.createDataFrame([("O1", "returned"), ("O2", "completed")], "order_id string, order_status string")
+
+    class Looking:
+        def fit(self, data):
+            return spark.conf.get(READ_SIZE)
+
+    monkeypatch.setattr(models, "return_risk_pipeline", Looking)
+    assert models.train_return_risk(features, holdout=0).model == "16m"
+
+
 def test_return_risk_job_on_odd_tables(spark, odd):
     out = jobs.return_risk_model_job(spark, odd)
     rows = out.collect()
