@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from shoplake.llm import search
 
@@ -62,6 +63,22 @@ def test_one_shared_passage_is_found(table, monkeypatch):
     assert {(r.query_id, r["rank"], r.doc_id) for r in found} >= {(0, 1, 2), (0, 2, 1)}
 
 
+def test_a_task_holds_one_bounded_shard_at_a_time(spark, table, monkeypatch):
+    monkeypatch.setattr(search, "DOCUMENTS_PER_SHARD", 20)
+    documents = table([(i, f"w{i % 7} w{i % 11} same") for i in range(90)]).coalesce(1)
+    index = search.durable(search.index_shards(documents), "search-index").coalesce(1)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"shards": [len(batch)], "documents": [len(batch["doc_ids"][0].as_py()) // 8]})
+
+    before = {name: spark.conf.get(name) for name in search.ROWS_AT_ONCE}
+    with search.one_row_at_once(spark):
+        found = index.mapInArrow(sizes, "shards long, documents long").collect()
+    assert sorted(tuple(row) for row in found) == [(1, 10)] + [(1, 20)] * 4
+    assert {name: spark.conf.get(name) for name in search.ROWS_AT_ONCE} == before
+
+
 def test_odd_rows(table, odd_rows):
     documents = table(odd_rows)
     assert search.related_documents(documents, documents).where("query_id = doc_id").count() == 0
